@@ -310,3 +310,66 @@ def mart_reconcile(spark: SparkSession, tables_dir: str, first=DEFAULT_FIRST,
 def mart_monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly roll-up of the published mart with month and grand totals."""
     return monthly_rollup(Tables(spark, tables_dir).metrics_live)
+
+
+# -- reference SQL (DuckDB) for the default day -----------------------------------------------
+
+# The published mart for 2025-03-05, written the way the warehouse computes it:
+# every fact joined with every rate of the closed window, then aggregated.
+GLOBAL_METRICS_DAY_SQL = """
+WITH ds AS (
+  SELECT CAST(f.transaction_dt AS DATE) AS date_update, f.transaction_id, f.account_from,
+         f.amount, f.currency_id, c.currency_code
+  FROM wh_amount_status f JOIN wh_currencies c ON c.currency_id = f.currency_id
+  WHERE f.transaction_status = 'done'
+    AND f.transaction_dt BETWEEN TIMESTAMP '2025-03-05 00:00:00'
+                             AND TIMESTAMP '2025-03-06 00:00:00'),
+r AS (
+  SELECT x.currency_id, x.currency_with_div FROM wh_rate_facts x
+  JOIN wh_currencies b ON b.currency_id = x.currency_id_with AND b.currency_code = 420
+  WHERE x.update_dt BETWEEN TIMESTAMP '2025-03-05 00:00:00' AND TIMESTAMP '2025-03-06 00:00:00'),
+rp AS (
+  SELECT d.date_update, d.currency_code AS currency_from,
+         CAST(d.amount AS DECIMAL(38,3)) * COALESCE(r.currency_with_div, 0) AS amount,
+         d.transaction_id, d.account_from
+  FROM ds d LEFT JOIN r ON r.currency_id = d.currency_id WHERE d.currency_code <> 420
+  UNION ALL
+  SELECT date_update, currency_code, CAST(amount AS DECIMAL(38,3)), transaction_id, account_from
+  FROM ds WHERE currency_code = 420)
+SELECT date_update, currency_from, CAST(SUM(amount) AS DECIMAL(16,2)) AS amount_total,
+       COUNT(DISTINCT transaction_id) AS cnt_transactions,
+       CAST(CAST((200 * COUNT(transaction_id) + COUNT(DISTINCT account_from))
+                 // (2 * COUNT(DISTINCT account_from)) AS DECIMAL(18,0)) * 0.01
+            AS DECIMAL(10,2)) AS avg_transactions_per_account,
+       COUNT(DISTINCT account_from) AS cnt_accounts_make_transactions
+FROM rp WHERE date_update = DATE '2025-03-05'
+GROUP BY date_update, currency_from
+"""
+
+# The corrected mart for 2025-03-05: half-open day, latest rate of the day.
+GLOBAL_METRICS_CORRECTED_SQL = """
+WITH ds AS (
+  SELECT CAST(f.transaction_dt AS DATE) AS date_update, f.transaction_id, f.account_from,
+         f.amount, f.currency_id, c.currency_code
+  FROM wh_amount_status f JOIN wh_currencies c ON c.currency_id = f.currency_id
+  WHERE f.transaction_status = 'done'
+    AND f.transaction_dt >= TIMESTAMP '2025-03-05 00:00:00'
+    AND f.transaction_dt < TIMESTAMP '2025-03-06 00:00:00'),
+r AS (
+  SELECT x.currency_id, arg_max(x.currency_with_div, x.update_dt) AS rate FROM wh_rate_facts x
+  JOIN wh_currencies b ON b.currency_id = x.currency_id_with AND b.currency_code = 420
+  WHERE x.update_dt >= TIMESTAMP '2025-03-05 00:00:00'
+    AND x.update_dt < TIMESTAMP '2025-03-06 00:00:00'
+  GROUP BY x.currency_id)
+SELECT d.date_update, d.currency_code AS currency_from,
+       CAST(SUM(CASE WHEN d.currency_code = 420 THEN CAST(d.amount AS DECIMAL(38,3))
+                     ELSE CAST(d.amount AS DECIMAL(38,3)) * COALESCE(r.rate, 0) END)
+            AS DECIMAL(16,2)) AS amount_total,
+       COUNT(DISTINCT d.transaction_id) AS cnt_transactions,
+       CAST(CAST((200 * COUNT(*) + COUNT(DISTINCT d.account_from))
+                 // (2 * COUNT(DISTINCT d.account_from)) AS DECIMAL(18,0)) * 0.01
+            AS DECIMAL(10,2)) AS avg_transactions_per_account,
+       COUNT(DISTINCT d.account_from) AS cnt_accounts_make_transactions
+FROM ds d LEFT JOIN r ON r.currency_id = d.currency_id
+GROUP BY d.date_update, d.currency_code
+"""

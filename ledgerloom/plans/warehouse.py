@@ -296,3 +296,112 @@ def fact_status_load(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY,
     window, audit = _params(day, load_ts, load_src)
     return fact_status(t.payment_status_log, t.wh_operations, t.wh_accounts, t.wh_currencies,
                        t.wh_countries, t.wh_amount_status, window, audit).checked()
+
+
+# -- reference SQL (DuckDB) for the default day, used to test the loads ------------------------
+
+# The surrogate key in DuckDB: first 15 hex digits of MD5 over "<length>:<text>".
+_KEY = "('0x' || substr(md5(length({c}::VARCHAR)::VARCHAR || ':' || {c}::VARCHAR), 1, 15))::BIGINT"
+_WINDOW = ("transaction_dt BETWEEN TIMESTAMP '2025-03-05 00:00:00' "
+           "AND TIMESTAMP '2025-03-06 00:00:00'")
+_AUDIT = "TIMESTAMP '2025-06-01 00:00:00' AS load_dt, 'pg-extract' AS load_src"
+
+NEW_ACCOUNTS_SQL = f"""
+WITH n AS (
+  SELECT account_number_from AS account_number FROM payment_status_log
+  WHERE {_WINDOW} AND account_number_from > 0
+  UNION
+  SELECT account_number_to FROM payment_status_log
+  WHERE {_WINDOW} AND account_number_to > 0)
+SELECT {_KEY.format(c='account_number')} AS account_id, account_number, {_AUDIT}
+FROM n WHERE NOT EXISTS (SELECT 1 FROM wh_accounts a WHERE a.account_number = n.account_number)
+"""
+
+NEW_COUNTRIES_SQL = f"""
+WITH n AS (SELECT DISTINCT country AS country_name FROM payment_status_log WHERE {_WINDOW})
+SELECT {_KEY.format(c='country_name')} AS country_id, country_name, {_AUDIT}
+FROM n WHERE NOT EXISTS (SELECT 1 FROM wh_countries c WHERE c.country_name = n.country_name)
+"""
+
+NEW_TRANS_TYPES_SQL = f"""
+WITH n AS (SELECT DISTINCT transaction_type AS trans_type FROM payment_status_log
+           WHERE {_WINDOW})
+SELECT {_KEY.format(c='trans_type')} AS trans_type_id, trans_type, {_AUDIT}
+FROM n WHERE NOT EXISTS (SELECT 1 FROM wh_trans_types t WHERE t.trans_type = n.trans_type)
+"""
+
+NEW_CURRENCIES_SQL = f"""
+WITH n AS (
+  SELECT currency_code FROM exchange_rates WHERE date_update = TIMESTAMP '2025-03-05 00:00:00'
+  UNION
+  SELECT currency_code_with FROM exchange_rates
+  WHERE date_update = TIMESTAMP '2025-03-05 00:00:00'
+  UNION
+  SELECT currency_code FROM payment_status_log WHERE {_WINDOW})
+SELECT {_KEY.format(c='currency_code')} AS currency_id, currency_code, {_AUDIT}
+FROM n WHERE NOT EXISTS (SELECT 1 FROM wh_currencies c WHERE c.currency_code = n.currency_code)
+"""
+
+NEW_OPERATIONS_SQL = f"""
+WITH q AS (
+  SELECT DISTINCT operation_id, transaction_type, transaction_dt FROM payment_status_log
+  WHERE {_WINDOW} AND status = 'queued' AND account_number_from > 0 AND account_number_to > 0)
+SELECT {_KEY.format(c='q.operation_id')} AS transaction_id, q.operation_id, t.trans_type_id,
+       q.transaction_dt AS trans_start_ts, {_AUDIT}
+FROM q JOIN wh_trans_types t ON t.trans_type = q.transaction_type
+WHERE NOT EXISTS (SELECT 1 FROM wh_operations o WHERE o.operation_id = q.operation_id)
+"""
+
+_RATE_KEY = ("('0x' || substr(md5(concat_ws('|', "
+             "length(r.currency_id::VARCHAR)::VARCHAR || ':' || r.currency_id::VARCHAR, "
+             "length(r.currency_id_with::VARCHAR)::VARCHAR || ':' || r.currency_id_with::VARCHAR, "
+             "length(r.update_dt::VARCHAR)::VARCHAR || ':' || r.update_dt::VARCHAR)), 1, 15))"
+             "::BIGINT")
+
+NEW_RATE_FACTS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT * FROM exchange_rates
+  WHERE date_update BETWEEN TIMESTAMP '2025-03-05 00:00:00' AND TIMESTAMP '2025-03-06 00:00:00'),
+r AS (
+  SELECT a.currency_id, b.currency_id AS currency_id_with, d.date_update AS update_dt,
+         d.currency_with_div
+  FROM d JOIN wh_currencies a ON a.currency_code = d.currency_code
+         JOIN wh_currencies b ON b.currency_code = d.currency_code_with)
+SELECT {_RATE_KEY} AS id, r.currency_id, r.currency_id_with, r.update_dt, r.currency_with_div,
+       {_AUDIT}
+FROM r WHERE NOT EXISTS (
+  SELECT 1 FROM wh_rate_facts f WHERE f.currency_id = r.currency_id
+  AND f.currency_id_with = r.currency_id_with AND f.update_dt = r.update_dt)
+"""
+
+
+def _part(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN 'N' ELSE "
+            f"length({c}::VARCHAR)::VARCHAR || ':' || {c}::VARCHAR END")
+
+
+_FACT_KEY = ("('0x' || substr(md5(concat_ws('|', "
+             + ", ".join(_part(f"r.{c}") for c in FACT_KEY) + ")), 1, 15))::BIGINT")
+
+NEW_STATUS_FACTS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT operation_id, account_number_from, account_number_to, transaction_dt,
+         currency_code, country, status, amount
+  FROM payment_status_log
+  WHERE {_WINDOW} AND account_number_from > 0 AND account_number_to > 0),
+r AS (
+  SELECT o.transaction_id, af.account_id AS account_from, ato.account_id AS account_to,
+         c.currency_id, k.country_id, t.transaction_dt, t.amount,
+         t.status AS transaction_status
+  FROM t JOIN wh_operations o ON o.operation_id = t.operation_id
+         JOIN wh_accounts af ON af.account_number = t.account_number_from
+         JOIN wh_accounts ato ON ato.account_number = t.account_number_to
+         JOIN wh_currencies c ON c.currency_code = t.currency_code
+         JOIN wh_countries k ON k.country_name = t.country)
+SELECT {_FACT_KEY} AS id, r.*, {_AUDIT}
+FROM r WHERE NOT EXISTS (
+  SELECT 1 FROM wh_amount_status f WHERE f.transaction_id = r.transaction_id
+  AND f.account_from = r.account_from AND f.account_to = r.account_to
+  AND f.currency_id = r.currency_id
+  AND f.transaction_status IS NOT DISTINCT FROM r.transaction_status)
+"""

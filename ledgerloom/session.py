@@ -31,10 +31,12 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "ledgerloom", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  app_name: str = "ledgerloom", driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a local session with the settings the jobs expect."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
