@@ -49,13 +49,18 @@ def days_between(first, last) -> list[dt.date]:
 
 @dataclass(frozen=True)
 class RunWindow:
-    """The time span of the daily run for ``day``."""
+    """The time span of the daily run for ``day``.
+
+    A run may also span several days (``last``), as when a micro-batch of a
+    stream is loaded as one run: ``[day 00:00, last+1 00:00]``.
+    """
 
     day: dt.date
+    last: dt.date | None = None
 
     @classmethod
-    def of(cls, day) -> "RunWindow":
-        return cls(as_date(day))
+    def of(cls, day, last=None) -> "RunWindow":
+        return cls(as_date(day), None if last is None else as_date(last))
 
     @property
     def since(self) -> dt.datetime:
@@ -63,7 +68,7 @@ class RunWindow:
 
     @property
     def before(self) -> dt.datetime:
-        return self.since + dt.timedelta(days=1)
+        return as_timestamp(self.last or self.day) + dt.timedelta(days=1)
 
     def closed(self, ts: str | Column) -> Column:
         """``since <= ts <= before``: both midnights included."""
@@ -76,9 +81,11 @@ class RunWindow:
         return (c >= ts_lit(self.since)) & (c < ts_lit(self.before))
 
     def at_since(self, ts: str | Column) -> Column:
-        """Stamped exactly at the run's opening midnight."""
+        """Stamped exactly at the opening midnight of the run (of any day it spans)."""
         c = F.col(ts) if isinstance(ts, str) else ts
-        return c == ts_lit(self.since)
+        if self.last is None or self.last == self.day:
+            return c == ts_lit(self.since)
+        return is_midnight(c) & (c >= ts_lit(self.since)) & (c < ts_lit(self.before))
 
 
 def range_closed(ts: str | Column, first, last) -> Column:
