@@ -180,3 +180,85 @@ def dormant_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_country_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct senders per day and country."""
     return country_senders(Tables(spark, tables_dir).payment_status_log)
+
+
+# -- reference SQL (DuckDB), used to test the reports ------------------------------------------
+
+TOP_SENDERS_DAY_SQL = """
+WITH s AS (
+  SELECT CAST(transaction_dt AS DATE) AS day, account_number_from,
+         count(DISTINCT operation_id) AS operations
+  FROM payment_status_log
+  WHERE status = 'done' AND account_number_from > 0 AND account_number_to > 0
+    AND transaction_dt IS NOT NULL
+  GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY operations DESC,
+                                   account_number_from) AS rank FROM s)
+SELECT day, CAST(rank AS INTEGER) AS rank, account_number_from, operations FROM r WHERE rank <= 10
+"""
+
+# Day's midnight rate to 420 per code; ambiguous or missing stamps price nothing.
+COUNTRY_TURNOVER_DAY_SQL = """
+WITH t AS (
+  SELECT DISTINCT * FROM payment_status_log
+  WHERE status = 'done' AND account_number_from > 0 AND account_number_to > 0
+    AND amount IS NOT NULL AND transaction_dt IS NOT NULL),
+m AS (
+  SELECT CAST(date_update AS DATE) AS day, currency_code,
+         CASE WHEN count(DISTINCT currency_with_div) = 1 THEN max(currency_with_div) END AS rate
+  FROM exchange_rates
+  WHERE currency_code_with = 420 AND date_update = date_trunc('day', date_update)
+  GROUP BY 1, 2),
+p AS (
+  SELECT CAST(t.transaction_dt AS DATE) AS day, t.country,
+         CASE WHEN t.currency_code = 420 THEN 1.000 ELSE m.rate END AS rate, t.amount
+  FROM t LEFT JOIN m ON m.day = CAST(t.transaction_dt AS DATE) AND m.currency_code = t.currency_code)
+SELECT day, country, count(*) AS rows, count(*) FILTER (WHERE rate IS NULL) AS unpriced_rows,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(38,3)) * rate), 0) AS DECIMAL(38,2)) AS amount_420
+FROM p GROUP BY 1, 2
+"""
+
+TYPE_CURRENCY_MIX_DAY_SQL = """
+SELECT CAST(transaction_dt AS DATE) AS day, transaction_type, currency_code, count(*) AS rows,
+       count(DISTINCT operation_id) AS operations,
+       CAST(coalesce(sum(amount), 0) AS BIGINT) AS amount_sum,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS BIGINT) AS negative_sum
+FROM payment_status_log WHERE status = 'done' AND transaction_dt IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+ACCOUNT_DAILY_FLOWS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM payment_status_log
+           WHERE status = 'done' AND amount IS NOT NULL AND transaction_dt IS NOT NULL),
+legs AS (
+  SELECT account_number_from AS account_number, CAST(transaction_dt AS DATE) AS day,
+         currency_code, operation_id, amount, true AS sent FROM t WHERE account_number_from > 0
+  UNION ALL
+  SELECT account_number_to, CAST(transaction_dt AS DATE), currency_code, operation_id, amount,
+         false FROM t WHERE account_number_to > 0)
+SELECT account_number, day, currency_code,
+       count(DISTINCT operation_id) FILTER (WHERE sent) AS sent_ops,
+       count(DISTINCT operation_id) FILTER (WHERE NOT sent) AS received_ops,
+       CAST(coalesce(sum(amount) FILTER (WHERE sent), 0) AS BIGINT) AS sent_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT sent), 0) AS BIGINT) AS received_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT sent), 0)
+            - coalesce(sum(amount) FILTER (WHERE sent), 0) AS BIGINT) AS net_amount
+FROM legs GROUP BY 1, 2, 3
+"""
+
+ACCOUNT_PAIR_EDGES_SQL = """
+SELECT account_number_from, account_number_to, count(DISTINCT operation_id) AS operations,
+       count(DISTINCT currency_code) AS currencies,
+       CAST(min(transaction_dt) AS DATE) AS first_day, CAST(max(transaction_dt) AS DATE) AS last_day
+FROM payment_status_log
+WHERE status = 'done' AND account_number_from > 0 AND account_number_to > 0
+  AND transaction_dt IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DORMANT_ACCOUNTS_SQL = """
+SELECT account_id, account_number, load_dt FROM wh_accounts a
+WHERE NOT EXISTS (SELECT 1 FROM payment_status_log s
+                  WHERE s.account_number_from = a.account_number
+                     OR s.account_number_to = a.account_number)
+"""

@@ -37,6 +37,11 @@ def status_precedence(col: str = "status") -> Column:
     return F.struct(rank.alias("rank"), c.alias("status"))
 
 
+def is_status(*names: str) -> Column:
+    """Exact status match, false (not NULL) for a missing status."""
+    return F.coalesce(F.col("status").isin(*names), F.lit(False))
+
+
 def timed(status_log: DataFrame) -> DataFrame:
     return status_log.filter(F.col("transaction_dt").isNotNull())
 
@@ -46,9 +51,9 @@ def per_operation(rows: DataFrame) -> DataFrame:
     by_time = (rows.groupBy("operation_id", "transaction_dt")
                .agg(F.count(F.lit(1)).alias("n"),
                     F.min(status_precedence()).alias("best"),
-                    F.bool_or(F.col("status") == "queued").alias("queued"),
-                    F.bool_or(F.col("status") == "done").alias("done"),
-                    F.bool_or(F.col("status").isin(*CLOSING_STATUSES)).alias("closing")))
+                    F.bool_or(is_status("queued")).alias("queued"),
+                    F.bool_or(is_status("done")).alias("done"),
+                    F.bool_or(is_status(*CLOSING_STATUSES)).alias("closing")))
     return (by_time.groupBy("operation_id")
             .agg(F.sum("n").alias("rows"),
                  F.min("transaction_dt").alias("first_ts"),
@@ -135,8 +140,8 @@ def blocked_share(status_log: DataFrame) -> DataFrame:
     by_time = (rows.groupBy("operation_id", "transaction_dt")
                .agg(F.min(F.struct(F.col("country").isNull().alias("null_last"),
                                    F.col("country").alias("country"))).alias("first_country"),
-                    F.bool_or(F.col("status").isin(*CLOSING_STATUSES)).alias("closing"),
-                    F.bool_or(F.col("status").isin(*REJECTED_STATUSES)).alias("rejecting")))
+                    F.bool_or(is_status(*CLOSING_STATUSES)).alias("closing"),
+                    F.bool_or(is_status(*REJECTED_STATUSES)).alias("rejecting")))
     ops = (by_time.groupBy("operation_id")
            .agg(F.min_by("first_country", F.col("transaction_dt")).alias("c"),
                 F.min("transaction_dt").alias("first_ts"),
@@ -223,3 +228,102 @@ def late_status_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amount_mismatch_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operations whose status rows disagree on shared values."""
     return amount_mismatches(Tables(spark, tables_dir).payment_status_log)
+
+
+# -- reference SQL (DuckDB), used to test the reports ------------------------------------------
+
+_PRECEDENCE_SQL = ("CASE WHEN status IS NULL THEN 6 WHEN status = 'chargeback' THEN 0 "
+                   "WHEN status = 'blocked' THEN 1 WHEN status = 'done' THEN 2 "
+                   "WHEN status = 'in_progress' THEN 3 WHEN status = 'queued' THEN 4 ELSE 5 END")
+
+# One row per operation with its status history summarised; ties at the last
+# time resolved by the status precedence, then byte order.
+OPERATION_LIFECYCLE_SQL = f"""
+WITH r AS (SELECT * FROM payment_status_log WHERE transaction_dt IS NOT NULL),
+o AS (
+  SELECT operation_id, count(*) AS rows, min(transaction_dt) AS first_ts,
+         max(transaction_dt) AS last_ts, bool_or(coalesce(status = 'queued', false)) AS was_queued,
+         min(CASE WHEN status = 'done' THEN transaction_dt END) AS done_ts
+  FROM r GROUP BY operation_id),
+f AS (
+  SELECT r.operation_id, r.status, row_number() OVER (
+           PARTITION BY r.operation_id ORDER BY {_PRECEDENCE_SQL}, r.status) AS k
+  FROM r JOIN o ON o.operation_id = r.operation_id AND r.transaction_dt = o.last_ts)
+SELECT o.operation_id, o.rows, o.first_ts, o.last_ts, o.was_queued, o.done_ts,
+       f.status AS final_status,
+       (epoch_us(o.done_ts) - epoch_us(o.first_ts)) // 60000000 AS minutes_to_done
+FROM o JOIN f ON f.operation_id = o.operation_id AND f.k = 1
+"""
+
+# Open operations (no done, blocked or chargeback row up to 2025-05-01) older than two days.
+STALE_OPEN_OPERATIONS_SQL = f"""
+WITH r AS (SELECT * FROM payment_status_log
+           WHERE transaction_dt IS NOT NULL AND transaction_dt <= TIMESTAMP '2025-05-01 00:00:00'),
+o AS (
+  SELECT operation_id, count(*) AS rows, min(transaction_dt) AS first_ts,
+         max(transaction_dt) AS last_ts,
+         bool_or(coalesce(status IN ('done', 'blocked', 'chargeback'), false)) AS closed
+  FROM r GROUP BY operation_id),
+f AS (
+  SELECT r.operation_id, r.status, row_number() OVER (
+           PARTITION BY r.operation_id ORDER BY {_PRECEDENCE_SQL}, r.status) AS k
+  FROM r JOIN o ON o.operation_id = r.operation_id AND r.transaction_dt = o.last_ts)
+SELECT o.operation_id, o.first_ts, o.last_ts, f.status AS last_status, o.rows
+FROM o JOIN f ON f.operation_id = o.operation_id AND f.k = 1
+WHERE NOT o.closed AND o.first_ts < TIMESTAMP '2025-04-29 00:00:00'
+"""
+
+STATUS_TRANSITIONS_SQL = """
+WITH s AS (SELECT DISTINCT operation_id, transaction_dt, status FROM payment_status_log
+           WHERE transaction_dt IS NOT NULL),
+p AS (
+  SELECT operation_id, status AS to_status,
+         CASE WHEN row_number() OVER w = 1 THEN '<start>' ELSE lag(status) OVER w END AS from_status
+  FROM s WINDOW w AS (PARTITION BY operation_id ORDER BY transaction_dt, status NULLS LAST))
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT operation_id) AS operations
+FROM p GROUP BY from_status, to_status
+"""
+
+BLOCKED_SHARE_BY_COUNTRY_SQL = """
+WITH r AS (SELECT * FROM payment_status_log WHERE transaction_dt IS NOT NULL),
+o AS (
+  SELECT operation_id, min(transaction_dt) AS first_ts,
+         bool_or(coalesce(status IN ('done', 'blocked', 'chargeback'), false)) AS closed,
+         bool_or(coalesce(status IN ('blocked', 'chargeback'), false)) AS rejected
+  FROM r GROUP BY operation_id),
+c AS (
+  SELECT r.operation_id, r.country, row_number() OVER (
+           PARTITION BY r.operation_id ORDER BY r.country NULLS LAST) AS k
+  FROM r JOIN o ON o.operation_id = r.operation_id AND r.transaction_dt = o.first_ts)
+SELECT CAST(o.first_ts AS DATE) AS start_day, c.country, count(*) AS operations,
+       count(*) FILTER (WHERE o.closed) AS closed, count(*) FILTER (WHERE o.rejected) AS rejected,
+       CASE WHEN count(*) FILTER (WHERE o.closed) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE o.rejected))::DOUBLE
+                 / (count(*) FILTER (WHERE o.closed)) END AS rejected_share
+FROM o JOIN c ON c.operation_id = o.operation_id AND c.k = 1
+GROUP BY 1, 2
+"""
+
+LATE_STATUS_ROWS_SQL = """
+WITH r AS (SELECT operation_id, CAST(transaction_dt AS DATE) AS day FROM payment_status_log
+           WHERE transaction_dt IS NOT NULL),
+f AS (SELECT operation_id, min(day) AS first_day FROM r GROUP BY operation_id)
+SELECT r.day, CAST(r.day - f.first_day AS INTEGER) AS lag_days, count(*) AS late_rows,
+       count(DISTINCT r.operation_id) AS operations
+FROM r JOIN f USING (operation_id) WHERE r.day > f.first_day
+GROUP BY 1, 2
+"""
+
+AMOUNT_MISMATCH_OPERATIONS_SQL = """
+WITH a AS (
+  SELECT operation_id, count(*) AS rows,
+         count(DISTINCT amount) AS amount, count(DISTINCT account_number_from) AS account_number_from,
+         count(DISTINCT account_number_to) AS account_number_to,
+         count(DISTINCT currency_code) AS currency_code, count(DISTINCT country) AS country,
+         count(DISTINCT transaction_type) AS transaction_type
+  FROM payment_status_log GROUP BY operation_id)
+SELECT operation_id, column_name, "values", rows FROM (
+  UNPIVOT a ON amount, account_number_from, account_number_to, currency_code, country,
+               transaction_type INTO NAME column_name VALUE "values")
+WHERE "values" > 1
+"""

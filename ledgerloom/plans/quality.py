@@ -285,3 +285,116 @@ def warehouse_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_key_conflicts(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY) -> DataFrame:
     """Repeated-key conflicts that would fail the day's operation or fact load."""
     return key_conflicts(Tables(spark, tables_dir).payment_status_log, RunWindow.of(day))
+
+
+# -- reference SQL (DuckDB), used to test the audits -------------------------------------------
+
+DIMENSION_WIDTH_VIOLATIONS_SQL = """
+WITH cells AS (
+  SELECT 'operation_id' AS column_name, operation_id AS value, 60 AS width FROM payment_status_log
+  UNION ALL SELECT 'country', country, 30 FROM payment_status_log
+  UNION ALL SELECT 'transaction_type', transaction_type, 30 FROM payment_status_log
+  UNION ALL SELECT 'status', status, 30 FROM payment_status_log)
+SELECT column_name, value, CAST(octet_length(encode(value)) AS INTEGER) AS bytes,
+       count(*) AS row_count
+FROM cells
+WHERE octet_length(encode(value)) > width OR (value IS NULL AND column_name <> 'operation_id')
+GROUP BY 1, 2
+"""
+
+STATUS_DAY_PROFILE_SQL = """
+SELECT CAST(transaction_dt AS DATE) AS day, count(*) AS rows,
+       count(DISTINCT (operation_id, account_number_from, account_number_to, currency_code,
+                       country, status, transaction_type, amount, transaction_dt))
+         AS distinct_rows,
+       count(DISTINCT operation_id) AS operations,
+       count(*) FILTER (WHERE account_number_from IS NULL OR account_number_to IS NULL
+                        OR account_number_from <= 0 OR account_number_to <= 0)
+         AS bad_account_rows,
+       count(*) FILTER (WHERE transaction_dt = date_trunc('day', transaction_dt)) AS midnight_rows,
+       count(*) FILTER (WHERE amount < 0) AS negative_rows,
+       count(*) FILTER (WHERE operation_id IS NULL OR account_number_from IS NULL
+                        OR account_number_to IS NULL OR currency_code IS NULL OR country IS NULL
+                        OR status IS NULL OR transaction_type IS NULL OR amount IS NULL
+                        OR transaction_dt IS NULL) AS null_rows,
+       CAST(coalesce(sum(amount), 0) AS BIGINT) AS amount_sum
+FROM payment_status_log GROUP BY 1
+"""
+
+STAGING_KEY_AUDIT_SQL = """
+WITH s AS (SELECT count(*) AS n FROM payment_status_log
+           GROUP BY transaction_dt, operation_id, account_number_from, account_number_to),
+sd AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM payment_status_log)),
+r AS (SELECT count(*) AS n FROM exchange_rates
+      GROUP BY date_update, currency_code, currency_with_div),
+rd AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM exchange_rates))
+SELECT 'payment_status_log' AS table_name, CAST(sum(n) AS BIGINT) AS rows,
+       count(*) FILTER (WHERE n >= 2) AS repeated_keys,
+       CAST(sum(n) - count(*) AS BIGINT) AS surplus_rows,
+       CAST(sum(n) - (SELECT n FROM sd) AS BIGINT) AS exact_repeats FROM s
+UNION ALL
+SELECT 'exchange_rates', CAST(sum(n) AS BIGINT), count(*) FILTER (WHERE n >= 2),
+       CAST(sum(n) - count(*) AS BIGINT), CAST(sum(n) - (SELECT n FROM rd) AS BIGINT) FROM r
+"""
+
+
+def _fk_sql(child: str, ccol: str, parent: str, pcol: str) -> str:
+    return (f"SELECT '{child}.{ccol}' AS child, '{parent}.{pcol}' AS parent, "
+            f"count(*) AS child_rows, "
+            f"count(*) FILTER (WHERE p.v IS NULL) AS orphan_rows, "
+            f"count(DISTINCT c.{ccol}) FILTER (WHERE p.v IS NULL) AS orphan_values "
+            f"FROM {child} c LEFT JOIN (SELECT DISTINCT {pcol} AS v FROM {parent}) p "
+            f"ON p.v = c.{ccol} WHERE c.{ccol} IS NOT NULL")
+
+
+FOREIGN_KEY_AUDIT_SQL = "\nUNION ALL\n".join(_fk_sql(*fk) for fk in FOREIGN_KEYS)
+
+
+def _dim_sql(table: str, sk: str, nk: str) -> str:
+    return (f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows, "
+            f"(SELECT count(DISTINCT {sk}) FROM {table}) AS distinct_ids, "
+            f"(SELECT count(DISTINCT {nk}) FROM {table}) AS distinct_naturals, "
+            f"(SELECT count(*) FROM (SELECT {sk} FROM {table} GROUP BY {sk} "
+            f"HAVING count(DISTINCT {nk}) >= 2)) AS shared_ids, "
+            f"(SELECT count(*) FROM (SELECT {nk} FROM {table} GROUP BY {nk} "
+            f"HAVING count(DISTINCT {sk}) >= 2)) AS shared_naturals")
+
+
+DIMENSION_KEY_AUDIT_SQL = "\nUNION ALL\n".join(_dim_sql(*d) for d in DIMENSION_KEYS)
+
+MART_CONSTRAINT_CHECK_SQL = """
+WITH k AS (SELECT count(*) AS n FROM metrics_live GROUP BY date_update, currency_from)
+SELECT 'repeated_key' AS "check", CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT)
+       AS violations FROM k
+UNION ALL SELECT 'null_field', count(*) FROM metrics_live
+  WHERE date_update IS NULL OR currency_from IS NULL OR amount_total IS NULL
+     OR cnt_transactions IS NULL OR avg_transactions_per_account IS NULL
+     OR cnt_accounts_make_transactions IS NULL
+UNION ALL SELECT 'placeholder', count(*) FROM metrics_live
+  WHERE currency_from = 0 AND amount_total = 0 AND cnt_transactions = 0
+    AND avg_transactions_per_account = 0 AND cnt_accounts_make_transactions = 0
+UNION ALL SELECT 'negative_count', count(*) FROM metrics_live
+  WHERE cnt_transactions < 0 OR cnt_accounts_make_transactions < 0
+UNION ALL SELECT 'accounts_exceed_ops', count(*) FROM metrics_live
+  WHERE cnt_accounts_make_transactions > cnt_transactions
+"""
+
+WAREHOUSE_LOAD_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{spec.name}' AS table_name, CAST(load_dt AS DATE) AS load_day, load_src, "
+    f"count(*) AS rows, min(load_dt) AS first_load, max(load_dt) AS last_load "
+    f"FROM {spec.name} GROUP BY 1, 2, 3" for spec in schemas.WAREHOUSE_TABLES)
+
+FACT_KEY_CONFLICTS_SQL = """
+WITH r AS (
+  SELECT * FROM payment_status_log
+  WHERE transaction_dt BETWEEN TIMESTAMP '2025-03-05 00:00:00' AND TIMESTAMP '2025-03-06 00:00:00'
+    AND account_number_from > 0 AND account_number_to > 0)
+SELECT 'operation' AS "check", operation_id, CAST(NULL AS VARCHAR) AS status,
+       count(DISTINCT (transaction_type, transaction_dt)) AS variants
+FROM r WHERE status = 'queued' GROUP BY operation_id
+HAVING count(DISTINCT (transaction_type, transaction_dt)) > 1
+UNION ALL
+SELECT 'fact', operation_id, status, count(DISTINCT (transaction_dt, country, amount))
+FROM r GROUP BY operation_id, account_number_from, account_number_to, currency_code, status
+HAVING count(DISTINCT (transaction_dt, country, amount)) > 1
+"""

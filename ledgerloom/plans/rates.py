@@ -72,3 +72,41 @@ def rate_coverage_gaps(spark: SparkSession, tables_dir: str, first=DEFAULT_GAP_F
                        last=DEFAULT_GAP_LAST) -> DataFrame:
     """Pair-days without a midnight rate."""
     return coverage_gaps(Tables(spark, tables_dir).exchange_rates, first, last)
+
+
+# -- reference SQL (DuckDB), used to test the reports ------------------------------------------
+
+RATE_DAILY_CHANGE_SQL = """
+WITH d AS (
+  SELECT currency_code, currency_code_with, CAST(date_update AS DATE) AS day,
+         max(currency_with_div) AS rate
+  FROM exchange_rates
+  WHERE date_update = date_trunc('day', date_update) AND currency_with_div IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT currency_code, currency_code_with, day, rate,
+       lag(day) OVER w AS prev_day, lag(rate) OVER w AS prev_rate,
+       CAST(rate - lag(rate) OVER w AS DECIMAL(6,3)) AS change
+FROM d WINDOW w AS (PARTITION BY currency_code, currency_code_with ORDER BY day)
+"""
+
+RATE_CONFLICTS_SQL = """
+SELECT currency_code, currency_code_with, date_update,
+       count(DISTINCT currency_with_div) AS n_values, min(currency_with_div) AS min_rate,
+       max(currency_with_div) AS max_rate, count(*) AS rows
+FROM exchange_rates GROUP BY 1, 2, 3 HAVING count(DISTINCT currency_with_div) >= 2
+"""
+
+RATE_COVERAGE_GAPS_SQL = """
+WITH c AS (
+  SELECT DISTINCT currency_code, currency_code_with, CAST(date_update AS DATE) AS day
+  FROM exchange_rates
+  WHERE date_update = date_trunc('day', date_update) AND currency_with_div IS NOT NULL),
+p AS (SELECT DISTINCT currency_code, currency_code_with FROM exchange_rates),
+g AS (SELECT p.*, CAST(d AS DATE) AS day
+      FROM p, generate_series(DATE '2025-03-01', DATE '2025-05-01', INTERVAL 1 DAY) s(d)),
+f AS (SELECT currency_code, currency_code_with, min(day) AS first_covered FROM c GROUP BY 1, 2)
+SELECT g.currency_code, g.currency_code_with, g.day, f.first_covered
+FROM g LEFT JOIN f USING (currency_code, currency_code_with)
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.currency_code = g.currency_code
+                  AND c.currency_code_with = g.currency_code_with AND c.day = g.day)
+"""
