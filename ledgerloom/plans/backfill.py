@@ -84,7 +84,8 @@ def currency_first_runs(status_log: DataFrame, rates: DataFrame, currencies: Dat
                                   .alias("currency_code"))
                   .select("currency_code", "run", F.lit(False).alias("status"),
                           F.lit(True).alias("rate")))
-    codes = absent_from(from_status.unionByName(from_rates), currencies, ["currency_code"])
+    candidates = from_status.unionByName(from_rates).filter(F.col("currency_code").isNotNull())
+    codes = absent_from(candidates, currencies, ["currency_code"])
     per_run = (codes.groupBy("currency_code", "run")
                .agg(F.bool_or("status").alias("status"), F.bool_or("rate").alias("rate")))
     firsts = per_run.groupBy("currency_code").agg(
@@ -141,3 +142,75 @@ def run_window_counts(spark: SparkSession, tables_dir: str, first=DEFAULT_FIRST,
     """Rows per daily run of a range, including rows two runs share."""
     t = Tables(spark, tables_dir)
     return window_counts(spark, t.payment_status_log, first, last)
+
+
+# -- reference SQL (DuckDB) for 2025-03-01 .. 2025-03-31, used to test the passes --------------
+
+_RUNS_SQL = """
+runs AS (
+  SELECT *, CAST(transaction_dt AS DATE) AS run FROM payment_status_log
+  WHERE transaction_dt >= TIMESTAMP '2025-03-01 00:00:00'
+    AND transaction_dt < TIMESTAMP '2025-04-01 00:00:00'
+  UNION ALL
+  SELECT *, CAST(transaction_dt AS DATE) - 1 FROM payment_status_log
+  WHERE transaction_dt = date_trunc('day', transaction_dt)
+    AND transaction_dt > TIMESTAMP '2025-03-01 00:00:00'
+    AND transaction_dt <= TIMESTAMP '2025-04-01 00:00:00')"""
+
+ACCOUNT_FIRST_RUN_SQL = f"""
+WITH {_RUNS_SQL},
+n AS (SELECT account_number_from AS account_number, run FROM runs WHERE account_number_from > 0
+      UNION ALL SELECT account_number_to, run FROM runs WHERE account_number_to > 0)
+SELECT account_number, min(run) AS first_run, count(DISTINCT run) AS runs FROM n
+WHERE NOT EXISTS (SELECT 1 FROM wh_accounts a WHERE a.account_number = n.account_number)
+GROUP BY account_number
+"""
+
+OPERATION_FIRST_RUN_SQL = f"""
+WITH {_RUNS_SQL},
+v AS (SELECT DISTINCT operation_id, transaction_type, transaction_dt, run FROM runs
+      WHERE status = 'queued' AND account_number_from > 0 AND account_number_to > 0
+        AND transaction_type IN (SELECT trans_type FROM wh_trans_types)
+        AND operation_id NOT IN (SELECT operation_id FROM wh_operations)),
+f AS (SELECT operation_id, min(run) AS first_run FROM v GROUP BY operation_id)
+SELECT f.operation_id, f.first_run, count(*) AS versions,
+       CASE WHEN count(*) = 1 THEN min(v.transaction_dt) END AS trans_start_ts
+FROM f JOIN v ON v.operation_id = f.operation_id AND v.run = f.first_run
+GROUP BY f.operation_id, f.first_run
+"""
+
+CURRENCY_FIRST_RUN_SQL = f"""
+WITH {_RUNS_SQL},
+c AS (
+  SELECT currency_code, run, true AS s, false AS r FROM runs
+  UNION ALL
+  SELECT currency_code, CAST(date_update AS DATE), false, true FROM exchange_rates
+  WHERE date_update = date_trunc('day', date_update)
+    AND date_update BETWEEN TIMESTAMP '2025-03-01 00:00:00' AND TIMESTAMP '2025-03-31 00:00:00'
+  UNION ALL
+  SELECT currency_code_with, CAST(date_update AS DATE), false, true FROM exchange_rates
+  WHERE date_update = date_trunc('day', date_update)
+    AND date_update BETWEEN TIMESTAMP '2025-03-01 00:00:00' AND TIMESTAMP '2025-03-31 00:00:00'),
+n AS (SELECT * FROM c WHERE currency_code NOT IN (SELECT currency_code FROM wh_currencies)),
+f AS (SELECT currency_code, min(run) AS first_run FROM n GROUP BY currency_code)
+SELECT f.currency_code, f.first_run,
+       CASE WHEN bool_or(n.s) AND bool_or(n.r) THEN 'both' WHEN bool_or(n.s) THEN 'status'
+            ELSE 'rate' END AS via
+FROM f JOIN n ON n.currency_code = f.currency_code AND n.run = f.first_run
+GROUP BY f.currency_code, f.first_run
+"""
+
+RUN_WINDOW_COUNTS_SQL = f"""
+WITH {_RUNS_SQL},
+cal AS (SELECT CAST(d AS DATE) AS run_date
+        FROM generate_series(DATE '2025-03-01', DATE '2025-03-31', INTERVAL 1 DAY) s(d)),
+c AS (SELECT run, count(*) AS rows,
+             count(*) FILTER (WHERE transaction_dt = CAST(run AS TIMESTAMP)) AS shared_with_previous,
+             count(*) FILTER (WHERE transaction_dt = CAST(run + 1 AS TIMESTAMP)) AS shared_with_next,
+             count(DISTINCT operation_id) AS operations
+      FROM runs GROUP BY run)
+SELECT cal.run_date, coalesce(c.rows, 0) AS rows,
+       coalesce(c.shared_with_previous, 0) AS shared_with_previous,
+       coalesce(c.shared_with_next, 0) AS shared_with_next, coalesce(c.operations, 0) AS operations
+FROM cal LEFT JOIN c ON c.run = cal.run_date
+"""

@@ -373,3 +373,77 @@ SELECT d.date_update, d.currency_code AS currency_from,
 FROM ds d LEFT JOIN r ON r.currency_id = d.currency_id
 GROUP BY d.date_update, d.currency_code
 """
+
+_FACTS_RANGE_SQL = """
+f AS (
+  SELECT x.*, CAST(x.transaction_dt AS DATE) AS day, c.currency_code
+  FROM wh_amount_status x JOIN wh_currencies c ON c.currency_id = x.currency_id
+  WHERE x.transaction_status = 'done' AND x.transaction_dt >= TIMESTAMP '2025-02-01 00:00:00'
+    AND x.transaction_dt < TIMESTAMP '2025-03-08 00:00:00'),
+b AS (SELECT currency_id AS base_id FROM wh_currencies WHERE currency_code = 420),
+r AS (SELECT * FROM wh_rate_facts WHERE currency_id_with IN (SELECT base_id FROM b))"""
+
+CONVERTED_FACT_ROWS_SQL = """
+WITH b AS (SELECT currency_id AS base_id FROM wh_currencies WHERE currency_code = 420),
+x AS (SELECT id, CAST(transaction_dt AS DATE) AS day, currency_id, amount FROM wh_amount_status
+      WHERE transaction_status = 'done' AND transaction_dt >= TIMESTAMP '2025-02-01 00:00:00'
+        AND transaction_dt < TIMESTAMP '2025-03-08 00:00:00'),
+l AS (SELECT currency_id, CAST(update_dt AS DATE) AS day,
+             arg_max(currency_with_div, update_dt) AS rate
+      FROM wh_rate_facts WHERE currency_id_with IN (SELECT base_id FROM b) GROUP BY 1, 2)
+SELECT x.id, x.day, c.currency_code, x.amount,
+       CASE WHEN c.currency_code = 420 THEN 1.000 ELSE l.rate END AS rate,
+       CAST(x.amount * CASE WHEN c.currency_code = 420 THEN 1.000 ELSE l.rate END
+            AS DECIMAL(25,3)) AS amount_420
+FROM x LEFT JOIN wh_currencies c ON c.currency_id = x.currency_id
+       LEFT JOIN l ON l.currency_id = x.currency_id AND l.day = x.day
+"""
+
+RATE_FANOUT_REPORT_SQL = """
+WITH b AS (SELECT currency_id AS base_id FROM wh_currencies WHERE currency_code = 420),
+r AS (SELECT * FROM wh_rate_facts WHERE currency_id_with IN (SELECT base_id FROM b)),
+g AS (SELECT c.currency_id, c.currency_code, CAST(d AS DATE) AS day FROM wh_currencies c,
+      generate_series(DATE '2025-02-01', DATE '2025-03-07', INTERVAL 1 DAY) s(d)
+      WHERE c.currency_code <> 420)
+SELECT g.day, g.currency_code,
+       (SELECT count(*) FROM r WHERE r.currency_id = g.currency_id
+          AND r.update_dt BETWEEN CAST(g.day AS TIMESTAMP) AND CAST(g.day + 1 AS TIMESTAMP))
+         AS n_rates,
+       CAST(coalesce((SELECT sum(currency_with_div) FROM r WHERE r.currency_id = g.currency_id
+          AND r.update_dt BETWEEN CAST(g.day AS TIMESTAMP) AND CAST(g.day + 1 AS TIMESTAMP)), 0)
+         AS DECIMAL(15,3)) AS rate_sum,
+       (SELECT arg_max(currency_with_div, update_dt) FROM r WHERE r.currency_id = g.currency_id
+          AND r.update_dt >= CAST(g.day AS TIMESTAMP)
+          AND r.update_dt < CAST(g.day + 1 AS TIMESTAMP)) AS latest_rate
+FROM g
+"""
+
+MISSING_RATE_DAYS_SQL = f"""
+WITH {_FACTS_RANGE_SQL.strip()}
+SELECT f.day, f.currency_code, count(*) AS facts, count(DISTINCT f.transaction_id) AS operations,
+       CAST(sum(f.amount) AS BIGINT) AS amount_native
+FROM f WHERE f.currency_code <> 420 AND NOT EXISTS (
+  SELECT 1 FROM r WHERE r.currency_id = f.currency_id
+  AND r.update_dt BETWEEN CAST(f.day AS TIMESTAMP) AND CAST(f.day + 1 AS TIMESTAMP))
+GROUP BY 1, 2
+"""
+
+MART_MONTHLY_ROLLUP_SQL = """
+WITH m AS (SELECT *, date_trunc('month', date_update) AS month FROM metrics_live
+           WHERE currency_from <> 0)
+SELECT 'currency' AS level, CAST(month AS DATE) AS month, currency_from,
+       CAST(sum(amount_total) AS DECIMAL(26,2)) AS amount_total,
+       CAST(sum(cnt_transactions) AS BIGINT) AS cnt_transactions,
+       count(DISTINCT date_update) AS days
+FROM m GROUP BY 2, 3
+UNION ALL
+SELECT 'month', CAST(month AS DATE), NULL, CAST(sum(amount_total) AS DECIMAL(26,2)),
+       CAST(sum(cnt_transactions) AS BIGINT), count(DISTINCT date_update) FROM m GROUP BY 2
+UNION ALL
+SELECT 'all', NULL, NULL, CAST(sum(amount_total) AS DECIMAL(26,2)),
+       CAST(sum(cnt_transactions) AS BIGINT), count(DISTINCT date_update) FROM m
+"""
+
+MART_DROP_DAYS_SQL = """
+SELECT * FROM metrics_live WHERE date_update NOT BETWEEN DATE '2025-02-10' AND DATE '2025-02-12'
+"""

@@ -54,3 +54,40 @@ def test_more_reports_match_reference_sql(spark, query, sql, scale):
     from conftest import data_root
     tables = str(data_root() / scale)
     assert_same(query(spark, tables), tables, sql)
+
+
+from ledgerloom.plans import backfill, mart, publish, staging
+
+RANGES = [
+    (backfill.account_first_run, backfill.ACCOUNT_FIRST_RUN_SQL),
+    (backfill.operation_first_run, backfill.OPERATION_FIRST_RUN_SQL),
+    (backfill.currency_first_run, backfill.CURRENCY_FIRST_RUN_SQL),
+    (backfill.run_window_counts, backfill.RUN_WINDOW_COUNTS_SQL),
+    (mart.converted_fact_rows, mart.CONVERTED_FACT_ROWS_SQL),
+    (mart.rate_fanout_report, mart.RATE_FANOUT_REPORT_SQL),
+    (mart.missing_rate_days, mart.MISSING_RATE_DAYS_SQL),
+    (mart.mart_monthly_rollup, mart.MART_MONTHLY_ROLLUP_SQL),
+    (publish.mart_drop_days, mart.MART_DROP_DAYS_SQL),
+    (staging.stage_load_report, staging.STAGE_LOAD_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", RANGES, ids=[q.__name__ for q, _ in RANGES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_range_reports_match_reference_sql(spark, query, sql, scale):
+    from conftest import data_root
+    tables = str(data_root() / scale)
+    assert_same(query(spark, tables), tables, sql)
+
+
+def test_stage_status_day_matches_reference_sql(spark):
+    from conftest import data_root
+    tables = str(data_root() / "sf0.01")
+    assert_same(staging.stage_status_day(spark, tables), tables, staging.STAGE_STATUS_DAY_SQL)
+
+
+def test_stage_status_day_refuses_a_window_with_missing_fields(spark):
+    from conftest import data_root
+    # the odd tables hold NULLs inside the default day's window
+    with pytest.raises(staging.ContractViolation):
+        staging.stage_status_day(spark, str(data_root() / "odd"))
