@@ -84,3 +84,15 @@ def stream_completed_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_completed_stream(spark, tables_dir, wh)
     run_completed_stream(spark, tables_dir, wh)
     return wh.table(COMPLETED_DAILY)
+
+
+# Reference SQL (DuckDB): the daily counts once the whole table has streamed through.
+STREAM_COMPLETED_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM payment_status_log
+           WHERE status = 'done' AND account_number_from > 0 AND account_number_to > 0
+             AND transaction_dt IS NOT NULL AND amount IS NOT NULL)
+SELECT CAST(transaction_dt AS DATE) AS day, currency_code,
+       count(DISTINCT operation_id) AS operations, count(DISTINCT account_number_from) AS senders,
+       count(*) AS rows, CAST(sum(amount) AS BIGINT) AS amount_native
+FROM d GROUP BY 1, 2
+"""

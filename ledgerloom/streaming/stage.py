@@ -76,3 +76,13 @@ def stream_stage_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_stage_stream(spark, tables_dir, paths)
     return (spark.read.schema(schemas.STAGED_STATUS.schema).parquet(paths.staging)
             .select(*schemas.STAGED_STATUS.names))
+
+
+# Reference SQL (DuckDB): the staged rows once the whole table has streamed through.
+STREAM_STAGE_STATUS_SQL = """
+SELECT *, CAST(transaction_dt AS DATE) AS day FROM payment_status_log
+WHERE operation_id IS NOT NULL AND account_number_from IS NOT NULL
+  AND account_number_to IS NOT NULL AND currency_code IS NOT NULL AND country IS NOT NULL
+  AND status IS NOT NULL AND transaction_type IS NOT NULL AND amount IS NOT NULL
+  AND transaction_dt IS NOT NULL
+"""
