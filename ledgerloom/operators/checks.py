@@ -31,18 +31,24 @@ def violation_counts(df: DataFrame, *, key: tuple[str, ...] = (), not_null: tupl
     - ``width:<col>``: text longer than its byte width;
     - ``conflict``: same as repeated, for a second (natural) key.
     """
+    return _counts(df, key=key, not_null=not_null, widths=widths, conflict_key=conflict_key)[1]
+
+
+def _counts(df: DataFrame, *, key=(), not_null=(), widths=None, conflict_key=()
+            ) -> tuple[int, dict[str, int]]:
+    """Row count and violation counts; the row count rides on the same aggregate."""
     widths = widths or {}
-    exprs = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in not_null]
+    exprs = [F.count(F.lit(1)).alias("rows")]
+    exprs += [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in not_null]
     exprs += [F.count_if(F.octet_length(F.col(c)) > w).alias(f"width:{c}")
               for c, w in widths.items()]
-    out: dict[str, int] = {}
-    if exprs:
-        row = df.agg(*exprs).first()
-        out.update({k: int(v or 0) for k, v in row.asDict().items()})
+    row = df.agg(*exprs).first().asDict()
+    rows = int(row.pop("rows") or 0)
+    out = {k: int(v or 0) for k, v in row.items()}
     for label, cols in (("repeated", key), ("conflict", conflict_key)):
         if cols:
-            out[f"{label}:{','.join(cols)}"] = repeated_rows(df, cols)
-    return out
+            out[f"{label}:{','.join(cols)}"] = repeated_rows(df, cols) if rows > 1 else 0
+    return rows, out
 
 
 def repeated_rows(df: DataFrame, cols: tuple[str, ...] | list[str]) -> int:
@@ -54,7 +60,13 @@ def repeated_rows(df: DataFrame, cols: tuple[str, ...] | list[str]) -> int:
 
 def enforce(table: str, df: DataFrame, **rules) -> DataFrame:
     """Raise :class:`LoadRejected` when ``df`` breaks any rule; else return it."""
-    counts = violation_counts(df, **rules)
+    enforce_counted(table, df, **rules)
+    return df
+
+
+def enforce_counted(table: str, df: DataFrame, **rules) -> int:
+    """Like :func:`enforce`, returning the number of rows that passed."""
+    rows, counts = _counts(df, **rules)
     if any(counts.values()):
         raise LoadRejected(table, counts)
-    return df
+    return rows
