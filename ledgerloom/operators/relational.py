@@ -24,6 +24,19 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when it arrives in fewer partitions.
+
+    Used before CPU-heavy per-row work (parsing text lines): a large input
+    already comes in many splits and is left alone, while a few big splits
+    (one Parquet row group, one text file) would otherwise run on one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str] | tuple[str, ...]) -> Column:
     """Join condition equating ``cols`` with NULL equal to NULL."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])

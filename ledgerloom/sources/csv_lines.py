@@ -15,11 +15,10 @@ is re-ordered to the staging table's column order after parsing.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.relational import spread
 from ledgerloom.session import join_path
 
 # The tokenizer keeps empty fields as empty strings and only pads missing
@@ -70,20 +69,25 @@ def _clean(raw: Column) -> Column:
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
-    """Adds ``line`` (cleaned text), ``fields`` (struct of string slots) and ``n_fields``.
+    """Adds ``line`` (cleaned text), ``fields`` (array of strings) and ``n_fields``.
 
-    The tokenizer runs in its own projection so each line is parsed once; the
-    slots after the last field are NULL, so their count is the field count.
+    Lines without a double quote are split on commas directly; only quoted
+    lines go through the CSV tokenizer, which is evaluated once per such line
+    in its own projection.  Its slots after the last field are NULL.
     """
     line = _clean(F.col("raw_line"))
-    parsed = lines.withColumn("line", line).withColumn(
-        "fields", F.from_csv(F.col("line"), _SLOTS, CSV_OPTIONS))
-    present = [F.col("fields")[f"f{i}"].isNotNull().cast("int") for i in range(MAX_FIELDS)]
-    return parsed.withColumn("n_fields", reduce(lambda a, b: a + b, present))
+    quoted = F.col("line").contains('"')
+    parsed = (spread(lines).withColumn("line", line)
+              .withColumn("csv", F.when(quoted, F.from_csv(F.col("line"), _SLOTS, CSV_OPTIONS))))
+    slots = F.array(*[F.col("csv")[f"f{i}"] for i in range(MAX_FIELDS)])
+    fields = F.when(quoted, F.filter(slots, lambda x: x.isNotNull())).otherwise(
+        F.split(F.col("line"), ",", -1))
+    return parsed.withColumn("fields", fields).drop("csv").withColumn(
+        "n_fields", F.size("fields"))
 
 
 def _field(i: int) -> Column:
-    return F.col("fields")[f"f{i}"]
+    return F.col("fields")[i]
 
 
 def _is_integer(text: Column) -> Column:
