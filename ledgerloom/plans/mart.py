@@ -8,7 +8,7 @@ rows, then attached to the facts before the final aggregate.
 
 Two semantics are offered:
 
-- ``"reference"`` (default) reproduces the published mart.  A run's window is
+- ``"published"`` (default) reproduces the published mart.  A run's window is
   closed at both midnights, so with daily midnight rates a foreign amount is
   multiplied by the *sum* of the rates of ``D`` and ``D+1`` and the row count
   behind the average is multiplied by the number of those rates.  Distinct
@@ -100,13 +100,13 @@ def latest_day_rates(rate_facts: DataFrame, currencies: DataFrame, first, last,
 
 def global_metrics(amount_status: DataFrame, currencies: DataFrame, rate_facts: DataFrame,
                    first, last=None, base_currency: int = BASE_CURRENCY,
-                   semantics: str = "reference") -> DataFrame:
+                   semantics: str = "published") -> DataFrame:
     """The mart rows of every day in ``[first, last]`` (one day when ``last`` is None)."""
     last = first if last is None else last
     facts = completed_facts(amount_status, currencies, first, last)
     foreign = F.col("currency_code") != base_currency
     amount = exact_amount("amount")
-    if semantics == "reference":
+    if semantics == "published":
         rates = small_side(window_rates(rate_facts, currencies, first, last, base_currency))
         joined = facts.join(rates, ["day", "currency_id"], "left")
         value = F.when(foreign, amount * F.coalesce("rate_sum", F.lit(0).cast("decimal(15,3)"))

@@ -28,7 +28,7 @@ DEFAULT_DROP_LAST = dt.date(2025, 2, 12)
 
 
 def refresh_mart(warehouse: Warehouse, facts: DataFrame, currencies: DataFrame,
-                 rate_facts: DataFrame, first, last=None, semantics: str = "reference"
+                 rate_facts: DataFrame, first, last=None, semantics: str = "published"
                  ) -> dict[str, int]:
     """Recompute the days ``[first, last]`` in one pass and publish each of them."""
     last = first if last is None else last

@@ -103,7 +103,7 @@ def _mart(wh, semantics):
 
 def test_published_mart_reproduces_rate_fan_out(loaded):
     wh, _ = loaded
-    assert _mart(wh, "reference") == {
+    assert _mart(wh, "published") == {
         (DAY1, 420): (Decimal("1000.00"), 1, Decimal("1.00"), 1),
         (DAY1, 430): (Decimal("578.56"), 3, Decimal("3.00"), 2),
         (DAY1, 450): (Decimal("0.00"), 1, Decimal("1.00"), 1),
