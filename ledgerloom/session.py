@@ -79,6 +79,7 @@ def join_path(base: str, *parts: str) -> str:
     out = base.rstrip("/")
     for part in parts:
         out = f"{out}/{part.strip('/')}"
-    if "://" not in out and not out.startswith("/"):
+    has_scheme = ":" in out.split("/", 1)[0]       # file:/..., hdfs://..., s3a://...
+    if not has_scheme and not out.startswith("/"):
         out = os.path.abspath(out)
     return out
