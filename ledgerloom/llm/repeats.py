@@ -23,7 +23,7 @@ from ledgerloom.llm.rolling import pack_numbers, unpack_numbers
 
 DEPTH = 2
 SLICES = 64
-FLUSH = 2_000_000
+FLUSH = 1_000_000
 
 
 def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:

@@ -9,10 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+PLACE_BITS = 24
 WORD_GAPS = np.zeros(256, bool)
 WORD_GAPS[[0x20, *range(0x09, 0x0E)]] = True        # space and the ASCII control blanks
 
+ASCII_PUNCTUATION = np.zeros(256, bool)             # all of ASCII but letters and digits
+ASCII_PUNCTUATION[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
+LOWER_CASE = np.arange(256, dtype=np.uint8)         # of ASCII letters; other bytes stay
+LOWER_CASE[0x41:0x5B] += 32
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value, in place."""
@@ -30,18 +36,22 @@ def _byte_values(salt: int) -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) + np.uint64(salt * 1000))
 
 
-@lru_cache(4)
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(salt: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64, and of its inverse."""
-    base = int(mix(np.array([salt + 77], np.uint64))[0]) | 1
-    with np.errstate(over="ignore"):
-        return tuple(np.multiply.accumulate(np.concatenate(
-            [np.ones(1, np.uint64), np.full(count, b, np.uint64)])) for b in (base, pow(base, -1, 1 << 64)))
+    """Powers of an odd base modulo 2**64, and of its inverse; kept for the next call."""
+    if salt not in _POWERS or len(_POWERS[salt][0]) < count:
+        base = int(mix(np.array([salt + 77], np.uint64))[0]) | 1
+        factors = np.ones((2, 1 << max(12, count.bit_length())), np.uint64)
+        factors[0, 1:], factors[1, 1:] = base, pow(base, -1, 1 << 64)
+        with np.errstate(over="ignore"):
+            _POWERS[salt] = tuple(np.multiply.accumulate(factors, axis=1))
+    return _POWERS[salt]
 
 
 def _sums(values: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray]:
-    count = 1 << max(12, len(values).bit_length())
-    power, inverse = _powers(salt, count)
+    power, inverse = _powers(salt, len(values) + 1)
     out = np.zeros(len(values) + 1, np.uint64)
     with np.errstate(over="ignore"):
         np.cumsum(values * power[:len(values)], out=out[1:])
@@ -64,6 +74,24 @@ def window_hashes(values: np.ndarray, length: int, salt: int = 0) -> np.ndarray:
         return mix((total[length:] - total[:-length]) * inverse[:len(values) - length + 1])
 
 
+def smallest_in_windows(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Place of the smallest hash among each ``span`` consecutive ones, the first of equal ones.
+
+    Equal windows have it at the same place, whatever stands around them.
+    """
+    if len(hashes) < span:
+        return np.zeros(0, np.int64)
+    mask = np.uint64((1 << PLACE_BITS) - 1)
+    least = hashes & ~mask | np.arange(len(hashes), dtype=np.uint64)
+    width = 1
+    while width * 2 <= span:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    if span > width:
+        least = np.minimum(least[:len(least) - (span - width)], least[span - width:])
+    return (least & mask).astype(np.int64)
+
+
 def byte_values(data: np.ndarray, salt: int = 0) -> np.ndarray:
     return _byte_values(salt)[data]
 
@@ -88,10 +116,10 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         lo = hi
 
 
-def words_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words_of(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = WORD_GAPS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word of a run of texts, and the texts' bounds among the words."""
     gap = np.ones(len(data) + 2, bool)
-    gap[1:-1] = WORD_GAPS[data]
+    gap[1:-1] = gaps[data]
     inside = ~gap[1:-1]
     first, last = inside & gap[:-2], inside & gap[2:]
     for cut in bounds[1:-1]:          # a word does not run on into the next text
@@ -103,7 +131,7 @@ def words_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def pack_numbers(values: np.ndarray) -> bytes:
     """Compress unsigned numbers byte plane by byte plane, so that small ones cost little."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T
     return values.dtype.str.encode() + len(values).to_bytes(8, "little") + (
         pa.compress(np.ascontiguousarray(planes).tobytes(), "zstd", asbytes=True) if len(values) else b"")
 

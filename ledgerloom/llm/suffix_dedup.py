@@ -31,7 +31,6 @@ LENGTH = 100
 ANCHOR = 32
 SKETCH_BITS = 27
 FLUSH = 150_000
-PLACE_BITS = 24
 
 
 def _pieces(texts: pa.Array):
@@ -58,15 +57,7 @@ def _anchored(data: np.ndarray, bounds: np.ndarray):
     span = LENGTH - ANCHOR + 1
     if len(hashes) < span:
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
-    mask = np.uint64((1 << PLACE_BITS) - 1)
-    least = hashes & ~mask | np.arange(len(hashes), dtype=np.uint64)
-    width = 1
-    while width * 2 <= span:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    if span > width:
-        least = np.minimum(least[:len(least) - (span - width)], least[span - width:])
-    anchor = (least & mask).astype(np.int64)
+    anchor = rolling.smallest_in_windows(hashes, span)
     change = np.ones(len(anchor) + 1, bool)
     change[1:-1] = anchor[1:] != anchor[:-1]
     change[bounds[:-1][bounds[:-1] < len(anchor)]] = True

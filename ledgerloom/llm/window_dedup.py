@@ -1,9 +1,13 @@
 """Remove word passages that occur more than once anywhere in a corpus.
 
-A first pass counts all windows of 35 words in a merged count-min sketch, which
-never counts too low.  A second pass groups only the windows that may repeat, by
-128-bit hashes, and finds those that were reported by mistake.  What is left is
-exactly the set of repeated windows; every word they cover goes.
+A first pass estimates how often each window of 35 words occurs, in a merged
+count-min sketch.  To keep the sketch small, neighbouring windows share a count:
+that of their anchor, the 24-word string in them with the smallest hash.  A window
+cannot occur more often than its anchor, so no count is too low.
+
+A second pass groups only the windows that may repeat, by 128-bit hashes, and finds
+those that were reported by mistake.  What is left is exactly the set of repeated
+windows; every word they cover goes.
 """
 
 from __future__ import annotations
@@ -16,29 +20,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import rolling
-from ledgerloom.llm.repeats import FLUSH, find_maybe_repeated, hash_ranges
+from ledgerloom.llm.repeats import find_maybe_repeated, hash_ranges
 from ledgerloom.llm.scratch import Scratch
 from ledgerloom.sources.tables import read_table
 
 WINDOW = 35
-SKETCH_BITS = 28
+ANCHOR = 24
+SKETCH_BITS = 27
+REPORTED_AT_ONCE = 500_000
 
 
-def _windows(texts: pa.Array, length: int, second: bool = False):
-    """Per run of texts: first row, word bounds of texts, hashes of windows inside one text,
-    the windows' places among the run's words, and a second hash if asked for."""
+def _windows(texts: pa.Array, length: int):
+    """Per run of texts: first row, word bounds of the texts, places of the windows that lie
+    in one text, places of their anchors, anchor hashes by place, and the words' hashes."""
+    width = min(ANCHOR, length)
     for row, data, bounds in rolling.text_blocks(texts):
         start, end, cuts = rolling.words_of(data, bounds)
-        hashes = []
-        inside = np.zeros(0, np.int64)
-        for salt in range(1 + second):
-            words = rolling.span_hashes(rolling.byte_values(data, salt), start, end, salt)
-            windows = rolling.window_hashes(words, length, salt + 10)
-            if not salt:
-                text_end = np.repeat(cuts[1:], np.diff(cuts))[:len(windows)]
-                inside = np.flatnonzero(np.arange(len(windows)) + length <= text_end)
-            hashes.append(windows[inside])
-        yield row, cuts, inside, *hashes
+        words = [rolling.span_hashes(rolling.byte_values(data, salt), start, end, salt) for salt in (0, 1)]
+        anchors = rolling.window_hashes(words[0], width, 10)
+        anchor = rolling.smallest_in_windows(anchors, length - width + 1)
+        text_end = np.repeat(cuts[1:], np.diff(cuts))[:len(anchor)]
+        inside = np.flatnonzero(np.arange(len(anchor)) + length <= text_end)
+        yield row, cuts, inside, anchor[inside], anchors, words
 
 
 def _range_rows(ranges, first, second, keys, places):
@@ -89,8 +92,8 @@ def remove_repeated_windows(scratch: Scratch, docs: DataFrame, length: int = WIN
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
 
     def hashes_of(batch):
-        for _, _, _, hashes in _windows(batch["text"], length):
-            yield hashes
+        for _, _, _, anchor, anchors, _ in _windows(batch["text"], length):
+            yield anchors[np.unique(anchor)]
 
     ranges = hash_ranges(texts)
     maybe = find_maybe_repeated(texts.select("text"), hashes_of, bits)
@@ -99,13 +102,13 @@ def remove_repeated_windows(scratch: Scratch, docs: DataFrame, length: int = WIN
         waiting, count = [], 0
         for batch in batches:
             keys = batch["key"].to_numpy().view(np.uint64)
-            for row, cuts, places, first, second in _windows(batch["text"], length, second=True):
-                hit = maybe(first)
-                text = np.searchsorted(cuts, places[hit], "right") - 1
-                waiting.append((first[hit], second[hit], keys[row + text],
-                                (places[hit] - cuts[text] + 1).astype(np.uint32)))
+            for row, cuts, places, anchor, anchors, words in _windows(batch["text"], length):
+                places = places[maybe(anchors)[anchor]]
+                text = np.searchsorted(cuts, places, "right") - 1
+                waiting.append((*(rolling.window_hashes(w, length, 11 + i)[places] for i, w in enumerate(words)),
+                                keys[row + text], (places - cuts[text] + 1).astype(np.uint32)))
                 count += len(text)
-                if count >= FLUSH:
+                if count >= REPORTED_AT_ONCE:
                     yield _range_rows(ranges, *map(np.concatenate, zip(*waiting, strict=True)))
                     waiting, count = [], 0
         if count:
@@ -121,13 +124,13 @@ def remove_repeated_windows(scratch: Scratch, docs: DataFrame, length: int = WIN
             text_bytes = batch["text"].cast(pa.binary()).to_pylist()
             n_words, n_removed, kept = [], [], []
             single = batch["mistaken"]
-            for row, cuts, places, hashes in _windows(batch["text"], length):
+            for row, cuts, places, anchor, anchors, _ in _windows(batch["text"], length):
                 n = len(cuts) - 1
                 wrong = single.slice(row, n)
                 lengths = np.array([len(x) if x is not None else 0 for x in wrong.to_pylist()])
                 flat = wrong.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
                 cover = np.zeros(cuts[-1] + 1, np.int32)
-                repeated = places[maybe(hashes)]
+                repeated = places[maybe(anchors)[anchor]]
                 repeated = repeated[~np.isin(repeated, flat + np.repeat(cuts[:-1], lengths))]
                 np.add.at(cover, repeated, 1)
                 np.subtract.at(cover, repeated + length, 1)
