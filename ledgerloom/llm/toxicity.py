@@ -23,7 +23,7 @@ from ledgerloom.sources.tables import read_table
 SAMPLE_PER_LABEL = 1500     # labelled documents of each class that training may use
 WINDOW, STRIDE = 32, 24
 TABLE_BITS, WIDTH, HIDDEN = 15, 12, 8
-STEPS, BATCH = 240, 384
+STEPS, BATCH = 200, 384
 THRESHOLD = 0.3
 RARE = 0.2
 FADE = 0.98
