@@ -26,7 +26,7 @@ from ledgerloom.sources.tables import read_table
 
 WINDOW = 35
 ANCHOR = 24
-SKETCH_BITS = 27
+SKETCH_BITS = 28
 REPORTED_AT_ONCE = 500_000
 
 
