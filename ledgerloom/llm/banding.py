@@ -18,6 +18,7 @@ from ledgerloom.llm.repeats import find_maybe_repeated
 from ledgerloom.llm.scratch import Scratch
 
 SKETCH_BITS = 27
+PAIRS_AT_ONCE = 500
 
 
 def unique_in_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,7 +66,7 @@ def link_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_ja
         .distinct())
 
     def verified(batches):
-        for batch in batches:
+        for batch in (b.slice(lo, PAIRS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, PAIRS_AT_ONCE)):
             rows, values, side = [], [], []
             for k, column in enumerate(("text_a", "text_b")):
                 for r, v in shingles(batch[column]):

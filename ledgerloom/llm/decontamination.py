@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import rolling
-from ledgerloom.llm.banding import unique_in_rows
+from ledgerloom.llm.banding import PAIRS_AT_ONCE, unique_in_rows
 from ledgerloom.llm.near_dedup import SHINGLE_WORDS, word_shingles
 from ledgerloom.llm.repeats import find_maybe_repeated
 from ledgerloom.llm.scratch import Scratch
@@ -126,7 +126,7 @@ def find_benchmark_items(scratch: Scratch, docs: DataFrame, items: DataFrame,
     pairs = scratch.write(found.join(probes, "probe").select("key", "item_id").distinct())
 
     def contained(batches):
-        for batch in batches:
+        for batch in (b.slice(lo, PAIRS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, PAIRS_AT_ONCE)):
             parts = []
             for side, column in enumerate(("item", "text")):
                 for rows, hashes in word_shingles(batch[column]):
