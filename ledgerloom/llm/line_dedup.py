@@ -23,7 +23,7 @@ from ledgerloom.sources.tables import read_table
 
 SHINGLE_CHARS = 9
 MIN_JACCARD = 0.8
-BANDS, BAND_ROWS = 11, 4
+BANDS, BAND_ROWS = 9, 4
 
 
 def char_shingles(lines: pa.Array, chars: int = SHINGLE_CHARS):
@@ -45,7 +45,7 @@ def char_shingles(lines: pa.Array, chars: int = SHINGLE_CHARS):
 
 
 def _signed(batches):
-    """MinHash: the smallest value of each of 44 hash functions over a line's shingles."""
+    """MinHash: the smallest value of each of 36 hash functions over a line's shingles."""
     factors = rolling.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     for batch in batches:
         keys = []
@@ -61,6 +61,10 @@ def _signed(batches):
             yield pa.RecordBatch.from_arrays([batch["node"], lists, batch["text"]], ["node", "keys", "text"])
 
 
+def _is_blank(line):
+    return F.trim(line, F.lit(" \t\n\v\f\r")) == ""
+
+
 def dedup_lines(scratch: Scratch, docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
     """Return (doc: struct of all columns, kept_text, n_lines, n_removed), one row per document.
 
@@ -70,7 +74,7 @@ def dedup_lines(scratch: Scratch, docs: DataFrame, min_jaccard: float = MIN_JACC
     """
     keyed = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     lines = (keyed.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .where(F.trim(F.regexp_replace("line", r"[\x09-\x0D]", " ")) != ""))
+             .where(~_is_blank(F.col("line"))))
     node = F.xxhash64("line").alias("node")
     signed = scratch.write(lines.select(node, "line").groupBy("node").agg(F.first("line").alias("text"))
                            .mapInArrow(_signed, "node long, keys array<long>, text string"))
@@ -85,8 +89,7 @@ def dedup_lines(scratch: Scratch, docs: DataFrame, min_jaccard: float = MIN_JACC
         .agg(F.min("place").alias("place"))
         .groupBy("place.key").agg(F.collect_list("place.line_no").alias("first_lines")))
     split = F.split("text", "\n")
-    stays = F.transform(split, lambda line, i: (F.trim(F.regexp_replace(line, r"[\x09-\x0D]", " ")) == "")
-                        | F.coalesce(F.array_contains("first_lines", i), F.lit(False)))
+    stays = F.transform(split, lambda line, i: _is_blank(line) | F.coalesce(F.array_contains("first_lines", i), F.lit(False)))
     return (keyed.join(kept, "key", "left").withColumn("lines", split).withColumn("stays", stays)
             .select("doc", F.array_join(F.filter("lines", lambda _, i: F.get("stays", i)), "\n").alias("kept_text"),
                     F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
