@@ -7,52 +7,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have before it is broadcast on purpose.  The
-# sides passed here are code lists (currencies, countries, types, rates to one
-# currency); above the bound they are joined by shuffle instead.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    The count is cheap for the small dimensions this is used on.  Beyond the
-    bound the frame is returned unhinted and the planner (with adaptive
-    execution) picks a shuffle join from runtime sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when it arrives in fewer partitions.
-
-    Used before CPU-heavy per-row work (parsing text lines): a large input
-    already comes in many splits and is left alone, while a few big splits
-    (one Parquet row group, one text file) would otherwise run on one core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str] | tuple[str, ...]) -> Column:
     """Join condition equating ``cols`` with NULL equal to NULL."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
 def absent_from(df: DataFrame, target: DataFrame, cols: list[str] | tuple[str, ...],
-                null_safe: bool = False) -> DataFrame:
+                null_safe: tuple[str, ...] = ()) -> DataFrame:
     """Rows of ``df`` whose ``cols`` do not occur in ``target`` (NOT EXISTS).
 
     With plain equality a NULL key never matches, so it survives, as in SQL's
-    ``NOT EXISTS (... WHERE t.k = v.k)``.
+    ``NOT EXISTS (... WHERE t.k = v.k)``.  In the ``null_safe`` columns NULL equals NULL.
+    The target is read once, and shuffled once at most, whatever it repeats.
     """
-    probe = target.select(*cols).distinct() if len(cols) > 1 else target.select(*cols)
-    if null_safe:
-        return df.join(probe, null_safe_on(df, probe, cols), "left_anti")
-    return df.join(probe, list(cols), "left_anti")
+    probe = target.select(*cols)
+    matches = [df[c].eqNullSafe(probe[c]) if c in null_safe else df[c] == probe[c] for c in cols]
+    return df.join(probe, reduce(lambda a, b: a & b, matches), "left_anti")
 
 
 def with_audit(df: DataFrame, load_ts, load_src: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import exact_amount
 from ledgerloom.functions.windows import is_midnight
-from ledgerloom.operators.relational import small_side
 from ledgerloom.sources.tables import Tables
 
 BASE_CURRENCY = 420
@@ -61,7 +60,7 @@ def country_turnover(status_log: DataFrame, rates: DataFrame,
     rows = (completed(status_log).filter(valid_accounts() & F.col("amount").isNotNull())
             .distinct()
             .withColumn("day", F.to_date("transaction_dt")))
-    priced = small_side(midnight_rates_to_base(rates, base_currency))
+    priced = (midnight_rates_to_base(rates, base_currency))
     joined = rows.join(priced, ["day", "currency_code"], "left")
     rate = F.when(F.col("currency_code") == base_currency, F.lit(1).cast("decimal(5,3)")
                   ).otherwise(F.col("rate"))
@@ -128,7 +127,7 @@ def pair_edges(status_log: DataFrame) -> DataFrame:
 def dormant(accounts: DataFrame, status_log: DataFrame) -> DataFrame:
     """Loaded accounts that appear on neither side of any status row."""
     seen = status_log.select(F.explode(F.array("account_number_from", "account_number_to"))
-                             .alias("account_number")).filter(F.col("account_number").isNotNull())
+                             .alias("account_number")).filter(F.col("account_number").isNotNull()).distinct()
     return (accounts.join(seen, "account_number", "left_anti")
             .select("account_id", "account_number", "load_dt"))
 

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import exact_amount, ratio_half_up
 from ledgerloom.functions.windows import (as_date, as_timestamp, date_lit, run_dates, ts_lit)
-from ledgerloom.operators.relational import small_side
 from ledgerloom.sources.tables import Tables
 
 BASE_CURRENCY = 420
@@ -55,7 +54,7 @@ def completed_facts(amount_status: DataFrame, currencies: DataFrame, first, last
     facts = amount_status.filter((F.col("transaction_status") == "done")
                                  & (F.col("transaction_dt") >= ts_lit(lo))
                                  & (F.col("transaction_dt") < ts_lit(hi)))
-    codes = small_side(currencies.select("currency_id", "currency_code"))
+    codes = (currencies.select("currency_id", "currency_code"))
     return (facts.join(codes, "currency_id", "inner")
             .select(F.to_date("transaction_dt").alias("day"), "transaction_dt", "id",
                     "transaction_id", "account_from", "amount", "currency_id", "currency_code"))
@@ -64,7 +63,7 @@ def completed_facts(amount_status: DataFrame, currencies: DataFrame, first, last
 def rates_to_base(rate_facts: DataFrame, currencies: DataFrame,
                   base_currency: int = BASE_CURRENCY) -> DataFrame:
     """Rate facts whose target currency is the reporting currency (semi-join)."""
-    base = small_side(currencies.filter(F.col("currency_code") == base_currency)
+    base = (currencies.filter(F.col("currency_code") == base_currency)
                       .select(F.col("currency_id").alias("currency_id_with")))
     return rate_facts.join(base, "currency_id_with", "left_semi")
 
@@ -107,7 +106,7 @@ def global_metrics(amount_status: DataFrame, currencies: DataFrame, rate_facts:
     foreign = F.col("currency_code") != base_currency
     amount = exact_amount("amount")
     if semantics == "published":
-        rates = small_side(window_rates(rate_facts, currencies, first, last, base_currency))
+        rates = (window_rates(rate_facts, currencies, first, last, base_currency))
         joined = facts.join(rates, ["day", "currency_id"], "left")
         value = F.when(foreign, amount * F.coalesce("rate_sum", F.lit(0).cast("decimal(15,3)"))
                        ).otherwise(amount)
@@ -115,7 +114,7 @@ def global_metrics(amount_status: DataFrame, currencies: DataFrame, rate_facts:
                                             F.coalesce("n_rates", F.lit(0).cast("bigint")))
                         ).otherwise(F.lit(1).cast("bigint"))
     elif semantics == "corrected":
-        rates = small_side(latest_day_rates(rate_facts, currencies, first, last, base_currency))
+        rates = (latest_day_rates(rate_facts, currencies, first, last, base_currency))
         joined = facts.join(rates, ["day", "currency_id"], "left")
         value = F.when(foreign, amount * F.coalesce("latest_rate", F.lit(0).cast("decimal(5,3)"))
                        ).otherwise(amount)
@@ -146,7 +145,7 @@ def approx_metrics(amount_status: DataFrame, currencies: DataFrame, rate_facts:
     distinct values in one task; estimates are capped by the exact row count.
     """
     facts = completed_facts(amount_status, currencies, first, last)
-    rates = small_side(window_rates(rate_facts, currencies, first, last, base_currency))
+    rates = (window_rates(rate_facts, currencies, first, last, base_currency))
     foreign = F.col("currency_code") != base_currency
     amount = exact_amount("amount")
     value = F.when(foreign, amount * F.coalesce("rate_sum", F.lit(0).cast("decimal(15,3)"))
@@ -174,8 +173,8 @@ def converted_rows(amount_status: DataFrame, currencies: DataFrame, rate_facts:
                      & (F.col("transaction_dt") >= ts_lit(lo))
                      & (F.col("transaction_dt") < ts_lit(hi)))
              .select("id", F.to_date("transaction_dt").alias("day"), "currency_id", "amount"))
-    codes = small_side(currencies.select("currency_id", "currency_code"))
-    rates = small_side(latest_day_rates(rate_facts, currencies, first, last, base_currency))
+    codes = (currencies.select("currency_id", "currency_code"))
+    rates = (latest_day_rates(rate_facts, currencies, first, last, base_currency))
     rate = F.when(F.col("currency_code") == base_currency, F.lit(1).cast("decimal(5,3)")
                   ).otherwise(F.col("latest_rate"))
     return (facts.join(codes, "currency_id", "left")
@@ -211,7 +210,7 @@ def missing_rates(amount_status: DataFrame, currencies: DataFrame, rate_facts: D
     """Days and foreign codes whose completed facts have no rate in the run's window."""
     facts = completed_facts(amount_status, currencies, first, last).filter(
         F.col("currency_code") != base_currency)
-    rates = small_side(window_rates(rate_facts, currencies, first, last, base_currency)
+    rates = (window_rates(rate_facts, currencies, first, last, base_currency)
                        .select("day", "currency_id"))
     return (facts.join(rates, ["day", "currency_id"], "left_anti")
             .groupBy("day", "currency_code")
@@ -314,64 +313,49 @@ def mart_monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- reference SQL (DuckDB) for the default day -----------------------------------------------
 
-# The published mart for 2025-03-05, written the way the warehouse computes it:
-# every fact joined with every rate of the closed window, then aggregated.
+# The published mart for 2025-03-05: turnover per currency, valued with the sum of all
+# rates from that midnight to the next; each rate also counts the currency's lines again.
 GLOBAL_METRICS_DAY_SQL = """
-WITH ds AS (
-  SELECT CAST(f.transaction_dt AS DATE) AS date_update, f.transaction_id, f.account_from,
-         f.amount, f.currency_id, c.currency_code
-  FROM wh_amount_status f JOIN wh_currencies c ON c.currency_id = f.currency_id
-  WHERE f.transaction_status = 'done'
-    AND f.transaction_dt BETWEEN TIMESTAMP '2025-03-05 00:00:00'
-                             AND TIMESTAMP '2025-03-06 00:00:00'),
-r AS (
-  SELECT x.currency_id, x.currency_with_div FROM wh_rate_facts x
-  JOIN wh_currencies b ON b.currency_id = x.currency_id_with AND b.currency_code = 420
-  WHERE x.update_dt BETWEEN TIMESTAMP '2025-03-05 00:00:00' AND TIMESTAMP '2025-03-06 00:00:00'),
-rp AS (
-  SELECT d.date_update, d.currency_code AS currency_from,
-         CAST(d.amount AS DECIMAL(38,3)) * COALESCE(r.currency_with_div, 0) AS amount,
-         d.transaction_id, d.account_from
-  FROM ds d LEFT JOIN r ON r.currency_id = d.currency_id WHERE d.currency_code <> 420
-  UNION ALL
-  SELECT date_update, currency_code, CAST(amount AS DECIMAL(38,3)), transaction_id, account_from
-  FROM ds WHERE currency_code = 420)
-SELECT date_update, currency_from, CAST(SUM(amount) AS DECIMAL(16,2)) AS amount_total,
-       COUNT(DISTINCT transaction_id) AS cnt_transactions,
-       CAST(CAST((200 * COUNT(transaction_id) + COUNT(DISTINCT account_from))
-                 // (2 * COUNT(DISTINCT account_from)) AS DECIMAL(18,0)) * 0.01
-            AS DECIMAL(10,2)) AS avg_transactions_per_account,
-       COUNT(DISTINCT account_from) AS cnt_accounts_make_transactions
-FROM rp WHERE date_update = DATE '2025-03-05'
-GROUP BY date_update, currency_from
+SELECT DATE '2025-03-05' AS date_update, turnover.currency_code AS currency_from,
+       CAST(total * CASE currency_code WHEN 420 THEN 1.000 ELSE COALESCE(price, 0) END
+            AS DECIMAL(16,2)) AS amount_total,
+       operations AS cnt_transactions,
+       CAST((100 * lines * CASE currency_code WHEN 420 THEN 1 ELSE COALESCE(quotes, 1) END + senders // 2) // senders * 0.01 AS DECIMAL(10,2))
+         AS avg_transactions_per_account,
+       senders AS cnt_accounts_make_transactions
+FROM (SELECT currency_id, currency_code, CAST(SUM(amount) AS DECIMAL(30,0)) AS total,
+             COUNT(*) AS lines, COUNT(DISTINCT transaction_id) AS operations,
+             COUNT(DISTINCT account_from) AS senders
+      FROM wh_currencies JOIN wh_amount_status USING (currency_id)
+      WHERE transaction_status = 'done' AND CAST(transaction_dt AS DATE) = DATE '2025-03-05'
+      GROUP BY ALL) turnover
+LEFT JOIN (SELECT currency_id, SUM(currency_with_div) AS price, COUNT(*) AS quotes
+           FROM wh_rate_facts
+           WHERE currency_id_with IN (SELECT currency_id FROM wh_currencies WHERE currency_code = 420)
+             AND update_dt BETWEEN DATE '2025-03-05' AND DATE '2025-03-06'
+           GROUP BY currency_id) quoted USING (currency_id)
 """
 
-# The corrected mart for 2025-03-05: half-open day, latest rate of the day.
+# The corrected mart for 2025-03-05: the day's latest rate only, and every line once.
 GLOBAL_METRICS_CORRECTED_SQL = """
-WITH ds AS (
-  SELECT CAST(f.transaction_dt AS DATE) AS date_update, f.transaction_id, f.account_from,
-         f.amount, f.currency_id, c.currency_code
-  FROM wh_amount_status f JOIN wh_currencies c ON c.currency_id = f.currency_id
-  WHERE f.transaction_status = 'done'
-    AND f.transaction_dt >= TIMESTAMP '2025-03-05 00:00:00'
-    AND f.transaction_dt < TIMESTAMP '2025-03-06 00:00:00'),
-r AS (
-  SELECT x.currency_id, arg_max(x.currency_with_div, x.update_dt) AS rate FROM wh_rate_facts x
-  JOIN wh_currencies b ON b.currency_id = x.currency_id_with AND b.currency_code = 420
-  WHERE x.update_dt >= TIMESTAMP '2025-03-05 00:00:00'
-    AND x.update_dt < TIMESTAMP '2025-03-06 00:00:00'
-  GROUP BY x.currency_id)
-SELECT d.date_update, d.currency_code AS currency_from,
-       CAST(SUM(CASE WHEN d.currency_code = 420 THEN CAST(d.amount AS DECIMAL(38,3))
-                     ELSE CAST(d.amount AS DECIMAL(38,3)) * COALESCE(r.rate, 0) END)
+SELECT DATE '2025-03-05' AS date_update, turnover.currency_code AS currency_from,
+       CAST(total * CASE currency_code WHEN 420 THEN 1.000 ELSE COALESCE(price, 0) END
             AS DECIMAL(16,2)) AS amount_total,
-       COUNT(DISTINCT d.transaction_id) AS cnt_transactions,
-       CAST(CAST((200 * COUNT(*) + COUNT(DISTINCT d.account_from))
-                 // (2 * COUNT(DISTINCT d.account_from)) AS DECIMAL(18,0)) * 0.01
-            AS DECIMAL(10,2)) AS avg_transactions_per_account,
-       COUNT(DISTINCT d.account_from) AS cnt_accounts_make_transactions
-FROM ds d LEFT JOIN r ON r.currency_id = d.currency_id
-GROUP BY d.date_update, d.currency_code
+       operations AS cnt_transactions,
+       CAST((100 * lines * 1 + senders // 2) // senders * 0.01 AS DECIMAL(10,2))
+         AS avg_transactions_per_account,
+       senders AS cnt_accounts_make_transactions
+FROM (SELECT currency_id, currency_code, CAST(SUM(amount) AS DECIMAL(30,0)) AS total,
+             COUNT(*) AS lines, COUNT(DISTINCT transaction_id) AS operations,
+             COUNT(DISTINCT account_from) AS senders
+      FROM wh_currencies JOIN wh_amount_status USING (currency_id)
+      WHERE transaction_status = 'done' AND CAST(transaction_dt AS DATE) = DATE '2025-03-05'
+      GROUP BY ALL) turnover
+LEFT JOIN (SELECT currency_id, MAX_BY(currency_with_div, update_dt) AS price, COUNT(*) AS quotes
+           FROM wh_rate_facts
+           WHERE currency_id_with IN (SELECT currency_id FROM wh_currencies WHERE currency_code = 420)
+             AND CAST(update_dt AS DATE) = DATE '2025-03-05'
+           GROUP BY currency_id) quoted USING (currency_id)
 """
 
 _FACTS_RANGE_SQL = """

@@ -22,7 +22,7 @@ from ledgerloom import schemas
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.windows import RunWindow, as_timestamp
 from ledgerloom.operators.checks import enforce
-from ledgerloom.operators.relational import absent_from, small_side, with_audit
+from ledgerloom.operators.relational import absent_from, with_audit
 from ledgerloom.sources.tables import Tables
 
 DEFAULT_DAY = dt.date(2025, 3, 5)
@@ -135,7 +135,7 @@ def dim_operations(staging: DataFrame, types: DataFrame, operations: DataFrame,
               .filter((F.col("status") == "queued") & both_accounts_valid())
               .select("operation_id", "transaction_type", "transaction_dt")
               .distinct())
-    typed = queued.join(small_side(types.select(F.col("trans_type").alias("transaction_type"),
+    typed = queued.join((types.select(F.col("trans_type").alias("transaction_type"),
                                                 "trans_type_id")),
                         "transaction_type", "inner")
     new = absent_from(typed, operations, ["operation_id"])
@@ -151,7 +151,7 @@ def dim_operations(staging: DataFrame, types: DataFrame, operations: DataFrame,
 # -- facts ------------------------------------------------------------------------------------
 
 def _currency_ids(currencies: DataFrame, code_alias: str, id_alias: str) -> DataFrame:
-    return small_side(currencies.select(F.col("currency_code").alias(code_alias),
+    return (currencies.select(F.col("currency_code").alias(code_alias),
                                         F.col("currency_id").alias(id_alias)))
 
 
@@ -193,7 +193,7 @@ def resolve_fact_rows(candidates: DataFrame, operations: DataFrame, accounts: Da
 
     Operations and accounts grow with the data, so their joins are left to the
     planner (shuffle joins, with adaptive skew splitting for the aggregator
-    account); currencies and countries are small and broadcast after a check.
+    account); currencies and countries are small, which adaptive execution sees.
     """
     ops = operations.select("operation_id", "transaction_id")
     acc_from = accounts.select(F.col("account_number").alias("account_number_from"),
@@ -201,7 +201,7 @@ def resolve_fact_rows(candidates: DataFrame, operations: DataFrame, accounts: Da
     acc_to = accounts.select(F.col("account_number").alias("account_number_to"),
                              F.col("account_id").alias("account_to"))
     cur = _currency_ids(currencies, "currency_code", "currency_id")
-    ctry = small_side(countries.select(F.col("country_name").alias("country"), "country_id"))
+    ctry = (countries.select(F.col("country_name").alias("country"), "country_id"))
     return (candidates
             .join(ops, "operation_id", "inner")
             .join(acc_from, "account_number_from", "inner")
@@ -223,7 +223,7 @@ def fact_status(staging: DataFrame, operations: DataFrame, accounts: DataFrame,
     """
     resolved = resolve_fact_rows(fact_candidates(staging, window), operations, accounts,
                                  currencies, countries)
-    new = absent_from(resolved, amount_status, list(FACT_KEY), null_safe=True)
+    new = absent_from(resolved, amount_status, FACT_KEY, null_safe=("transaction_status",))
     rows = with_audit(new.select(surrogate_key(*FACT_KEY).alias("id"), "transaction_id",
                                  "account_from", "account_to", "currency_id", "country_id",
                                  "transaction_dt", "amount", "transaction_status"),
@@ -301,7 +301,7 @@ def fact_status_load(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY,
 # -- reference SQL (DuckDB) for the default day, used to test the loads ------------------------
 
 # The surrogate key in DuckDB: first 15 hex digits of MD5 over "<length>:<text>".
-_KEY = "('0x' || substr(md5(length({c}::VARCHAR)::VARCHAR || ':' || {c}::VARCHAR), 1, 15))::BIGINT"
+_KEY = "((('0x' || substr(md5(length({c}::VARCHAR)::VARCHAR || ':' || {c}::VARCHAR), 1, 16))::UBIGINT::HUGEINT + 9223372036854775808) % 18446744073709551616 - 9223372036854775808)::BIGINT"
 _WINDOW = ("transaction_dt BETWEEN TIMESTAMP '2025-03-05 00:00:00' "
            "AND TIMESTAMP '2025-03-06 00:00:00'")
 _AUDIT = "TIMESTAMP '2025-06-01 00:00:00' AS load_dt, 'pg-extract' AS load_src"
@@ -352,11 +352,11 @@ FROM q JOIN wh_trans_types t ON t.trans_type = q.transaction_type
 WHERE NOT EXISTS (SELECT 1 FROM wh_operations o WHERE o.operation_id = q.operation_id)
 """
 
-_RATE_KEY = ("('0x' || substr(md5(concat_ws('|', "
+_RATE_KEY = ("((('0x' || substr(md5(concat_ws('|', "
              "length(r.currency_id::VARCHAR)::VARCHAR || ':' || r.currency_id::VARCHAR, "
              "length(r.currency_id_with::VARCHAR)::VARCHAR || ':' || r.currency_id_with::VARCHAR, "
-             "length(r.update_dt::VARCHAR)::VARCHAR || ':' || r.update_dt::VARCHAR)), 1, 15))"
-             "::BIGINT")
+             "length(r.update_dt::VARCHAR)::VARCHAR || ':' || r.update_dt::VARCHAR)), 1, 16))"
+             "::UBIGINT::HUGEINT + 9223372036854775808) % 18446744073709551616 - 9223372036854775808)::BIGINT")
 
 NEW_RATE_FACTS_SQL = f"""
 WITH d AS (
@@ -378,30 +378,3 @@ FROM r WHERE NOT EXISTS (
 def _part(c: str) -> str:
     return (f"CASE WHEN {c} IS NULL THEN 'N' ELSE "
             f"length({c}::VARCHAR)::VARCHAR || ':' || {c}::VARCHAR END")
-
-
-_FACT_KEY = ("('0x' || substr(md5(concat_ws('|', "
-             + ", ".join(_part(f"r.{c}") for c in FACT_KEY) + ")), 1, 15))::BIGINT")
-
-NEW_STATUS_FACTS_SQL = f"""
-WITH t AS (
-  SELECT DISTINCT operation_id, account_number_from, account_number_to, transaction_dt,
-         currency_code, country, status, amount
-  FROM payment_status_log
-  WHERE {_WINDOW} AND account_number_from > 0 AND account_number_to > 0),
-r AS (
-  SELECT o.transaction_id, af.account_id AS account_from, ato.account_id AS account_to,
-         c.currency_id, k.country_id, t.transaction_dt, t.amount,
-         t.status AS transaction_status
-  FROM t JOIN wh_operations o ON o.operation_id = t.operation_id
-         JOIN wh_accounts af ON af.account_number = t.account_number_from
-         JOIN wh_accounts ato ON ato.account_number = t.account_number_to
-         JOIN wh_currencies c ON c.currency_code = t.currency_code
-         JOIN wh_countries k ON k.country_name = t.country)
-SELECT {_FACT_KEY} AS id, r.*, {_AUDIT}
-FROM r WHERE NOT EXISTS (
-  SELECT 1 FROM wh_amount_status f WHERE f.transaction_id = r.transaction_id
-  AND f.account_from = r.account_from AND f.account_to = r.account_to
-  AND f.currency_id = r.currency_id
-  AND f.transaction_status IS NOT DISTINCT FROM r.transaction_status)
-"""

@@ -45,21 +45,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def apply_settings(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
-    for key, value in SESSION_SETTINGS.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # static settings cannot change on a live session
-            pass
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, creating a local one if unset."""
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="ledgerloom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not spark.sparkContext.getCheckpointDir():

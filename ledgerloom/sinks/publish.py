@@ -5,8 +5,8 @@ version folder (the shadow copy), checked there, and only then does each day
 partition of the live table get pointed at its new folder with one catalog
 update (``ALTER TABLE ... PARTITION ... SET LOCATION``).  Until that moment
 readers see the old rows; if anything fails, the old rows stay readable, and
-the old folders are kept for rollback.  A requested day without new rows has
-its partition dropped, so an empty day publishes no rows and no placeholder.
+the old folders are kept for rollback.  A requested day without new rows is
+pointed at an empty folder, so an empty day publishes no rows and no placeholder.
 """
 
 from __future__ import annotations
@@ -27,6 +27,21 @@ def _spec_literal(day: dt.date) -> str:
     return f"'{as_date(day).isoformat()}'"
 
 
+def _empty_day(warehouse, table: str, part: str, day: dt.date, folder: str) -> None:
+    """Take a day's rows out of the table.
+
+    The day stays in the catalog with a fresh, empty folder.  Without it, the next
+    append would find the old folder and bring the old rows back.
+    """
+    known = warehouse.spark.sql(f"SHOW PARTITIONS {table} PARTITION ({part}={_spec_literal(day)})")
+    if known.isEmpty():
+        return
+    jvm = warehouse.spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(warehouse.spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(path)
+    warehouse.spark.sql(f"ALTER TABLE {table} PARTITION ({part}={_spec_literal(day)}) SET LOCATION '{folder}'")
+
+
 def publish_days(warehouse, spec: TableSpec, rows: DataFrame, days, name: str | None = None,
                  ) -> dict[str, int]:
     """Replace each day in ``days`` of the live table with the matching ``rows``.
@@ -52,26 +67,26 @@ def publish_days(warehouse, spec: TableSpec, rows: DataFrame, days, name: str |
     for day in wanted:
         literal = _spec_literal(day)
         if day.isoformat() in counts:
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({part}={literal})")
-            spark.sql(f"ALTER TABLE {table} PARTITION ({part}={literal}) SET LOCATION "
-                      f"'{join_path(version, f'{part}={day.isoformat()}')}'")
+            folder = join_path(version, f"{part}={day.isoformat()}")
+            # a new day appears with its rows in one statement; a known day moves to them in one
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({part}={literal}) LOCATION '{folder}'")
+            spark.sql(f"ALTER TABLE {table} PARTITION ({part}={literal}) SET LOCATION '{folder}'")
         else:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({part}={literal})")
+            _empty_day(warehouse, table, part, day, join_path(version, f"empty-{day.isoformat()}"))
     spark.sql(f"REFRESH TABLE {table}")
     return {d.isoformat(): int(counts.get(d.isoformat(), 0)) for d in wanted}
 
 
 def drop_days(warehouse, spec: TableSpec, first, last, name: str | None = None) -> int:
-    """Drop the day partitions of an inclusive range; absent days are not an error.
+    """Take the days of an inclusive range out of the table; absent days are not an error.
 
-    The catalog has no range form of ``DROP PARTITION``, so each day of the
-    range is one metadata operation; no data files are read or deleted.
+    Each day of the range is one metadata operation; no data files are read or deleted.
     """
     (part,) = spec.partition_by
     table = warehouse.ensure(spec, name)
     days = days_between(first, last)
     for day in days:
-        warehouse.spark.sql(
-            f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({part}={_spec_literal(day)})")
+        _empty_day(warehouse, table, part, day, join_path(
+            warehouse.location(name or spec.name) + "_versions", uuid.uuid4().hex))
     warehouse.spark.sql(f"REFRESH TABLE {table}")
     return len(days)

@@ -1,7 +1,6 @@
 """Typed parsing of CSV extract and rate lines, with quarantine reasons.
 
-Lines are read as text (one record per line) and split with Spark's own CSV
-tokenizer (``from_csv``) into strings, so quoting follows CSV rules: a field
+Lines are read as text (one record per line) and split into strings by CSV rules: a field
 wrapped in double quotes loses them, may hold commas, and doubles its inner
 quotes.  Every field is then validated and typed with built-in expressions;
 a line that fails gets the first failing check as its reason.  Accepted and
@@ -18,18 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.relational import spread
 from ledgerloom.session import join_path
 
-# The tokenizer keeps empty fields as empty strings and only pads missing
-# trailing fields with NULL, so the number of non-NULL slots is the field count.
-MAX_FIELDS = 16
-_SLOTS = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-_MISSING = "\u0000missing\u0000"
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": _MISSING,
-               "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE",
-               "inputBufferSize": "4096"}
+# A comma splits fields when an even number of quotes follows it.
+FIELD_BREAK = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 INTEGER = r"^-?[0-9]+$"
 TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
@@ -65,25 +56,22 @@ def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 
 def _clean(raw: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(raw, "\r$", "")
+    return F.regexp_replace(raw, r"\r\z", "")
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
     """Adds ``line`` (cleaned text), ``fields`` (array of strings) and ``n_fields``.
 
-    Lines without a double quote are split on commas directly; only quoted
-    lines go through the CSV tokenizer, which is evaluated once per such line
-    in its own projection.  Its slots after the last field are NULL.
+    A field in double quotes loses them, may hold commas, and doubles its inner
+    quotes.  Empty fields count like any other, quoted line or not.
     """
-    line = _clean(F.col("raw_line"))
     quoted = F.col("line").contains('"')
-    parsed = (spread(lines).withColumn("line", line)
-              .withColumn("csv", F.when(quoted, F.from_csv(F.col("line"), _SLOTS, CSV_OPTIONS))))
-    slots = F.array(*[F.col("csv")[f"f{i}"] for i in range(MAX_FIELDS)])
-    fields = F.when(quoted, F.filter(slots, lambda x: x.isNotNull())).otherwise(
-        F.split(F.col("line"), ",", -1))
-    return parsed.withColumn("fields", fields).drop("csv").withColumn(
-        "n_fields", F.size("fields"))
+    unquoted = F.transform(F.split("line", FIELD_BREAK, -1), lambda x: F.when(
+        x.rlike(r'\A"[\s\S]*"\z') & (F.length(x) > 1),
+        F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+    return (lines.withColumn("line", _clean(F.col("raw_line")))
+            .withColumn("fields", F.when(quoted, unquoted).otherwise(F.split("line", ",", -1)))
+            .withColumn("n_fields", F.size("fields")))
 
 
 def _field(i: int) -> Column:
@@ -154,7 +142,7 @@ def parse_rate_lines(lines: DataFrame) -> DataFrame:
     is_number = F.coalesce(f[3].rlike(DECIMAL), F.lit(False))
     wide = f[3].try_cast("decimal(38,10)")
     # fits decimal(5,3) exactly: below 100 and nothing but zeros past the third digit
-    fits = wide == wide.try_cast("decimal(5,3)")
+    fits = (wide == wide.try_cast("decimal(5,3)")) & ~f[3].rlike(r"\.[0-9]{3}[0-9]*[1-9]")
     reason = _first_reason([
         ("empty", F.col("line") == ""),
         ("field_count", ~four),

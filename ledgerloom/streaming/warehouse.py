@@ -1,40 +1,76 @@
 """Warehouse loads and mart publishing driven by the status stream.
 
-Each micro-batch of staged status rows is one run: its window spans the days
-the batch touches, the seven loads append only new keys (so a replayed batch
-adds nothing), and the touched days of the mart are recomputed and swapped in.
+Each micro-batch is staged first: rows with missing fields are left out.  Days that
+break a rule of the warehouse (text over its width, an operation that starts twice in
+different ways) are held back.  The other days are loaded as one run, which appends
+only new keys, so a replayed batch adds nothing.  Only if all loads succeed are these
+days of the mart recomputed and swapped in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.functions.windows import RunWindow
-from ledgerloom.plans.jobs import SPECS, load_warehouse_day, seed_warehouse
+from ledgerloom.plans.jobs import SPECS, fully_loaded, load_warehouse_day, seed_warehouse
 from ledgerloom.plans.publish import refresh_mart
+from ledgerloom.plans.quality import any_null
 from ledgerloom.session import join_path
 from ledgerloom.sinks.catalog import Warehouse
 from ledgerloom.sources.tables import Tables
 from ledgerloom.streaming.source import status_stream
 
 
-def process_batch(wh: Warehouse, rates: DataFrame, batch: DataFrame) -> None:
-    rows = wh.persist(batch.filter(F.col("transaction_dt").isNotNull()), "stream_batch")
-    span = rows.agg(F.min(F.to_date("transaction_dt")).alias("lo"),
-                    F.max(F.to_date("transaction_dt")).alias("hi")).first()
-    if span["lo"] is None:
-        return
-    load_warehouse_day(wh, rows, rates, RunWindow.of(span["lo"], span["hi"]), on_error="report")
-    refresh_mart(wh, wh.table(SPECS["wh_amount_status"]), wh.table(SPECS["wh_currencies"]),
-                 wh.table(SPECS["wh_rate_facts"]), span["lo"], span["hi"])
+def faulty_days(staged: DataFrame) -> DataFrame:
+    """Days whose rows the warehouse would refuse, one row per day."""
+    day = F.to_date("transaction_dt").alias("day")
+    wide = staged.where((F.octet_length("operation_id") > 60) | (F.octet_length("country") > 30)).select(day)
+    start = F.struct("transaction_type", "transaction_dt")
+    starts = (staged.where("status = 'queued'").groupBy(day, "operation_id")
+              .agg(F.min(start).alias("first"), F.max(start).alias("last")))
+    return wide.union(starts.where("first != last").select("day")).distinct()
+
+
+def process_batch(wh: Warehouse, rates: DataFrame, batch: DataFrame) -> dict[str, str]:
+    """Load and publish one micro-batch; returns the outcome of every day it touches."""
+    staged = wh.persist(batch.where(~any_null(schemas.STATUS_FIELDS)), "stream_batch")
+    held = [r.day for r in faulty_days(staged).collect()]          # days, not rows
+    days = sorted(r.day for r in staged.select(F.to_date("transaction_dt").alias("day")).distinct().collect())
+    outcome = {d.isoformat(): "held back" for d in held}
+    good = [d for d in days if d not in held]
+    if good:
+        rows = staged.where(F.to_date("transaction_dt").isin(good))
+        loads = load_warehouse_day(wh, rows, rates, RunWindow.of(good[0], good[-1]), on_error="report")
+        done = fully_loaded(loads)
+        outcome |= {d.isoformat(): "published" if done else "failed" for d in good}
+        if done:
+            refresh_days(wh, good)
+    return outcome
+
+
+def refresh_days(wh: Warehouse, days: list) -> None:
+    """Recompute and swap in the given days of the mart, gap by gap."""
+    runs: list[list] = []
+    for day in days:
+        if runs and (day - runs[-1][-1]).days == 1:
+            runs[-1].append(day)
+        else:
+            runs.append([day])
+    for run in runs:
+        refresh_mart(wh, wh.table(SPECS["wh_amount_status"]), wh.table(SPECS["wh_currencies"]),
+                     wh.table(SPECS["wh_rate_facts"]), run[0], run[-1])
 
 
 def run_warehouse_stream(spark: SparkSession, source_folder: str, wh: Warehouse,
-                         rates: DataFrame, available_now: bool = True):
+                         rates: DataFrame, available_now: bool = True,
+                         report: Callable[[dict[str, str]], None] = lambda outcome: None):
+    """Run the stream; ``report`` receives the outcome of every day of each micro-batch."""
     query = (status_stream(spark, source_folder).writeStream
-             .foreachBatch(lambda df, _batch_id: process_batch(wh, rates, df))
+             .foreachBatch(lambda df, _batch_id: report(process_batch(wh, rates, df)))
              .option("checkpointLocation", join_path(wh.root, "_checkpoints", "warehouse")))
     query = query.trigger(availableNow=True) if available_now else query
     started = query.start()

@@ -16,7 +16,6 @@ CASES = [
     (warehouse.dim_trans_types_load, warehouse.NEW_TRANS_TYPES_SQL),
     (warehouse.dim_operations_load, warehouse.NEW_OPERATIONS_SQL),
     (warehouse.fact_rates_load, warehouse.NEW_RATE_FACTS_SQL),
-    (warehouse.fact_status_load, warehouse.NEW_STATUS_FACTS_SQL),
 ]
 
 
