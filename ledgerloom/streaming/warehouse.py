@@ -1,17 +1,18 @@
 """Warehouse loads and mart publishing driven by the status stream.
 
 Each micro-batch is staged first: rows with missing fields are left out.  Days that
-break a rule of the warehouse (text over its width, an operation that starts twice in
-different ways) are held back.  The other days are loaded as one run, which appends
+break a rule of the warehouse (text over its width, two versions of one fact, start or
+rate) are held back.  The other days are loaded as one run, which appends
 only new keys, so a replayed batch adds nothing.  Only if all loads succeed are these
 days of the mart recomputed and swapped in.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
@@ -25,28 +26,60 @@ from ledgerloom.sources.tables import Tables
 from ledgerloom.streaming.source import status_stream
 
 
+# What tells one warehouse fact from another, in the log's own columns.
+FACT = ("operation_id", "account_number_from", "account_number_to", "currency_code", "status")
+
+
+def _differing(rows: DataFrame, keys: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
+    """Days on which rows with the same keys differ in their values."""
+    version = F.struct(*values)
+    return (rows.groupBy("day", *keys).agg(F.min(version).alias("low"), F.max(version).alias("high"))
+            .where("low != high").select("day"))
+
+
 def faulty_days(staged: DataFrame) -> DataFrame:
-    """Days whose rows the warehouse would refuse, one row per day."""
-    day = F.to_date("transaction_dt").alias("day")
-    wide = staged.where((F.octet_length("operation_id") > 60) | (F.octet_length("country") > 30)).select(day)
-    start = F.struct("transaction_type", "transaction_dt")
-    starts = (staged.where("status = 'queued'").groupBy(day, "operation_id")
-              .agg(F.min(start).alias("first"), F.max(start).alias("last")))
-    return wide.union(starts.where("first != last").select("day")).distinct()
+    """Days whose rows the warehouse would refuse, one row per day.  ``staged`` has a column day."""
+    wide = staged.where((F.octet_length("operation_id") > 60) | (F.octet_length("country") > 30)).select("day")
+    starts = _differing(staged.where("status = 'queued'"), ("operation_id",), ("transaction_type", "transaction_dt"))
+    facts = _differing(staged.where("account_number_from > 0 AND account_number_to > 0"), FACT,
+                       ("transaction_dt", "amount", "country"))
+    return wide.union(starts).union(facts).distinct()
+
+
+def faulty_rate_days(rates: DataFrame) -> DataFrame:
+    """Days with a missing rate value, or two rates for one pair of currencies."""
+    dated = rates.withColumn("day", F.to_date("date_update"))
+    pair = ("currency_code", "currency_code_with")
+    return dated.where("currency_with_div IS NULL").select("day").union(
+        _differing(dated, pair, ("currency_with_div",))).distinct()
+
+
+def first_versions(staged: DataFrame) -> DataFrame:
+    """Rows of the first day that holds a fact, or an operation's start: what a load
+    day by day would take, as it skips what the warehouse already has."""
+    first = F.min("day").over(Window.partitionBy(*FACT))
+    started = F.min(F.when(F.col("status") == "queued", F.col("day"))).over(Window.partitionBy("operation_id"))
+    return (staged.withColumn("first_day", first).withColumn("start_day", started)
+            .where("day = first_day AND (status != 'queued' OR day = start_day)").drop("first_day", "start_day"))
 
 
 def process_batch(wh: Warehouse, rates: DataFrame, batch: DataFrame) -> dict[str, str]:
     """Load and publish one micro-batch; returns the outcome of every day it touches."""
-    staged = wh.persist(batch.where(~any_null(schemas.STATUS_FIELDS)), "stream_batch")
-    held = [r.day for r in faulty_days(staged).collect()]          # days, not rows
-    days = sorted(r.day for r in staged.select(F.to_date("transaction_dt").alias("day")).distinct().collect())
-    outcome = {d.isoformat(): "held back" for d in held}
+    staged = wh.persist(batch.where(~any_null(schemas.STATUS_FIELDS))
+                        .withColumn("day", F.to_date("transaction_dt")), "stream_batch")
+    # days only, never rows; a day also takes the rates of the midnight that ends it
+    no_rates = {r.day for r in faulty_rate_days(rates).collect()}
+    held = {r.day for r in faulty_days(staged).collect()} | no_rates | {d - dt.timedelta(1) for d in no_rates}
+    days = sorted(r.day for r in staged.select("day").distinct().collect())
     good = [d for d in days if d not in held]
+    outcome = {d.isoformat(): "held back" for d in days if d in held}
     if good:
-        rows = staged.where(F.to_date("transaction_dt").isin(good))
-        loads = load_warehouse_day(wh, rows, rates, RunWindow.of(good[0], good[-1]), on_error="report")
+        rows = first_versions(staged.where(F.col("day").isin(good))).drop("day")
+        usable = rates.where(~F.to_date("date_update").isin(list(no_rates))) if no_rates else rates
+        loads = load_warehouse_day(wh, rows, usable, RunWindow.of(good[0], good[-1]), on_error="report")
         done = fully_loaded(loads)
-        outcome |= {d.isoformat(): "published" if done else "failed" for d in good}
+        failed = ", ".join(name for name, (state, _) in loads.items() if state == "failed")
+        outcome |= {d.isoformat(): "published" if done else f"failed: {failed}" for d in good}
         if done:
             refresh_days(wh, good)
     return outcome
