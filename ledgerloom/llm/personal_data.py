@@ -199,9 +199,10 @@ def _found(batches):
         rows = []
         for text, spelled in zip(batch["text"].to_pylist(), _spells_digits(batch["text"]).tolist(), strict=True):
             plain = find_identifiers(text) if text else []
-            # a disguised identifier must not touch a plain one
+            # a disguised identifier lies apart from the plain ones, or is more than the plain part of it
             extra = [x for x in (find_disguised(text, spelled) if text else [])
-                     if all(x[2] <= lo or hi <= x[1] for _, lo, hi in plain)]
+                     if all(x[2] <= lo or hi <= x[1] or x[1] <= lo and hi <= x[2] and hi - lo < x[2] - x[1]
+                            for _, lo, hi in plain)]
             counts = [sum(kind == k for kind, _, _ in plain) for k in range(len(KINDS))]
             rows.append((*counts, _joined(plain), _joined(sorted(plain + extra))))
         columns = list(zip(*rows, strict=True)) or [()] * 6
