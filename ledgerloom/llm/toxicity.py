@@ -150,14 +150,24 @@ def score_texts(net: dict, texts: pa.Array) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.float32)
 
 
+def _sample_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all texts together, made in small runs to spare the driver's memory."""
+    rows, cuts, at = [np.zeros((0, len(EDGES) + 2), np.int32)], [np.zeros(1, np.int64)], 0
+    for _, data, bounds in rolling.text_blocks(texts):
+        features, ends = _features(data, bounds)
+        rows.append(features)
+        cuts.append(at + ends[1:])
+        at += len(features)
+    return np.concatenate(rows), np.concatenate(cuts)
+
+
 def train(texts: list[str], labels: np.ndarray, steps: int = STEPS, seed: int = 1) -> dict[str, np.ndarray]:
     """Fit a network to labelled texts.  Without both classes it calls everything clean."""
     net, rng = new_network(seed), np.random.default_rng(seed)
     if not len(labels) or labels.min() == labels.max():
         return net | {"output": net["output"] * 0, "bias": np.array([-5], np.float32)}
     column = pa.array(texts, pa.string())
-    (_, data, bounds), = rolling.text_blocks(column, 1 << 40)
-    features, cuts = _features(data, bounds)
+    features, cuts = _sample_features(column)
     text, first = _windows(cuts)
     toxic = np.asarray(labels)[text] > 0
     positive, negative = np.flatnonzero(toxic), np.flatnonzero(~toxic)
