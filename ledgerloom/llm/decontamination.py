@@ -3,7 +3,7 @@
 The Jaccard similarity of a short item and a long document is close to nothing, so
 items are partitioned by size, and every document is searched once per partition in
 overlapping windows of a matching size.  An item always lies in one window whole, and
-then shares at least a fifth of its shingles; one equal MinHash value of 48 makes the
+then shares at least a fifth of its shingles; one equal MinHash value of 32 makes the
 pair a candidate.  Candidates are verified by exact containment in the whole document.
 """
 
@@ -22,7 +22,7 @@ from ledgerloom.llm.scratch import Scratch
 from ledgerloom.sources.tables import read_table
 
 MIN_CONTAINMENT = 0.8
-HASHES = 48
+HASHES = 32
 SKETCH_BITS = 27
 FACTORS = rolling.mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -50,10 +50,12 @@ def _item_keys(batches):
             rows, hashes, _ = unique_in_rows(rows, hashes)
             if len(rows):
                 starts = np.flatnonzero(np.diff(rows, prepend=-1))
-                keys = _keys(_minima(hashes, starts), _size_class(np.diff(starts, append=len(rows))))
+                part = _size_class(np.diff(starts, append=len(rows)))
+                keys = _keys(_minima(hashes, starts), part)
                 items = np.tile(batch["item_id"].to_numpy()[rows[starts]], HASHES)
-                yield pa.RecordBatch.from_arrays([pa.array(items), pa.array(keys.ravel().view(np.int64))],
-                                                 ["item_id", "probe"])
+                yield pa.RecordBatch.from_arrays([pa.array(items), pa.array(keys.ravel().view(np.int64)),
+                                                  pa.array(np.tile(part, HASHES), pa.int32())],
+                                                 ["item_id", "probe", "part"])
 
 
 def _window_keys(rows: np.ndarray, hashes: np.ndarray, classes: list[int]):
@@ -93,14 +95,11 @@ def find_benchmark_items(scratch: Scratch, docs: DataFrame, items: DataFrame,
     little and are not searched; NULL and empty texts contain nothing.
     """
     items = items.where(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= SHINGLE_WORDS).select("item_id", "text")
-    probes = scratch.write(items.mapInArrow(_item_keys, "item_id long, probe long"))
-    sizes = items.select(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("n")).select(
-        F.floor(F.log2(F.col("n") - SHINGLE_WORDS + 1)).cast("int").alias("c")).distinct().collect()
-    if not sizes:
+    probes = scratch.write(items.mapInArrow(_item_keys, "item_id long, probe long, part int"))
+    classes = sorted(r.part for r in probes.select("part").distinct().collect())     # 63 at most
+    if not classes:
         return docs.select(document_key().alias("key"), "doc_id", F.lit(0).cast("long").alias("item_id"),
                            F.lit(0.0).alias("containment")).limit(0)
-    # an item that repeats a shingle falls into a partition below that of its length
-    classes = list(range(max(0, min(r.c for r in sizes) - 1), max(r.c for r in sizes) + 1))
 
     def twice(batch):       # every probe counts as repeated, so the sketch knows them all
         probe = batch["probe"].to_numpy().view(np.uint64)
