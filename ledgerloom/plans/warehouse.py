@@ -188,9 +188,11 @@ def fact_candidates(staging: DataFrame, window: RunWindow) -> DataFrame:
 
 
 def resolve_fact_rows(candidates: DataFrame, operations: DataFrame, accounts: DataFrame,
-                      currencies: DataFrame, countries: DataFrame) -> DataFrame:
+                      currencies: DataFrame, countries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Inner lookups from natural values to surrogate ids; unresolved rows drop out.
 
+    Columns of the candidates named in ``keep`` are passed on.
+
     Operations and accounts grow with the data, so their joins are left to the
     planner (shuffle joins, with adaptive skew splitting for the aggregator
     account); currencies and countries are small, which adaptive execution sees.
@@ -209,7 +211,7 @@ def resolve_fact_rows(candidates: DataFrame, operations: DataFrame, accounts: Da
             .join(cur, "currency_code", "inner")
             .join(ctry, "country", "inner")
             .select("transaction_id", "account_from", "account_to", "currency_id", "country_id",
-                    "transaction_dt", "amount", F.col("status").alias("transaction_status")))
+                    "transaction_dt", "amount", F.col("status").alias("transaction_status"), *keep))
 
 
 def fact_status(staging: DataFrame, operations: DataFrame, accounts: DataFrame,
@@ -229,7 +231,8 @@ def fact_status(staging: DataFrame, operations: DataFrame, accounts: DataFrame,
                                  "transaction_dt", "amount", "transaction_status"),
                       audit.load_ts, audit.load_src)
     return Batch(schemas.AMOUNT_STATUS.name, rows,
-                 {"key": ("id",), "conflict_key": FACT_KEY, "not_null": ("amount",)})
+                 {"key": ("id",), "conflict_key": FACT_KEY, "not_null": ("amount",),
+                  "widths": {"transaction_status": 30}})
 
 
 # -- query entry points over a folder of tables -----------------------------------------------

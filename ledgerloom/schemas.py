@@ -22,7 +22,10 @@ AVG_PER_ACCOUNT = T.DecimalType(10, 2)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns plus the rules the warehouse enforces on it."""
+    """A table's columns plus the rules the warehouse enforces on it.
+
+    ``day_of`` names the timestamp whose date is stored as partition column ``day``.
+    """
 
     name: str
     columns: tuple[tuple[str, T.DataType], ...]
@@ -31,6 +34,7 @@ class TableSpec:
     widths: dict[str, int] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    day_of: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -114,7 +118,7 @@ RATE_FACTS = TableSpec(
     key=("id",),
     not_null=("id", "currency_id", "currency_id_with", "update_dt", "currency_with_div",
               "load_dt", "load_src"),
-    widths={"load_src": 20}, sort_by=("update_dt",))
+    widths={"load_src": 20}, partition_by=("day",), sort_by=("update_dt",), day_of="update_dt")
 
 AMOUNT_STATUS = TableSpec(
     "wh_amount_status",
@@ -124,8 +128,8 @@ AMOUNT_STATUS = TableSpec(
     key=("id",),
     not_null=("id", "transaction_id", "account_from", "account_to", "currency_id", "country_id",
               "transaction_dt", "amount", "load_dt", "load_src"),
-    widths={"transaction_status": 30, "load_src": 20},
-    sort_by=("transaction_dt", "transaction_status"))
+    widths={"transaction_status": 30, "load_src": 20}, partition_by=("day",),
+    sort_by=("transaction_dt", "transaction_status"), day_of="transaction_dt")
 
 METRICS = TableSpec(
     "metrics_live",

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.schemas import TableSpec
+from ledgerloom.schemas import DATE, TableSpec
 from ledgerloom.session import join_path, work_root
 
 
@@ -24,6 +24,7 @@ class Warehouse:
                  database: str | None = None):
         self.spark = spark
         self.root = root or work_root(spark)
+        self._given: dict[str, DataFrame] = {}
         self.database = database or f"ledgerloom_{uuid.uuid4().hex[:10]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                   f"LOCATION '{join_path(self.root, '_catalog')}'")
@@ -38,6 +39,8 @@ class Warehouse:
     @staticmethod
     def stored_columns(spec: TableSpec) -> list[tuple[str, object]]:
         """Declared columns with the partition columns last, as stored."""
+        if spec.day_of:
+            return [*spec.columns, ("day", DATE)]
         body = [(n, t) for n, t in spec.columns if n not in spec.partition_by]
         parts = [(n, t) for n, t in spec.columns if n in spec.partition_by]
         return body + parts
@@ -56,6 +59,10 @@ class Warehouse:
     def append(self, spec: TableSpec, df: DataFrame, name: str | None = None) -> None:
         """Append rows in the declared layout: clustered by partition, sorted by key."""
         table = self.ensure(spec, name)
+        if spec.day_of:
+            df = df.withColumn("day", F.to_date(spec.day_of))
+        if spec.partition_by:       # files per day follow its size, not the number of tasks
+            df = df.hint("rebalance", *spec.partition_by)
         ordered = df.select(*[F.col(n).cast(t) for n, t in self.stored_columns(spec)])
         sort_cols = [c for c in (*spec.partition_by, *spec.sort_by)]
         if sort_cols:
@@ -65,10 +72,18 @@ class Warehouse:
     def table(self, spec_or_name, columns=None) -> DataFrame:
         name = spec_or_name if isinstance(spec_or_name, str) else spec_or_name.name
         df = self.spark.table(self.qualified(name))
+        if name in self._given:
+            given = self._given[name]
+            df = given.unionByName(df.select(*given.columns))
         if columns is None and not isinstance(spec_or_name, str):
             columns = spec_or_name.names
         return df.select(*columns) if columns else df
 
+    def attach(self, spec: TableSpec, given: DataFrame) -> None:
+        """Start a table from given rows, which stay where they are; only new rows are written."""
+        self.ensure(spec)
+        self._given[spec.name] = given.select(*spec.names)
+
     def seed(self, spec: TableSpec, df: DataFrame, name: str | None = None) -> None:
         """Create a table and fill it with an initial state (for example a copy)."""
         self.ensure(spec, name)
