@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
+from ledgerloom.sinks.catalog import Warehouse
 from ledgerloom.sources import csv_lines as C
 
 
@@ -43,12 +44,6 @@ def reason_counts(parsed: DataFrame, kind: str) -> DataFrame:
             .select(F.lit(kind).alias("kind"), "reason", "lines", "files"))
 
 
-def status_staging_rows(parsed: DataFrame) -> DataFrame:
-    """Accepted extract rows in staging layout, with the ``day`` partition column."""
-    return (C.accepted(parsed, C.STATUS_TYPED)
-            .withColumn("day", F.to_date("transaction_dt")))
-
-
 def write_status_files(warehouse, parsed: DataFrame) -> DataFrame:
     """Append accepted extract rows to staging and rejects to the reject table.
 
@@ -56,8 +51,7 @@ def write_status_files(warehouse, parsed: DataFrame) -> DataFrame:
     the three outputs come from one parse, even if an executor is lost.
     """
     parsed = warehouse.persist(parsed, "parsed_status_lines")
-    staged = status_staging_rows(parsed)
-    warehouse.append(schemas.STAGED_STATUS, staged.select(*schemas.STAGED_STATUS.names))
+    warehouse.append(schemas.STATUS_LINE_TABLE, C.accepted(parsed, C.STATUS_TYPED))
     warehouse.append(schemas.REJECTS, C.rejected(parsed), name="rejected_status_lines")
     return file_report(parsed, "status")
 
@@ -73,8 +67,10 @@ def write_rate_files(warehouse, parsed: DataFrame) -> DataFrame:
 # -- query entry points -----------------------------------------------------------------------
 
 def load_status_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of every accepted extract line."""
-    return C.accepted(status_lines(spark, tables_dir), C.STATUS_TYPED)
+    """Load the extract lines into staging and the reject table; returns what staging holds."""
+    wh = Warehouse(spark)
+    write_status_files(wh, status_lines(spark, tables_dir))
+    return wh.table(schemas.STATUS_LINE_TABLE)
 
 
 def status_extract_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +79,10 @@ def status_extract_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_rates_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of every accepted rate line, in staging column order."""
-    return C.accepted(rate_lines(spark, tables_dir), C.RATE_TYPED)
+    """Load the rate lines into staging and the reject table; returns what staging holds."""
+    wh = Warehouse(spark)
+    write_rate_files(wh, rate_lines(spark, tables_dir))
+    return wh.table(schemas.RATE_LINE_TABLE)
 
 
 def rate_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,10 +141,20 @@ METRICS = TableSpec(
               "avg_transactions_per_account", "cnt_accounts_make_transactions"),
     partition_by=("date_update",), sort_by=("date_update", "currency_from"))
 
+PUBLICATIONS = TableSpec(
+    "mart_publications",
+    (("publication_id", BIGINT), ("date_update", DATE), ("folder", TEXT), ("published_at", TS)),
+    key=("publication_id",), sort_by=("publication_id",))
+
 # Natural key of each dimension, used by the append-only-new loads.
 WAREHOUSE_TABLES = (ACCOUNTS, COUNTRIES, CURRENCIES, TRANS_TYPES, OPERATIONS, RATE_FACTS,
                     AMOUNT_STATUS)
 
+STATUS_LINE_TABLE = TableSpec(
+    "staged_status_lines", (("source_file", TEXT), ("line_no", BIGINT)) + STATUS_COLUMNS,
+    key=("source_file", "line_no"), partition_by=("day",), sort_by=("source_file", "line_no"),
+    day_of="transaction_dt")
+
 RATE_LINE_TABLE = TableSpec(
     "staged_rates",
     (("source_file", TEXT), ("line_no", BIGINT), ("date_update", TS), ("currency_code", BIGINT),

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ("payment_status_log", "status_csv_lines", "rate_csv_lines", "exchange_rates",
           "wh_accounts", "wh_operations", "wh_amount_status", "wh_currencies", "wh_countries",
-          "wh_trans_types", "wh_rate_facts", "metrics_live")
+          "wh_trans_types", "wh_rate_facts", "metrics_live", "mart_publications", "mart_version_rows")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

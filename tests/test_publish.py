@@ -76,6 +76,6 @@ def test_status_files_write_staging_rejects_and_a_reconciling_report(spark):
     report = ingest.write_status_files(wh, parsed).collect()
     accepted = sum(r.lines_accepted for r in report)
     rejected = sum(r.lines_rejected for r in report)
-    assert wh.table(schemas.STAGED_STATUS).count() == accepted
+    assert wh.table(schemas.STATUS_LINE_TABLE).count() == accepted
     assert wh.spark.table(wh.qualified("rejected_status_lines")).count() == rejected
     assert accepted + rejected == parsed.count()
