@@ -42,9 +42,9 @@ def account_first_runs(status_log: DataFrame, accounts: DataFrame, first, last)
                                                       "account_number_to"))
                              .alias("account_number"))
                .filter(F.col("account_number") > 0))
-    new = absent_from(numbers, accounts, ["account_number"])
-    return (new.groupBy("account_number")
+    runs = (numbers.groupBy("account_number")       # one row per account meets the dimension
             .agg(F.min("run").alias("first_run"), F.count_distinct("run").alias("runs")))
+    return absent_from(runs, accounts, ["account_number"])
 
 
 def operation_first_runs(status_log: DataFrame, operations: DataFrame, types: DataFrame,

@@ -88,18 +88,25 @@ def transitions(status_log: DataFrame) -> DataFrame:
     """Counts of consecutive status pairs, with ``<start>`` before each first status.
 
     Distinct (time, status) pairs are ordered within each operation; ties in
-    time order by status in byte order, NULL last.
+    time order by status in byte order, NULL last.  Pairs are found within each day
+    of an operation and then between its days, so a long-lived operation is not
+    sorted in one piece.
     """
-    steps = (timed(status_log).select("operation_id", "transaction_dt", "status").distinct())
-    w = Window.partitionBy("operation_id").orderBy(
+    steps = (timed(status_log).select("operation_id", "transaction_dt", "status").distinct()
+             .withColumn("day", F.to_date("transaction_dt")))
+    in_day = Window.partitionBy("operation_id", "day").orderBy(
         F.col("transaction_dt").asc(), F.col("status").asc_nulls_last())
-    # the first pair's "from" is <start>; later pairs carry the previous status,
-    # which may itself be NULL, so the position decides rather than coalesce
-    prev = F.when(F.col("pos") == 1, F.lit("<start>")).otherwise(F.col("lag_status"))
-    paired = steps.select("operation_id", F.col("status").alias("to_status"),
-                          F.lag("status").over(w).alias("lag_status"),
-                          F.row_number().over(w).alias("pos")).select(
-        "operation_id", prev.alias("from_status"), "to_status")
+    within = (steps.select("operation_id", F.lag("status").over(in_day).alias("from_status"),
+                           F.col("status").alias("to_status"), F.row_number().over(in_day).alias("pos"))
+              .where("pos > 1").drop("pos"))
+    step = F.struct("transaction_dt", F.col("status").isNull().alias("null_last"), "status")
+    days = steps.groupBy("operation_id", "day").agg(F.min(step).alias("first"), F.max(step).alias("last"))
+    by_day = Window.partitionBy("operation_id").orderBy("day")
+    # a day's last status may be NULL, so the missing struct, not the status, marks the start
+    before = F.lag("last").over(by_day)
+    between = days.select("operation_id", F.when(before.isNull(), F.lit("<start>")).otherwise(before["status"])
+                          .alias("from_status"), F.col("first.status").alias("to_status"))
+    paired = within.unionByName(between)
     return (paired.groupBy("from_status", "to_status")
             .agg(F.count(F.lit(1)).alias("transitions"),
                  F.count_distinct("operation_id").alias("operations")))
@@ -180,16 +187,23 @@ MISMATCH_COLUMNS = ("amount", "account_number_from", "account_number_to", "curre
 
 
 def amount_mismatches(status_log: DataFrame) -> DataFrame:
-    """Operations whose rows disagree on a value that should be shared by all of them."""
+    """Operations whose rows disagree on a value that should be shared by all of them.
+
+    One aggregate finds the operations and columns; only their values are then counted.
+    """
     agg = status_log.groupBy("operation_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.count_distinct(c).alias(c) for c in MISMATCH_COLUMNS])
-    stacked = agg.select(
-        "operation_id", "rows",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("values"))
-                            for c in MISMATCH_COLUMNS])).alias("m"))
-    return (stacked.filter(F.col("m.values") > 1)
-            .select("operation_id", "m.column_name", "m.values", "rows"))
+        *[(F.min(c) != F.max(c)).alias(c) for c in MISMATCH_COLUMNS])
+    differing = agg.select(F.col("operation_id").alias("operation"), "rows", F.filter(
+        F.array(*[F.when(F.col(c), F.lit(c)) for c in MISMATCH_COLUMNS]), lambda c: c.isNotNull())
+        .alias("columns")).where(F.size("columns") > 0)
+    values = F.create_map(*[x for c in MISMATCH_COLUMNS for x in (F.lit(c), F.col(c).cast("string"))])
+    return (status_log.withColumn("all_values", values)
+            .join(differing, F.col("operation_id").eqNullSafe(F.col("operation")))
+            .select("operation_id", "rows", "all_values", F.explode("columns").alias("column_name"))
+            .groupBy("operation_id", "column_name", "rows")
+            .agg(F.count_distinct(F.col("all_values")[F.col("column_name")]).alias("values"))
+            .select("operation_id", "column_name", "values", "rows"))
 
 
 # -- query entry points -----------------------------------------------------------------------

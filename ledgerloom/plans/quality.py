@@ -133,13 +133,14 @@ def foreign_keys(tables: Tables) -> DataFrame:
     """Orphans of the eight declared, unenforced references (one row each)."""
     parts = []
     for child, ccol, parent, pcol in FOREIGN_KEYS:
-        values = tables.get(child).select(F.col(ccol).alias("v")).filter(F.col("v").isNotNull())
+        values = (tables.get(child).filter(F.col(ccol).isNotNull())     # counted per value before the join
+                  .groupBy(F.col(ccol).alias("v")).agg(F.count(F.lit(1)).alias("n")))
         parents = tables.get(parent).select(F.col(pcol).alias("v")).distinct()
         marked = values.join(parents.withColumn("found", F.lit(True)), "v", "left")
         parts.append(marked.agg(
-            F.count(F.lit(1)).alias("child_rows"),
-            F.count_if(F.col("found").isNull()).alias("orphan_rows"),
-            F.count_distinct(F.when(F.col("found").isNull(), F.col("v"))).alias("orphan_values"))
+            F.coalesce(F.sum("n"), F.lit(0)).alias("child_rows"),
+            F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).alias("orphan_rows"),
+            F.count_if(F.col("found").isNull()).alias("orphan_values"))
             .select(F.lit(f"{child}.{ccol}").alias("child"),
                     F.lit(f"{parent}.{pcol}").alias("parent"),
                     "child_rows", "orphan_rows", "orphan_values"))
