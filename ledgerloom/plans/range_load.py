@@ -146,12 +146,13 @@ def settle_range(wh: Warehouse, staging: DataFrame, rates: DataFrame, first, las
 
 def range_report(spark: SparkSession, batches: dict[str, RangeBatch], first, last) -> DataFrame:
     """One row per day and table: loaded, failed or skipped, and the rows added."""
-    states = [(day, name, "skipped" if day in batch.skipped else "failed" if day in batch.failed else "loaded")
+    added = union_all([batch.rows.groupBy("run").agg(F.count(F.lit(1)).alias("n")).withColumn("name", F.lit(name))
+                       for name, batch in batches.items()])
+    counts = {(r.run, r.name): r.n for r in added.collect()}        # one row per day and table at most
+    states = [(day, name, "skipped" if day in batch.skipped else "failed" if day in batch.failed else "loaded",
+               counts.get((day, name), 0))
               for name, batch in batches.items() for day in days_between(first, last)]
-    added = union_all([batch.rows.groupBy(F.col("run").alias("run_date"), F.lit(name).alias("table_name"))
-                       .agg(F.count(F.lit(1)).alias("rows_added")) for name, batch in batches.items()])
-    return (spark.createDataFrame(states, "run_date date, table_name string, outcome string")
-            .join(added, ["run_date", "table_name"], "left").na.fill(0, ["rows_added"]))
+    return spark.createDataFrame(states, "run_date date, table_name string, outcome string, rows_added bigint")
 
 
 def load_warehouse_range(wh: Warehouse, staging: DataFrame, rates: DataFrame, first, last,
@@ -160,10 +161,11 @@ def load_warehouse_range(wh: Warehouse, staging: DataFrame, rates: DataFrame, fi
 
     If the job stops between two appends, running it again adds what is missing.
     """
-    batches = settle_range(wh, staging, rates, first, last, audit)
-    for spec in schemas.WAREHOUSE_TABLES:
-        wh.append(spec, batches[spec.name].rows)
-    return range_report(wh.spark, batches, first, last)
+    with wh.temporary():
+        batches = settle_range(wh, staging, rates, first, last, audit)
+        for spec in schemas.WAREHOUSE_TABLES:
+            wh.append(spec, batches[spec.name].rows)
+        return range_report(wh.spark, batches, first, last)
 
 
 def warehouse_backfill_plan(spark: SparkSession, tables_dir: str, first=DEFAULT_PLAN_FIRST,
@@ -173,4 +175,5 @@ def warehouse_backfill_plan(spark: SparkSession, tables_dir: str, first=DEFAULT_
     wh = Warehouse(spark)
     for spec in schemas.WAREHOUSE_TABLES:
         wh.attach(spec, t.get(spec.name))
-    return range_report(spark, settle_range(wh, t.payment_status_log, t.exchange_rates, first, last), first, last)
+    with wh.temporary():
+        return range_report(spark, settle_range(wh, t.payment_status_log, t.exchange_rates, first, last), first, last)

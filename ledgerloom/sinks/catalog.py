@@ -9,6 +9,8 @@ must be a folder every executor can reach (the cluster's shared storage).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ class Warehouse:
         self.spark = spark
         self.root = root or work_root(spark)
         self._given: dict[str, DataFrame] = {}
+        self._persisted: list[str] = []
         self.database = database or f"ledgerloom_{uuid.uuid4().hex[:10]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                   f"LOCATION '{join_path(self.root, '_catalog')}'")
@@ -94,8 +97,22 @@ class Warehouse:
 
         This cuts the lineage: later steps (checks, appends, reports) read the
         written files instead of recomputing, and a lost executor only costs
-        re-reading them.
+        re-reading them.  Inside :meth:`temporary` the files go when the block ends.
         """
         path = join_path(self.root, "_persist", f"{label}-{uuid.uuid4().hex[:8]}")
         df.write.mode("errorifexists").parquet(path)
+        self._persisted.append(path)
         return self.spark.read.parquet(path)
+
+    @contextmanager
+    def temporary(self) -> Iterator[None]:
+        """Remove what :meth:`persist` writes inside the block, once the block ends."""
+        before = len(self._persisted)
+        try:
+            yield
+        finally:
+            conf = self.spark._jsparkSession.sessionState().newHadoopConf()
+            for name in self._persisted[before:]:
+                path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+                path.getFileSystem(conf).delete(path, True)
+            del self._persisted[before:]

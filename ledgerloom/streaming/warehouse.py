@@ -65,6 +65,11 @@ def first_versions(staged: DataFrame) -> DataFrame:
 
 def process_batch(wh: Warehouse, rates: DataFrame, batch: DataFrame) -> dict[str, str]:
     """Load and publish one micro-batch; returns the outcome of every day it touches."""
+    with wh.temporary():
+        return _process(wh, rates, batch)
+
+
+def _process(wh: Warehouse, rates: DataFrame, batch: DataFrame) -> dict[str, str]:
     staged = wh.persist(batch.where(~any_null(schemas.STATUS_FIELDS))
                         .withColumn("day", F.to_date("transaction_dt")), "stream_batch")
     # days only, never rows; a day also takes the rates of the midnight that ends it

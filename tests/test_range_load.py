@@ -11,6 +11,7 @@ from conftest import data_root
 from ledgerloom.functions.windows import days_between
 from ledgerloom.plans.jobs import SPECS, load_warehouse_day, seed_warehouse
 from ledgerloom.plans.range_load import failing_runs, load_warehouse_range
+from ledgerloom.sinks.catalog import Warehouse
 from ledgerloom.sources.tables import Tables
 
 
@@ -34,3 +35,11 @@ def test_a_faulty_key_fails_a_run_only_while_it_is_new():
     assert failing_runs(added_before, set()) == set()
     assert failing_runs(added_before, {one}) == {two}
     assert failing_runs([*added_before, [(one, True), (three, True)]], set()) == {one, two, three}
+
+
+def test_range_load_leaves_no_temporary_files(spark, tmp_path):
+    t = Tables(spark, str(data_root() / "sf0.001"))
+    wh = seed_warehouse(spark, t, Warehouse(spark, root=str(tmp_path / "warehouse")))
+    load_warehouse_range(wh, t.payment_status_log, t.exchange_rates, "2025-03-05", "2025-03-05")
+    load_warehouse_day(wh, t.payment_status_log, t.exchange_rates, "2025-03-06", on_error="report")
+    assert not list((tmp_path / "warehouse" / "_persist").iterdir())
