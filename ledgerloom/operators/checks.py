@@ -34,9 +34,12 @@ def violation_counts(df: DataFrame, *, key: tuple[str, ...] = (), not_null: tupl
     return _counts(df, key=key, not_null=not_null, widths=widths, conflict_key=conflict_key)[1]
 
 
-def _counts(df: DataFrame, *, key=(), not_null=(), widths=None, conflict_key=()
+def _counts(df: DataFrame, *, key=(), not_null=(), widths=None, conflict_key=(), target=None
             ) -> tuple[int, dict[str, int]]:
-    """Row count and violation counts; the row count rides on the same aggregate."""
+    """Row count and violation counts; the row count rides on the same aggregate.
+
+    With ``target``, keys of the batch that this table already holds count as ``taken``.
+    """
     widths = widths or {}
     exprs = [F.count(F.lit(1)).alias("rows")]
     exprs += [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in not_null]
@@ -48,6 +51,9 @@ def _counts(df: DataFrame, *, key=(), not_null=(), widths=None, conflict_key=()
     for label, cols in (("repeated", key), ("conflict", conflict_key)):
         if cols:
             out[f"{label}:{','.join(cols)}"] = repeated_rows(df, cols) if rows > 1 else 0
+    if target is not None and rows:
+        # the batch is the side that may be broadcast, so the target need not be shuffled
+        out[f"taken:{','.join(key)}"] = target.select(*key).join(df.select(*key), list(key), "left_semi").count()
     return rows, out
 
 

@@ -27,6 +27,8 @@ from ledgerloom.sources.tables import Tables
 
 DEFAULT_PLAN_FIRST = dt.date(2025, 3, 1)
 DEFAULT_PLAN_LAST = dt.date(2025, 5, 15)
+# Nothing looks up the ids of these tables.
+FACTS = (schemas.RATE_FACTS.name, schemas.AMOUNT_STATUS.name)
 
 
 @dataclass
@@ -60,7 +62,12 @@ def settle(wh: Warehouse, spec: schemas.TableSpec, candidates: DataFrame, target
     per_run = (candidates.groupBy(*key, "run")
                .agg(F.min(version).alias("version"), F.max(version).alias("other"), F.bool_or(broken).alias("broken"))
                .select(*key, "run", "version", (F.col("broken") | (F.col("version") != F.col("other"))).alias("faulty")))
-    new = wh.persist(absent_from(per_run, target, key, null_safe), f"{spec.name}-candidates")
+    new = absent_from(per_run, target, key, null_safe)
+    if spec.name not in FACTS:      # an id that stands for another member already is a fault as well
+        taken = target.select(F.col(spec.key[0]).alias("taken")).distinct()
+        new = (new.join(taken, surrogate_key(*key) == F.col("taken"), "left")
+               .withColumn("faulty", F.col("faulty") | F.col("taken").isNotNull()).drop("taken"))
+    new = wh.persist(new, f"{spec.name}-candidates")
     patterns = (new.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("run", "faulty"))).alias("runs"))
                 .where(F.exists("runs", lambda r: r["faulty"])).select("runs").distinct())
     failed = failing_runs([[(r.run, r.faulty) for r in p.runs] for p in patterns.collect()], set(skipped))

@@ -78,7 +78,7 @@ def dim_accounts(staging: DataFrame, accounts: DataFrame, window: RunWindow,
     new = absent_from(numbers, accounts, ["account_number"])
     rows = with_audit(new.select(surrogate_key("account_number").alias("account_id"),
                                  "account_number"), audit.load_ts, audit.load_src)
-    return Batch(schemas.ACCOUNTS.name, rows, {"key": ("account_id",)})
+    return Batch(schemas.ACCOUNTS.name, rows, {"key": ("account_id",), "target": accounts})
 
 
 def _named_dimension(staging: DataFrame, target: DataFrame, window: RunWindow, audit: Audit,
@@ -88,7 +88,7 @@ def _named_dimension(staging: DataFrame, target: DataFrame, window: RunWindow, a
     rows = with_audit(new.select(surrogate_key(name_col).alias(id_col), name_col),
                       audit.load_ts, audit.load_src)
     return Batch(spec.name, rows, {"key": (id_col,), "not_null": (name_col,),
-                                   "widths": {name_col: spec.widths[name_col]}})
+                                   "widths": {name_col: spec.widths[name_col]}, "target": target})
 
 
 def dim_countries(staging: DataFrame, countries: DataFrame, window: RunWindow,
@@ -121,7 +121,7 @@ def dim_currencies(staging: DataFrame, rates: DataFrame, currencies: DataFrame,
     rows = with_audit(new.select(surrogate_key("currency_code").alias("currency_id"),
                                  "currency_code"), audit.load_ts, audit.load_src)
     return Batch(schemas.CURRENCIES.name, rows, {"key": ("currency_id",),
-                                                 "not_null": ("currency_code",)})
+                                                 "not_null": ("currency_code",), "target": currencies})
 
 
 def dim_operations(staging: DataFrame, types: DataFrame, operations: DataFrame,
@@ -145,7 +145,7 @@ def dim_operations(staging: DataFrame, types: DataFrame, operations: DataFrame,
                       audit.load_ts, audit.load_src)
     return Batch(schemas.OPERATIONS.name, rows,
                  {"key": ("transaction_id",), "conflict_key": ("operation_id",),
-                  "widths": {"operation_id": 60}})
+                  "widths": {"operation_id": 60}, "target": operations})
 
 
 # -- facts ------------------------------------------------------------------------------------

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import rows_of
 from conftest import data_root
-from ledgerloom.functions.windows import days_between
+from ledgerloom.functions.windows import RunWindow, days_between
 from ledgerloom.plans.jobs import SPECS, load_warehouse_day, seed_warehouse
 from ledgerloom.plans.range_load import failing_runs, load_warehouse_range
+from ledgerloom.plans.warehouse import dim_accounts
 from ledgerloom.sinks.catalog import Warehouse
 from ledgerloom.sources.tables import Tables
 
@@ -43,3 +45,20 @@ def test_range_load_leaves_no_temporary_files(spark, tmp_path):
     load_warehouse_range(wh, t.payment_status_log, t.exchange_rates, "2025-03-05", "2025-03-05")
     load_warehouse_day(wh, t.payment_status_log, t.exchange_rates, "2025-03-06", on_error="report")
     assert not list((tmp_path / "warehouse" / "_persist").iterdir())
+
+
+def test_an_id_held_by_another_account_fails_both_loads(spark):
+    t = Tables(spark, str(data_root() / "sf0.001"))
+    new = dim_accounts(t.payment_status_log, t.wh_accounts, RunWindow.of("2025-03-05")).rows
+    # made up for this test: the id of an account to come already stands for number 7
+    clash = new.orderBy("account_number").limit(1).withColumn("account_number", F.lit(7).cast("bigint"))
+    outcomes = []
+    for ranged in (False, True):
+        wh = seed_warehouse(spark, t)
+        wh.attach(SPECS["wh_accounts"], t.wh_accounts.unionByName(wh.persist(clash, "clash")))
+        if ranged:
+            report = load_warehouse_range(wh, t.payment_status_log, t.exchange_rates, "2025-03-05", "2025-03-05")
+            outcomes.append({r.table_name: (r.outcome, r.rows_added) for r in report.collect()})
+        else:
+            outcomes.append(load_warehouse_day(wh, t.payment_status_log, t.exchange_rates, "2025-03-05", on_error="report"))
+    assert outcomes[0] == outcomes[1] and outcomes[0]["wh_accounts"] == ("failed", 0)
