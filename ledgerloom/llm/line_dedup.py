@@ -58,7 +58,8 @@ def _signed(batches):
         if keys:
             offsets = pa.array(np.arange(batch.num_rows + 1) * BANDS, pa.int32())
             lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["node"], lists, batch["text"]], ["node", "keys", "text"])
+            yield pa.RecordBatch.from_arrays([batch["node"], lists, batch["text"], batch["place"]],
+                                             ["node", "keys", "text", "place"])
 
 
 def _is_blank(line):
@@ -72,25 +73,25 @@ def dedup_lines(scratch: Scratch, docs: DataFrame, min_jaccard: float = MIN_JACC
     NULL texts stay NULL with no lines.  A NULL doc_id comes first in the order of
     documents; rows that repeat doc_id and text count as one document.
     """
-    keyed = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    lines = (keyed.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    key = F.xxhash64("doc_id", "text").alias("key")
+    lines = (docs.select("doc_id", key, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .where(~_is_blank(F.col("line"))))
-    node = F.xxhash64("line").alias("node")
-    signed = scratch.write(lines.select(node, "line").groupBy("node").agg(F.first("line").alias("text"))
-                           .mapInArrow(_signed, "node long, keys array<long>, text string"))
-    links = scratch.write(link_similar(scratch, signed, char_shingles, min_jaccard))
-    scratch.drop(signed)
-    parts = connected_components(scratch, links)
-    # each distinct line comes down to its first place before components are looked up
-    place = F.struct("doc_id", "line_no", "key")
-    firsts = scratch.write(lines.groupBy(node).agg(F.min(place).alias("place")))
+    # one pass over the lines gives each distinct one its text and the place where it comes first
+    distinct = lines.groupBy(F.xxhash64("line").alias("node")).agg(
+        F.first("line").alias("text"), F.min(F.struct("doc_id", "line_no", "key")).alias("place"))
+    place_type = distinct.schema["place"].dataType.simpleString()
+    signed = scratch.write(distinct.mapInArrow(
+        _signed, f"node long, keys array<long>, text string, place {place_type}"))
+    parts = connected_components(scratch, scratch.write(link_similar(scratch, signed, char_shingles, min_jaccard)))
     kept = scratch.write(
-        firsts.join(parts, "node", "left").groupBy(F.coalesce("component", "node").alias("part"))
+        signed.select("node", "place").join(parts, "node", "left").groupBy(F.coalesce("component", "node").alias("part"))
         .agg(F.min("place").alias("place"))
         .groupBy("place.key").agg(F.collect_list("place.line_no").alias("first_lines")))
-    split = F.split("text", "\n")
+    scratch.drop(signed)
+    split = F.split("doc.text", "\n")
     stays = F.transform(split, lambda line, i: _is_blank(line) | F.coalesce(F.array_contains("first_lines", i), F.lit(False)))
-    return (keyed.join(kept, "key", "left").withColumn("lines", split).withColumn("stays", stays)
+    return (docs.select(F.struct("*").alias("doc"), key).join(kept, "key", "left")
+            .withColumn("lines", split).withColumn("stays", stays)
             .select("doc", F.array_join(F.filter("lines", lambda _, i: F.get("stays", i)), "\n").alias("kept_text"),
                     F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
                     F.coalesce(F.size(F.filter("stays", lambda s: ~s)), F.lit(0)).alias("n_removed"))

@@ -121,10 +121,10 @@ def mark_near_duplicates(scratch: Scratch, docs: DataFrame, min_jaccard: float =
     """
     groups = near_duplicate_groups(scratch, docs, min_jaccard)
     blank = F.coalesce(F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")), F.lit(0)) == 0
-    group = F.when(blank, F.col("doc.doc_id")).otherwise(F.col("group_id"))
-    return (docs.select(F.struct("*").alias("doc"), "text").select("doc", "text", text_node().alias("node"))
+    group = F.when(F.col("blank"), F.col("doc.doc_id")).otherwise(F.col("group_id"))
+    return (docs.select(F.struct("*").alias("doc"), text_node().alias("node"), blank.alias("blank"))
             .join(groups, "node", "left")
-            .select("doc", group.alias("group_id"), (blank | F.col("doc.doc_id").eqNullSafe(group)).alias("kept")))
+            .select("doc", group.alias("group_id"), (F.col("blank") | F.col("doc.doc_id").eqNullSafe(group)).alias("kept")))
 
 
 def grouped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
