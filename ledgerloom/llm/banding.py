@@ -19,6 +19,7 @@ from ledgerloom.llm.scratch import Scratch
 
 SKETCH_BITS = 27
 PAIRS_AT_ONCE = 500
+ROW_SHIFT = 54              # a row's number takes the top ten bits, the shingle hash all others
 
 
 def unique_in_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,6 +32,20 @@ def unique_in_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
     return rows[at], values[at], np.diff(at, append=len(rows))
 
 
+def count_shared(shingles: Callable, left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each pair of texts (at most 1,024 pairs): in both, on the left, on the right."""
+    sides = []
+    for texts in (left, right):
+        # the row's number in the top bits keeps its shingles together, so one plain sort is enough
+        parts = [rows.astype(np.uint64) << np.uint64(ROW_SHIFT) | hashes >> np.uint64(64 - ROW_SHIFT)
+                 for rows, hashes in shingles(texts)]
+        values = np.sort(np.concatenate([np.zeros(0, np.uint64), *parts]))
+        sides.append(values[np.diff(values, prepend=~values[:1]) != 0])
+    both = np.sort(np.concatenate(sides))
+    return tuple(np.bincount((values >> np.uint64(ROW_SHIFT)).astype(np.int64), minlength=len(left))
+                 for values in (both[1:][both[1:] == both[:-1]], *sides))
+
+
 def link_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_jaccard: float) -> DataFrame:
     """Link rows of ``signed`` (node: long, keys: array<long>, text) that share a band key.
 
@@ -67,21 +82,10 @@ def link_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_ja
 
     def verified(batches):
         for batch in (b.slice(lo, PAIRS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, PAIRS_AT_ONCE)):
-            rows, values, side = [], [], []
-            for k, column in enumerate(("text_a", "text_b")):
-                for r, v in shingles(batch[column]):
-                    rows.append(r)
-                    values.append(v)
-                    side.append(np.full(len(r), k))
-            if rows:
-                # a shingle counts once per side; the pair shares it if both sides have it
-                both = np.concatenate(rows) * 2 + np.concatenate(side)
-                row, value, _ = unique_in_rows(both, np.concatenate(values))
-                row, _, sides = unique_in_rows(row // 2, value)
-                shared = np.bincount(row[sides == 2], minlength=batch.num_rows)
-                total = np.bincount(row, minlength=batch.num_rows)
-                similar = pa.array(shared >= min_jaccard * np.maximum(total, 1) - 1e-9)
-                yield pa.RecordBatch.from_arrays([batch["a"].filter(similar), batch["b"].filter(similar)], ["a", "b"])
+            shared, of_a, of_b = count_shared(shingles, batch["text_a"], batch["text_b"])
+            total = of_a + of_b - shared
+            similar = pa.array((total > 0) & (shared >= min_jaccard * total - 1e-9))
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(similar), batch["b"].filter(similar)], ["a", "b"])
 
     texts = likely.select("node", "text")
     return (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import rolling
-from ledgerloom.llm.banding import PAIRS_AT_ONCE, unique_in_rows
+from ledgerloom.llm.banding import PAIRS_AT_ONCE, count_shared, unique_in_rows
 from ledgerloom.llm.near_dedup import SHINGLE_WORDS, word_shingles
 from ledgerloom.llm.repeats import find_maybe_repeated
 from ledgerloom.llm.scratch import Scratch
@@ -126,19 +126,12 @@ def find_benchmark_items(scratch: Scratch, docs: DataFrame, items: DataFrame,
 
     def contained(batches):
         for batch in (b.slice(lo, PAIRS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, PAIRS_AT_ONCE)):
-            parts = []
-            for side, column in enumerate(("item", "text")):
-                for rows, hashes in word_shingles(batch[column]):
-                    parts.append((rows * 2 + side, hashes))
-            if parts:
-                row, hashes, _ = unique_in_rows(*map(np.concatenate, zip(*parts, strict=True)))
-                total = np.bincount(row[row % 2 == 0] // 2, minlength=batch.num_rows)
-                row, _, sides = unique_in_rows(row // 2, hashes)
-                share = np.bincount(row[sides == 2], minlength=batch.num_rows) / np.maximum(total, 1)
-                found = pa.array(share >= min_containment - 1e-12)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch[c].filter(found) for c in ("key", "doc_id", "item_id")), pa.array(share).filter(found)],
-                    ["key", "doc_id", "item_id", "containment"])
+            shared, in_item, _ = count_shared(word_shingles, batch["item"], batch["text"])
+            share = shared / np.maximum(in_item, 1)
+            found = pa.array(share >= min_containment - 1e-12)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c].filter(found) for c in ("key", "doc_id", "item_id")), pa.array(share).filter(found)],
+                ["key", "doc_id", "item_id", "containment"])
 
     return (pairs.join(keyed, "key").join(items.withColumnRenamed("text", "item"), "item_id")
             .select("key", "doc_id", "item_id", "text", "item")
