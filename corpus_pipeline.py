@@ -27,7 +27,9 @@ def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     A document goes if other documents hold all that it says; one that was blank
     before stays as it is.
     """
-    lines = line_dedup.dedup_lines(Scratch(spark), docs)
+    scratch = Scratch(spark)
+    # written once, or the optimizer repeats the work on lines for every use of kept_text
+    lines = scratch.write(line_dedup.dedup_lines(scratch, docs))
     says_nothing = F.coalesce(F.trim(F.regexp_replace("kept_text", r"\s", " ")) == "", F.lit(True))
     doc = F.col("doc").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
