@@ -1,8 +1,13 @@
-"""From signatures to verified links: candidate pairs by banding, then exact Jaccard.
+"""From signatures to groups of similar texts: candidate pairs by banding, then exact Jaccard.
 
-In every bucket of equal band keys each member is compared with two of them, the
-smallest and the largest node.  So a bucket of any size gives a linear number of
-candidates, and its members still end up in one component.
+In every bucket of equal band keys some members lead: each is compared with all members
+outside its component.  One leads at first, which joins most buckets to one component.
+In the others more and more members lead, until every two members of a bucket are in one
+component or have been compared.
+
+Most candidates are far from similar.  Their marks show it without a look at the texts:
+a mark has a bit for each class of shingles, set if the text holds an odd number of
+them, so two texts differ in at least as many shingles as their marks do in bits.
 """
 
 from __future__ import annotations
@@ -14,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.repeats import find_maybe_repeated
 from ledgerloom.llm.scratch import Scratch
 
 SKETCH_BITS = 27
 PAIRS_AT_ONCE = 500
+LEAD_GROWTH = 64            # so many times more members of a bucket lead in each further round
+MARKS = [f"mark_{i}" for i in range(4)]     # 64 bits each
 ROW_SHIFT = 54              # a row's number takes the top ten bits, the shingle hash all others
 
 
@@ -32,26 +40,48 @@ def unique_in_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
     return rows[at], values[at], np.diff(at, append=len(rows))
 
 
+def distinct_shingles(shingles: Callable, texts: pa.Array) -> np.ndarray:
+    """Sorted distinct shingles of at most 1,024 texts, the row's number in the top bits of each."""
+    # the row's number keeps its shingles together, so one plain sort is enough
+    parts = [rows.astype(np.uint64) << np.uint64(ROW_SHIFT) | hashes >> np.uint64(64 - ROW_SHIFT)
+             for rows, hashes in shingles(texts)]
+    values = np.sort(np.concatenate([np.zeros(0, np.uint64), *parts]))
+    return values[np.diff(values, prepend=~values[:1]) != 0]
+
+
+def _per_row(values: np.ndarray, count: int) -> np.ndarray:
+    return np.bincount((values >> np.uint64(ROW_SHIFT)).astype(np.int64), minlength=count)
+
+
 def count_shared(shingles: Callable, left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each pair of texts (at most 1,024 pairs): in both, on the left, on the right."""
-    sides = []
-    for texts in (left, right):
-        # the row's number in the top bits keeps its shingles together, so one plain sort is enough
-        parts = [rows.astype(np.uint64) << np.uint64(ROW_SHIFT) | hashes >> np.uint64(64 - ROW_SHIFT)
-                 for rows, hashes in shingles(texts)]
-        values = np.sort(np.concatenate([np.zeros(0, np.uint64), *parts]))
-        sides.append(values[np.diff(values, prepend=~values[:1]) != 0])
+    sides = [distinct_shingles(shingles, texts) for texts in (left, right)]
     both = np.sort(np.concatenate(sides))
-    return tuple(np.bincount((values >> np.uint64(ROW_SHIFT)).astype(np.int64), minlength=len(left))
-                 for values in (both[1:][both[1:] == both[:-1]], *sides))
+    return tuple(_per_row(values, len(left)) for values in (both[1:][both[1:] == both[:-1]], *sides))
+
+
+def mark_texts(shingles: Callable, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Number of distinct shingles and mark (a row of longs) of each of at most 1,024 texts."""
+    values, bits = distinct_shingles(shingles, texts), 64 * len(MARKS)
+    cells = (values >> np.uint64(ROW_SHIFT)) * np.uint64(bits) + values % np.uint64(bits)
+    odd = np.bincount(cells.astype(np.int64), minlength=len(texts) * bits) & 1
+    return _per_row(values, len(texts)), np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, len(MARKS))
 
 
-def link_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_jaccard: float) -> DataFrame:
-    """Link rows of ``signed`` (node: long, keys: array<long>, text) that share a band key.
+def may_be_similar(min_jaccard: float):
+    """Condition on two marked rows a and b; true for all texts with ``min_jaccard`` or more."""
+    apart = sum(F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in MARKS)
+    apart = F.greatest(apart, F.abs(F.col("a.size") - F.col("b.size")))
+    return apart * (1 + min_jaccard) <= (F.col("a.size") + F.col("b.size")) * (1 - min_jaccard) + 1e-6
+
+
+def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_jaccard: float) -> DataFrame:
+    """Group rows of ``signed`` (node: long, keys: array<long>, text) that share a band key and are similar.
 
     ``signed`` has one row per node and must be a written table.  ``shingles`` turns a
-    text column into (row, shingle hash) arrays.  Returns (a, b) with exact Jaccard
-    similarity of the shingle sets of ``min_jaccard`` or more.
+    text column into (row, shingle hash) arrays.  Two rows are linked if the exact Jaccard
+    similarity of their shingle sets is ``min_jaccard`` or more.  Returns one row (node,
+    component) per linked node, as ``connected_components`` does.
     """
 
     def keys_of(batch):
@@ -67,18 +97,17 @@ def link_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_ja
             bounds = before[keys.offsets.to_numpy() - keys.offsets[0].as_py()]
             left = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), keys.flatten().filter(pa.array(hit)))
             some = pa.array(np.diff(bounds) > 0)
-            yield pa.RecordBatch.from_arrays(
-                [c.filter(some) for c in (batch["node"], left, batch["text"])], ["node", "keys", "text"])
+            node, left, text = (c.filter(some) for c in (batch["node"], left, batch["text"]))
+            for lo in range(0, len(node), PAIRS_AT_ONCE):
+                part = text.slice(lo, PAIRS_AT_ONCE)
+                size, marks = mark_texts(shingles, part)
+                yield pa.RecordBatch.from_arrays(
+                    [node.slice(lo, PAIRS_AT_ONCE), left.slice(lo, PAIRS_AT_ONCE), part, pa.array(size),
+                     *(pa.array(np.ascontiguousarray(m)) for m in marks.T)], ["node", "keys", "text", "size", *MARKS])
 
     likely = scratch.write(signed.select("node", "keys", "text").mapInArrow(
-        shared_keys, "node long, keys array<long>, text string"))
-    bands = likely.select("node", F.explode("keys").alias("key"))
-    buckets = scratch.write(bands.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                            .where("low < high"))
-    pairs = scratch.write(
-        bands.join(buckets, "key").select("node", F.explode(F.array("low", "high")).alias("other"))
-        .where("node != other").select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
-        .distinct())
+        shared_keys, "node long, keys array<long>, text string, size long, " + ", ".join(f"{m} long" for m in MARKS)))
+    texts = likely.select("node", "text")
 
     def verified(batches):
         for batch in (b.slice(lo, PAIRS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, PAIRS_AT_ONCE)):
@@ -87,7 +116,41 @@ def link_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_ja
             similar = pa.array((total > 0) & (shared >= min_jaccard * total - 1e-9))
             yield pa.RecordBatch.from_arrays([batch["a"].filter(similar), batch["b"].filter(similar)], ["a", "b"])
 
-    texts = likely.select("node", "text")
-    return (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    def links_of_leaders(members: DataFrame) -> DataFrame:
+        """Compare the leaders of each bucket with its members outside their components."""
+        met = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & (
+            ~F.col("b.leads") | (F.col("a.node") < F.col("b.node")))
+        pairs = scratch.write(
+            members.where("leads").alias("a").join(members.alias("b"), met & may_be_similar(min_jaccard))
+            .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).distinct())
+        return scratch.write(
+            pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(verified, "a long, b long"))
+
+    bands = likely.select(F.explode("keys").alias("key"), "node", "size", *MARKS)
+    buckets = scratch.write(bands.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                            .where("low < high").select("key", "low"))
+    members = scratch.write(bands.join(buckets, "key").withColumn("part", F.col("node"))
+                            .withColumn("leads", F.col("node") == F.col("low")).drop("low"))
+    links, one_in = links_of_leaders(members), 1 << 60
+    while True:
+        parts = connected_components(scratch, links)
+        if one_in == 1:
+            return parts
+        # who has led is done; a bucket is too once the others are in one component
+        others = scratch.write(members.where("NOT leads").drop("part", "leads").join(parts, "node", "left")
+                               .withColumn("part", F.coalesce("component", "node")).drop("component"))
+        scratch.drop(members)
+        buckets = scratch.write(others.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                                          F.count("*").alias("members")).where("low < high"))
+        largest = buckets.agg(F.max("members")).first()[0]
+        if largest is None:
+            return parts
+        one_in //= LEAD_GROWTH
+        while one_in > largest:
+            one_in //= LEAD_GROWTH
+        members = scratch.write(others.join(buckets.select("key"), "key").withColumn(
+            "leads", F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0))
+        scratch.drop(others)
+        links = links.union(links_of_leaders(members))

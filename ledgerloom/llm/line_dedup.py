@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import rolling
-from ledgerloom.llm.banding import link_similar
-from ledgerloom.llm.components import connected_components
+from ledgerloom.llm.banding import group_similar
 from ledgerloom.llm.near_dedup import band_keys
 from ledgerloom.llm.scratch import Scratch
 from ledgerloom.sources.tables import read_table
@@ -82,7 +81,7 @@ def dedup_lines(scratch: Scratch, docs: DataFrame, min_jaccard: float = MIN_JACC
     place_type = distinct.schema["place"].dataType.simpleString()
     signed = scratch.write(distinct.mapInArrow(
         _signed, f"node long, keys array<long>, text string, place {place_type}"))
-    parts = connected_components(scratch, scratch.write(link_similar(scratch, signed, char_shingles, min_jaccard)))
+    parts = group_similar(scratch, signed, char_shingles, min_jaccard)
     kept = scratch.write(
         signed.select("node", "place").join(parts, "node", "left").groupBy(F.coalesce("component", "node").alias("part"))
         .agg(F.min("place").alias("place"))

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import rolling
-from ledgerloom.llm.banding import link_similar, unique_in_rows
-from ledgerloom.llm.components import connected_components
+from ledgerloom.llm.banding import group_similar, unique_in_rows
 from ledgerloom.llm.scratch import Scratch
 from ledgerloom.sources.tables import read_table
 
@@ -98,8 +97,7 @@ def near_duplicate_groups(scratch: Scratch, docs: DataFrame, min_jaccard: float
     texts = docs.select(text_node().alias("node"), "doc_id", "text")
     distinct = scratch.write(texts.where("text IS NOT NULL").groupBy("node").agg(F.first("text").alias("text"))
                              .select("node", "text").mapInArrow(_signed, "node long, keys array<long>, text string"))
-    links = scratch.write(link_similar(scratch, distinct, word_shingles, min_jaccard))
-    parts = connected_components(scratch, links)
+    parts = group_similar(scratch, distinct, word_shingles, min_jaccard)
     firsts = scratch.write(texts.groupBy("node").agg(F.min("doc_id").alias("first_id"))
                            .join(parts, "node", "left")
                            .select("node", "first_id", F.coalesce("component", "node").alias("part")))

@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerloom.llm import decontamination, line_dedup, near_dedup, packing, sharding, suffix_dedup, window_dedup
+from ledgerloom.llm import banding, decontamination, line_dedup, near_dedup, packing, sharding, suffix_dedup, window_dedup
 from ledgerloom.llm.personal_data import find_personal_data
 from ledgerloom.llm.scratch import Scratch
 
@@ -102,6 +102,17 @@ def test_near_duplicates_form_groups_and_blank_texts_stay(docs, scratch):
         assert all(rows[i] == (i, True) for i in rows if i not in (1, 2, 7))
 
 
+def test_every_pair_in_a_crowded_bucket_is_compared(spark, scratch):
+    # half of each text is the same everywhere; only the two of a pair are similar
+    shared = words(40)
+    texts = [f"{shared} {own}{end}" for own in (words(40) for _ in range(100)) for end in ("", " more")]
+    nodes = RNG.sample(range(-10**12, 10**12), len(texts))
+    signed = scratch.write(spark.createDataFrame([(n, [7], t) for n, t in zip(nodes, texts)],
+                                                 "node long, keys array<long>, text string"))
+    found = {r.node: r.component for r in banding.group_similar(scratch, signed, near_dedup.word_shingles, 0.8).collect()}
+    assert {n: found.get(n, n) for n in nodes} == {n: min(pair) for pair in zip(nodes[::2], nodes[1::2]) for n in pair}
+
+
 def test_one_line_stays_of_similar_lines(docs, scratch):
     rows = {r.doc.doc_id: r for r in line_dedup.dedup_lines(scratch, docs).collect()}
     assert rows.keys() == text_of(docs).keys()
