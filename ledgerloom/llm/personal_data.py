@@ -42,9 +42,11 @@ DIGIT_WORDS = {word: str(digit) for digit, words in enumerate((
     "zero oh null zéro cero", "one eins un uno", "two zwei deux dos", "three drei trois tres", "four vier quatre cuatro",
     "five fünf cinq cinco", "six sechs seis", "seven sieben sept siete", "eight acht huit ocho",
     "nine neun neuf nueve")) for word in words.split()}
-_DIGIT = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + r"|[0-9])"
-_DOT = r"(?:\s*[\[({<]\s*(?:dot|punkt|point|punto)\s*[\])}>]\s*|\s+dot\s+|\.)"
-SPELLED = re.compile(rf"(?:\bplus[ -]+)?\b{_DIGIT}(?:(?:[ -]+|{_DOT}){_DIGIT}\b){{3,}}", re.I)
+DOT_WORDS = ("dot", "punkt", "point", "punto")
+_NUMBER = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + r"|[0-9]+)"
+_DOT = rf"(?:\s*[\[({{<]\s*(?:{'|'.join(DOT_WORDS)})\s*[\])}}>]\s*|\s+dot\s+|\.)"
+SPELLED = re.compile(rf"(?:\bplus[ -]+)?\b{_NUMBER}(?:(?:{_DOT}|[ -]+){_NUMBER}\b)+", re.I)
+SPELLED_PART = re.compile(rf"plus[ -]+|{_NUMBER}|{_DOT}|[ -]+", re.I)
 DISGUISED_MAIL = re.compile(
     r"(?<=[A-Za-z0-9_%+-])(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+|\s*@\s*)"
     rf"[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)+", re.I)
@@ -53,33 +55,35 @@ DOT = re.compile(_DOT, re.I)
 # What a disguise cannot do without.  Most texts hold nothing of it and are not rewritten.
 FOREIGN_HINT = re.compile("[\u00AD\u0370-\u03FF\u0400-\u052F\u0660-\u0669\u06F0-\u06F9\u200B-\u200D\u2060\uFEFF\uFF01-\uFF5E]")
 SPACED_AT_HINT = re.compile(r"[\s\[({<]@|@[\s\])}>]")
-DOT_HINT = re.compile(r"[\s\[({<](?:dot|punkt|point|punto)[\s\])}>]", re.I)
+DOT_HINT = re.compile(rf"[\s\[({{<](?:{'|'.join(DOT_WORDS)})[\s\])}}>]", re.I)
 BRACKET_HINT = re.compile(r"[\[({<]\s*at\s*[\])}>]", re.I)
-SPELLED_HINT = re.compile(rf"\b(?:{'|'.join(DIGIT_WORDS)})(?:[ -]+(?:{'|'.join(DIGIT_WORDS)})\b){{3}}", re.I)
 
 
 def _looks_disguised(text: str) -> bool:
     return bool(not text.isascii() and FOREIGN_HINT.search(text) or "@" in text and SPACED_AT_HINT.search(text)
-                or ("dot" in (low := text.lower()) or "pun" in low or "point" in low) and " at " in low and DOT_HINT.search(low)
+                or ("dot" in (low := text.lower()) or "pun" in low or "point" in low) and (" at " in low or "@" in low) and DOT_HINT.search(low)
                 or ("at]" in low or "at)" in low or "at}" in low or "at>" in low or "at " in low
                     and any(c in low for c in "[({<")) and BRACKET_HINT.search(low))
 
 
-def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     start, end, cuts = rolling.words_of(data, bounds, rolling.WORD_GAPS | rolling.ASCII_PUNCTUATION)
-    return rolling.span_hashes(rolling.byte_values(rolling.LOWER_CASE[data], 9), start, end, 9), cuts
+    return rolling.span_hashes(rolling.byte_values(rolling.LOWER_CASE[data], 9), start, end, 9), start, cuts
 
 
-def _spells_digits(texts: pa.Array) -> np.ndarray:
-    """Which texts have four digit words in a row."""
-    _, data, bounds = next(rolling.text_blocks(pa.array([" ".join(DIGIT_WORDS)])))
-    digits = np.sort(_word_hashes(data, bounds)[0])
+def _spells_numbers(texts: pa.Array) -> np.ndarray:
+    """Which texts have two digit or dot words with nothing but numbers between them."""
+    spelled = [*DIGIT_WORDS, *map(str.upper, DIGIT_WORDS), *DOT_WORDS]
+    _, data, bounds = next(rolling.text_blocks(pa.array([" ".join(spelled)])))
+    known = np.sort(_word_hashes(data, bounds)[0])
     out = []
     for _, data, bounds in rolling.text_blocks(texts):
-        hashes, cuts = _word_hashes(data, bounds)
-        is_digit = digits[np.minimum(np.searchsorted(digits, hashes), len(digits) - 1)] == hashes
-        before = np.concatenate([[0], np.cumsum(is_digit[:-3] & is_digit[1:-2] & is_digit[2:-1] & is_digit[3:])])
-        out.append(np.diff(before[np.minimum(cuts, len(before) - 1)]) > 0)
+        hashes, start, cuts = _word_hashes(data, bounds)
+        at = np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
+        others = np.cumsum((data[start] < 0x30) | (data[start] > 0x39))      # words that are no numbers
+        text = np.searchsorted(cuts, at, "right") - 1
+        near = (others[at[1:]] - others[at[:-1]] == 1) & (text[1:] == text[:-1])
+        out.append(np.bincount(text[1:][near], minlength=len(bounds) - 1) > 0)
     return np.concatenate(out) if out else np.zeros(0, bool)
 
 
@@ -157,29 +161,39 @@ def _plain_mail(match):
         yield *dot.span(), "."
 
 
-def _plain_digits(match):
-    for token in re.finditer(rf"plus[ -]+|{_DIGIT}|{_DOT}|[ -]+", match[0], re.I):
-        word, lo = token[0].lower(), match.start()
-        if word in DIGIT_WORDS:
-            yield lo + token.start(), lo + token.end(), DIGIT_WORDS[word]
-        elif word.startswith("plus"):
-            yield lo + token.start(), lo + token.end(), "+"
-        elif not word.isdigit():
-            yield lo + token.start(), lo + token.end(), "." if word.strip(" -") else ""
+def _plain_numbers(match):
+    """Write a run of numbers with digits and dots.
+
+    One word alone is no disguise: it may just follow a number.  Single digits are
+    joined; a number of several digits keeps its distance from the next.
+    """
+    parts = [(p[0].lower(), match.start() + p.start(), match.start() + p.end()) for p in SPELLED_PART.finditer(match[0])]
+    words = sum(any(c.isalpha() for c in part) for part, _, _ in parts)
+    single = [part in DIGIT_WORDS or len(part) == 1 and part.isdigit() for part, _, _ in parts]
+    spaced_digits = sum(single) >= 4 and not any(len(part) > 1 and part.isdigit() for part, _, _ in parts)
+    if words < 2 and not spaced_digits:
+        return
+    for k, (part, lo, hi) in enumerate(parts):
+        if part in DIGIT_WORDS:
+            yield lo, hi, DIGIT_WORDS[part]
+        elif part.startswith("plus"):
+            yield lo, hi, "+"
+        elif not part.strip(" -"):
+            yield lo, hi, "" if single[k - 1] and single[k + 1] else " "
+        elif not part.isdigit():
+            yield lo, hi, "."
 
 
 def find_disguised(text: str, spelled: bool = True) -> list[tuple[int, int, int]]:
     """Identifiers that show only after rewriting, as spans of the source.
 
-    ``spelled`` may be False if the text is known to have no digit words in a row."""
-    spelled = spelled and bool(SPELLED_HINT.search(text))
+    ``spelled`` may be False if the text is known to have no numbers in words."""
     if not spelled and not _looks_disguised(text):
         return []
     view = Rewritten(text)
     view.replace(re.compile(r"[^\x00-\x7F]"), _plain_letters)
     view.replace(DISGUISED_MAIL, _plain_mail)
-    if spelled or SPELLED_HINT.search(view.text):
-        view.replace(SPELLED, _plain_digits)
+    view.replace(SPELLED, _plain_numbers)
     if view.text == text:
         return []
     found = ((kind, view.start[lo], view.end[hi - 1]) for kind, lo, hi in find_identifiers(view.text))
@@ -197,7 +211,7 @@ def _joined(spans: list[tuple[int, int, int]]) -> str:
 def _found(batches):
     for batch in batches:
         rows = []
-        for text, spelled in zip(batch["text"].to_pylist(), _spells_digits(batch["text"]).tolist(), strict=True):
+        for text, spelled in zip(batch["text"].to_pylist(), _spells_numbers(batch["text"]).tolist(), strict=True):
             plain = find_identifiers(text) if text else []
             # a disguised identifier lies apart from the plain ones, or is more than the plain part of it
             extra = [x for x in (find_disguised(text, spelled) if text else [])

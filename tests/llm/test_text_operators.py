@@ -158,6 +158,12 @@ def test_the_tightest_compatible_bin_is_taken():
     ("write to ann [at] mail (dot) example (dot) com", "email:9:46"),
     ("аnn@mail.example.com", "email:0:20,email:1:20"),          # begins with a Cyrillic letter
     ("dial plus one five five five five five five oh one oh oh", "phone:5:56"),
+    ("host one nine two dot one six eight dot zero dot one", "ip:5:52"),
+    ("host 10 [dot] 0 [dot] 0 [dot] 5 is up", "ip:5:31"),
+    ("host 192 dot one six eight dot 0 dot 1", "ip:5:38"),
+    ("dial plus one five 5 five 5 five 5 oh one 0 oh", "phone:5:46"),
+    ("host 10.0.0.1 one of 2", "ip:5:13"),
+    ("ann@mail [dot] example [dot] com", "email:0:32"),
     ("999.1.1.1 and a@b and 12", ""), ("", ""), (None, "")])
 def test_personal_data_spans(spark, text, spans):
     rows = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
