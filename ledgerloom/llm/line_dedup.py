@@ -1,6 +1,6 @@
 """Fuzzy line deduplication: one line stays of each group of similar lines.
 
-Distinct lines get MinHash signatures over their nine-character shingles.  Bands of
+Distinct lines get MinHash signatures over their five-character shingles.  Bands of
 four values find candidates with high recall, exact Jaccard similarity confirms them,
 and union-find joins the links to components.  Of each component the line that comes
 first (by doc_id, then line number) stays.
@@ -20,7 +20,7 @@ from ledgerloom.llm.near_dedup import band_keys
 from ledgerloom.llm.scratch import Scratch
 from ledgerloom.sources.tables import read_table
 
-SHINGLE_CHARS = 9
+SHINGLE_CHARS = 5
 MIN_JACCARD = 0.8
 BANDS, BAND_ROWS = 9, 4
 

@@ -123,6 +123,13 @@ def test_one_line_stays_of_similar_lines(docs, scratch):
         assert rows[11].kept_text == TEXTS[11] and rows[13].kept_text == TEXTS[13]
 
 
+def test_short_lines_with_one_changed_word_are_joined(spark, scratch):
+    lines = [words(11) for _ in range(5)]           # of 76 characters
+    rows = [(2 * i + k, line[:38] + end + line[39:]) for i, line in enumerate(lines) for k, end in enumerate("xy")]
+    found = line_dedup.dedup_lines(scratch, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc.doc_id: r.n_removed for r in found} == {i: i % 2 for i in range(10)}
+
+
 def test_items_are_found_inside_long_documents(spark, docs, scratch):
     inside = " ".join(LONG.split()[4000:4030])
     items = spark.createDataFrame([(1, PASSAGE), (2, inside), (3, words(30)), (4, "too short"), (5, None)],
