@@ -87,22 +87,25 @@ def _signed(batches):
 
 
 def near_duplicate_groups(scratch: Scratch, docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
-    """Return (node, group_id, text_group) for every distinct text of ``docs`` (doc_id, text).
+    """Return (node, group_id, first_row) for every distinct text of ``docs`` (row, doc_id, text).
 
     ``node`` is ``text_node()`` of the text; ``group_id`` the smallest doc_id among all
-    documents whose texts are linked, directly or through others.  Shingles are weighted
+    documents whose texts are linked, directly or through others, and ``first_row`` the
+    smallest ``row`` that has it.  Shingles are weighted
     by 1 + ln(count) for the signatures; links need a Jaccard similarity of the shingle
     sets of ``min_jaccard`` or more.
     """
-    texts = docs.select(text_node().alias("node"), "doc_id", "text")
+    texts = docs.select(text_node().alias("node"), "text", F.struct(
+        F.isnull("doc_id").alias("unnamed"), "doc_id", "row").alias("place"))
     distinct = scratch.write(texts.where("text IS NOT NULL").groupBy("node").agg(F.first("text").alias("text"))
                              .select("node", "text").mapInArrow(_signed, "node long, keys array<long>, text string"))
     parts = group_similar(scratch, distinct, word_shingles, min_jaccard)
-    firsts = scratch.write(texts.groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    firsts = scratch.write(texts.groupBy("node").agg(F.min("place").alias("place"))
                            .join(parts, "node", "left")
-                           .select("node", "first_id", F.coalesce("component", "node").alias("part")))
-    groups = scratch.write(firsts.groupBy("part").agg(F.min("first_id").alias("group_id")))
-    return scratch.write(firsts.join(groups, "part").select("node", "group_id"))
+                           .select("node", "place", F.coalesce("component", "node").alias("part")))
+    groups = scratch.write(firsts.groupBy("part").agg(F.min("place").alias("first")))
+    return scratch.write(firsts.join(groups, "part").select(
+        "node", F.col("first.doc_id").alias("group_id"), F.col("first.row").alias("first_row")))
 
 
 def text_node():
@@ -114,15 +117,17 @@ def mark_near_duplicates(scratch: Scratch, docs: DataFrame, min_jaccard: float =
     """``docs`` with group_id (smallest doc_id of the group) and kept (this document stays).
 
     Texts without any word resemble nothing: their documents stay, each in a group of
-    its own.  A NULL doc_id counts as larger than all others and stays only if its text
-    resembles no other.  Rows that repeat doc_id and text stay or go together.
+    its own.  Of every other group exactly one row stays, also if rows repeat a doc_id.
+    A NULL doc_id counts as larger than all others.
     """
-    groups = near_duplicate_groups(scratch, docs, min_jaccard)
     blank = F.coalesce(F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")), F.lit(0)) == 0
-    group = F.when(F.col("blank"), F.col("doc.doc_id")).otherwise(F.col("group_id"))
-    return (docs.select(F.struct("*").alias("doc"), text_node().alias("node"), blank.alias("blank"))
-            .join(groups, "node", "left")
-            .select("doc", group.alias("group_id"), (F.col("blank") | F.col("doc.doc_id").eqNullSafe(group)).alias("kept")))
+    # written once, so that every later step sees the same row numbers
+    rows = scratch.write(docs.select(F.struct("*").alias("doc"), text_node().alias("node"), blank.alias("blank"),
+                                     F.monotonically_increasing_id().alias("row")))
+    groups = near_duplicate_groups(scratch, rows.select("row", "doc.doc_id", "doc.text"), min_jaccard)
+    return (rows.join(groups, "node", "left")
+            .select("doc", F.when(F.col("blank"), F.col("doc.doc_id")).otherwise(F.col("group_id")).alias("group_id"),
+                    (F.col("blank") | (F.col("row") == F.col("first_row"))).alias("kept")))
 
 
 def grouped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,6 +102,12 @@ def test_near_duplicates_form_groups_and_blank_texts_stay(docs, scratch):
         assert all(rows[i] == (i, True) for i in rows if i not in (1, 2, 7))
 
 
+def test_one_row_stays_of_repeated_rows(spark, scratch):
+    rows = [(1, BASE), (2, NEAR), (1, BASE), (None, PASSAGE), (None, PASSAGE), (3, ""), (3, "")]
+    found = near_dedup.mark_near_duplicates(scratch, spark.createDataFrame(rows, "doc_id long, text string")).where("kept").collect()
+    assert Counter((r.doc.doc_id, r.doc.text) for r in found) == {(1, BASE): 1, (None, PASSAGE): 1, (3, ""): 2}
+
+
 def test_every_pair_in_a_crowded_bucket_is_compared(spark, scratch):
     # half of each text is the same everywhere; only the two of a pair are similar
     shared = words(40)
