@@ -107,7 +107,6 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
 
     likely = scratch.write(signed.select("node", "keys", "text").mapInArrow(
         shared_keys, "node long, keys array<long>, text string, size long, " + ", ".join(f"{m} long" for m in MARKS)))
-    texts = likely.select("node", "text")
 
     def verified(batches):
         for batch in (b.slice(lo, PAIRS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, PAIRS_AT_ONCE)):
@@ -123,6 +122,19 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
         pairs = scratch.write(
             members.where("leads").alias("a").join(members.alias("b"), met & may_be_similar(min_jaccard))
             .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).distinct())
+
+        def twice(batch):       # every node counts as repeated, so the sketch knows them all
+            nodes = np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()]).view(np.uint64)
+            yield np.concatenate([nodes, nodes])
+
+        paired = find_maybe_repeated(pairs, twice, SKETCH_BITS)
+
+        def in_pairs(batches):
+            for batch in batches:
+                yield batch.filter(pa.array(paired(batch["node"].to_numpy().view(np.uint64))))
+
+        # few texts are in a pair, and the others need not be shuffled
+        texts = likely.select("node", "text").mapInArrow(in_pairs, "node long, text string")
         return scratch.write(
             pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
