@@ -3,7 +3,7 @@
 The Jaccard similarity of a short item and a long document is close to nothing, so
 items are partitioned by size, and every document is searched once per partition in
 overlapping windows of a matching size.  An item always lies in one window whole, and
-then shares at least a fifth of its shingles; one equal MinHash value of 32 makes the
+then shares at least a fifth of its shingles; one equal MinHash value of 48 makes the
 pair a candidate.  Candidates are verified by exact containment in the whole document.
 """
 
@@ -22,7 +22,7 @@ from ledgerloom.llm.scratch import Scratch
 from ledgerloom.sources.tables import read_table
 
 MIN_CONTAINMENT = 0.8
-HASHES = 32
+HASHES = 48
 SKETCH_BITS = 27
 FACTORS = rolling.mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 

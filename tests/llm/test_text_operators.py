@@ -145,6 +145,11 @@ def test_items_are_found_inside_long_documents(spark, docs, scratch):
     assert not decontamination.find_benchmark_items(scratch, docs, items.limit(0)).collect()
 
 
+def test_few_items_at_the_edge_of_their_size_class_are_missed():
+    # such an item, 80% contained, shares about 19% of the shingles of its window
+    assert (1 - 0.19) ** decontamination.HASHES < 1e-4
+
+
 def test_bins_keep_capacity_sources_and_clusters(docs):
     rows = packing.pack_texts(docs, capacity=300, per_source=2, block_rows=1000).collect()
     sizes = {i: len(t.split()) for i, t in text_of(docs).items()}
