@@ -2,9 +2,8 @@
 
 Both file kinds are parsed once; accepted rows and rejected lines are two
 filters of the same parsed frame.  The write path appends accepted rows to
-staging and rejected lines (with their first failing reason) to a reject
-table, and reports lines read, accepted and rejected per file from the same
-parsed data.
+staging, rejected lines (with their first failing reason) to a reject table, and
+lines read, accepted and rejected per file to a report table.
 """
 
 from __future__ import annotations
@@ -44,24 +43,27 @@ def reason_counts(parsed: DataFrame, kind: str) -> DataFrame:
             .select(F.lit(kind).alias("kind"), "reason", "lines", "files"))
 
 
-def write_status_files(warehouse, parsed: DataFrame) -> DataFrame:
-    """Append accepted extract rows to staging and rejects to the reject table.
+def _load(warehouse: Warehouse, parsed: DataFrame, kind: str, spec: schemas.TableSpec, columns) -> DataFrame:
+    """The parsed lines are written first, so that all three tables come from one parse."""
+    with warehouse.temporary():
+        parsed = warehouse.persist(parsed, f"parsed_{kind}_lines")
+        warehouse.append(spec, C.accepted(parsed, columns))
+        warehouse.append(schemas.REJECTS, C.rejected(parsed), name=f"rejected_{kind}_lines")
+        warehouse.append(schemas.FILE_REPORTS, file_report(parsed, kind))
+    return warehouse.table(schemas.FILE_REPORTS).where(F.col("kind") == kind)
 
-    Returns the per-file report.  The parsed frame is checkpointed first so
-    the three outputs come from one parse, even if an executor is lost.
+
+def write_status_files(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    """Append accepted extract rows to staging, rejects to the reject table, and a report per file.
+
+    Returns the reports of all extract files loaded so far.
     """
-    parsed = warehouse.persist(parsed, "parsed_status_lines")
-    warehouse.append(schemas.STATUS_LINE_TABLE, C.accepted(parsed, C.STATUS_TYPED))
-    warehouse.append(schemas.REJECTS, C.rejected(parsed), name="rejected_status_lines")
-    return file_report(parsed, "status")
-
-
-def write_rate_files(warehouse, parsed: DataFrame) -> DataFrame:
-    """Append accepted rate rows to the rate staging table and rejects to quarantine."""
-    parsed = warehouse.persist(parsed, "parsed_rate_lines")
-    warehouse.append(schemas.RATE_LINE_TABLE, C.accepted(parsed, C.RATE_TYPED))
-    warehouse.append(schemas.REJECTS, C.rejected(parsed), name="rejected_rate_lines")
-    return file_report(parsed, "rate")
+    return _load(warehouse, parsed, "status", schemas.STATUS_LINE_TABLE, C.STATUS_TYPED)
+
+
+def write_rate_files(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    """Like :func:`write_status_files`, for rate files."""
+    return _load(warehouse, parsed, "rate", schemas.RATE_LINE_TABLE, C.RATE_TYPED)
 
 
 # -- query entry points -----------------------------------------------------------------------

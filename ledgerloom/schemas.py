@@ -166,4 +166,9 @@ REJECTS = TableSpec(
     (("source_file", TEXT), ("line_no", BIGINT), ("raw_line", TEXT), ("reason", TEXT)),
     key=("source_file", "line_no"))
 
+FILE_REPORTS = TableSpec(
+    "file_load_reports",
+    (("source_file", TEXT), ("kind", TEXT), ("lines_read", BIGINT), ("lines_accepted", BIGINT),
+     ("lines_rejected", BIGINT), ("first_reject_line", BIGINT)))
+
 ALL_INPUTS = {spec.name: spec for spec in (STATUS_LOG, EXCHANGE_RATES, METRICS) + WAREHOUSE_TABLES}

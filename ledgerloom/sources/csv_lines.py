@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import join_path
 
-# A comma splits fields when an even number of quotes follows it.
-FIELD_BREAK = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A comma and the field after it; commas between quotes belong to the field.  A quote without
+# a partner is an ordinary character.  Possessive matching takes one pass and no stack.
+FIELD = r',((?:[^",]++|"[^"]*+")*+(?=,|\z)|[^,]*+)'
 
 INTEGER = r"^-?[0-9]+$"
 TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
@@ -35,42 +36,27 @@ STATUS_REASONS = ("empty", "field_count", "missing_text", "bad_integer", "bad_ti
 RATE_REASONS = ("empty", "field_count", "bad_integer", "bad_timestamp", "bad_rate", "rate_range")
 
 
-def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Lines of text files as ``(source_file, line_no, raw_line)``.
-
-    ``wholetext`` keeps each file in one record so lines keep their numbers
-    and trailing carriage returns; the split happens on executors.  One file
-    is one task, which suits daily extract files; very large single files are
-    better landed through :func:`ledgerloom.sources.jdbc` or Parquet.
-    """
-    files = spark.read.option("wholetext", "true").text(paths)
-    split = files.select(F.input_file_name().alias("source_file"),
-                         F.split(F.col("value"), "\n").alias("lines"))
-    exploded = split.select("source_file", F.size("lines").alias("n"),
-                            F.posexplode("lines").alias("pos", "raw_line"))
-    # the empty piece after a final line break is not a line
-    last_empty = (F.col("pos") == F.col("n") - 1) & (F.col("raw_line") == "")
-    return exploded.filter(~last_empty).select(
-        "source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "raw_line")
-
-
 def _clean(raw: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(raw, r"\r\z", "")
+    return F.when(raw.endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(raw)
+
 
+def _unquote(field: Column) -> Column:
+    wrapped = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+    return F.when(wrapped, F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))).otherwise(field)
 
-def tokenize(lines: DataFrame) -> DataFrame:
+
+def tokenize(lines: DataFrame, trimmed: bool = False) -> DataFrame:
     """Adds ``line`` (cleaned text), ``fields`` (array of strings) and ``n_fields``.
 
     A field in double quotes loses them, may hold commas, and doubles its inner
-    quotes.  Empty fields count like any other, quoted line or not.
+    quotes.  Empty fields count like any other, quoted line or not.  With ``trimmed``,
+    spaces around a field, quoted or not, are no part of it.
     """
-    quoted = F.col("line").contains('"')
-    unquoted = F.transform(F.split("line", FIELD_BREAK, -1), lambda x: F.when(
-        x.rlike(r'\A"[\s\S]*"\z') & (F.length(x) > 1),
-        F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+    parts = F.when(F.col("line").contains('"'), F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(FIELD), F.lit(1))
+                   ).otherwise(F.split("line", ",", -1))
     return (lines.withColumn("line", _clean(F.col("raw_line")))
-            .withColumn("fields", F.when(quoted, unquoted).otherwise(F.split("line", ",", -1)))
+            .withColumn("fields", F.transform(parts, lambda x: _unquote(F.trim(x) if trimmed else x)))
             .withColumn("n_fields", F.size("fields")))
 
 
@@ -125,17 +111,11 @@ def parse_status_lines(lines: DataFrame) -> DataFrame:
     return t.select("source_file", "line_no", "raw_line", reason.alias("reason"), *typed)
 
 
-def _strip_field(text: Column) -> Column:
-    trimmed = F.trim(text)
-    body = F.regexp_extract(trimmed, '^"(.*)"$', 1)
-    return F.when(trimmed.rlike('^".*"$'), F.regexp_replace(body, '""', '"')).otherwise(trimmed)
-
-
 def parse_rate_lines(lines: DataFrame) -> DataFrame:
     """Rate lines with typed fields in table order and ``reason`` (NULL when accepted)."""
-    t = tokenize(lines)
+    t = tokenize(lines, trimmed=True)
     four = F.col("n_fields") == 4
-    f = [_strip_field(_field(i)) for i in range(4)]
+    f = [_field(i) for i in range(4)]
     bad_integer = ~(F.coalesce(_is_integer(f[0]), F.lit(False))
                     & F.coalesce(_is_integer(f[1]), F.lit(False)))
     ts = _to_timestamp(f[2])
