@@ -58,7 +58,7 @@ def _log(wh: Warehouse, days: DataFrame, at: dt.datetime) -> None:
         ts_lit(at).alias("published_at")), "publications"))
 
 
-def restore_as_of(wh: Warehouse, version_rows: DataFrame, first, last, moment, at: dt.datetime) -> list[dt.date]:
+def restore_as_of(wh: Warehouse, first, last, moment, at: dt.datetime) -> list[dt.date]:
     """Put each day of the range back to the version that was live at ``moment``; returns these days.
 
     The replaced versions stay in their folders, and each restored day is logged as
@@ -70,7 +70,7 @@ def restore_as_of(wh: Warehouse, version_rows: DataFrame, first, last, moment, a
         .groupBy("date_update").agg(F.max_by("folder", F.struct("published_at", "publication_id")).alias("folder")),
         "restored_versions")
     days = [r.date_update for r in chosen.select("date_update").collect()]      # days of the range at most
-    publish_days(wh, schemas.METRICS, chosen.join(version_rows, "folder").select(*schemas.METRICS.names), days)
+    publish_days(wh, schemas.METRICS, chosen.join(wh.table(schemas.MART_VERSIONS), "folder").select(*schemas.METRICS.names), days)
     _log(wh, chosen, at)
     return days
 
@@ -90,13 +90,18 @@ def stale_days(publications: DataFrame, facts: DataFrame, rate_facts: DataFrame,
 
 def refresh_stale_days(wh: Warehouse, facts: DataFrame, rate_facts: DataFrame, currencies: DataFrame,
                        at: dt.datetime) -> list[dt.date]:
-    """Recompute the stale days in one pass and publish each; returns these days."""
+    """Recompute the stale days in one pass and publish each; returns these days.
+
+    What was published is kept as a version of its own, so that it can be restored later.
+    """
     stale = wh.persist(stale_days(wh.table(schemas.PUBLICATIONS), facts, rate_facts, currencies), "stale_days")
     days = sorted(r.date_update for r in stale.collect())       # calendar days, never rows
     if days:
         rows = global_metrics(facts, currencies, rate_facts, days[0], days[-1])
         publish_days(wh, schemas.METRICS, rows, days)
-        _log(wh, stale.withColumn("folder", F.concat(F.lit("refresh-"), F.lit(at.isoformat()))), at)
+        versions = stale.withColumn("folder", F.concat_ws("/", "date_update", F.lit(f"refresh-{at.isoformat()}")))
+        wh.append(schemas.MART_VERSIONS, wh.table(schemas.METRICS).join(versions, "date_update"))
+        _log(wh, versions, at)
     return days
 
 
@@ -104,6 +109,7 @@ def _published(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, Tables]
     t, wh = Tables(spark, tables_dir), Warehouse(spark)
     wh.seed(schemas.METRICS, t.metrics_live)
     wh.attach(schemas.PUBLICATIONS, t.mart_publications)
+    wh.attach(schemas.MART_VERSIONS, t.mart_version_rows)
     return wh, t
 
 
@@ -116,8 +122,8 @@ def mart_day_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mart_restore_as_of(spark: SparkSession, tables_dir: str, first=DEFAULT_RESTORE_FIRST, last=DEFAULT_RESTORE_LAST,
                        moment=DEFAULT_RESTORE_AT) -> DataFrame:
     """The whole live mart after rolling a range of days back to a moment."""
-    wh, t = _published(spark, tables_dir)
-    restore_as_of(wh, t.mart_version_rows, first, last, as_timestamp(moment), dt.datetime.now(dt.UTC).replace(tzinfo=None))
+    wh, _ = _published(spark, tables_dir)
+    restore_as_of(wh, first, last, as_timestamp(moment), dt.datetime.now(dt.UTC).replace(tzinfo=None))
     return wh.table(schemas.METRICS)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerloom import schemas
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.windows import date_lit, days_between, is_midnight, range_closed, run_dates
+from ledgerloom.operators.identity import separate_ids
 from ledgerloom.operators.relational import absent_from, union_all, with_audit
 from ledgerloom.plans import warehouse as W
 from ledgerloom.plans.backfill import tag_runs
@@ -27,8 +28,6 @@ from ledgerloom.sources.tables import Tables
 
 DEFAULT_PLAN_FIRST = dt.date(2025, 3, 1)
 DEFAULT_PLAN_LAST = dt.date(2025, 5, 15)
-# Nothing looks up the ids of these tables.
-FACTS = (schemas.RATE_FACTS.name, schemas.AMOUNT_STATUS.name)
 
 
 @dataclass
@@ -63,10 +62,6 @@ def settle(wh: Warehouse, spec: schemas.TableSpec, candidates: DataFrame, target
                .agg(F.min(version).alias("version"), F.max(version).alias("other"), F.bool_or(broken).alias("broken"))
                .select(*key, "run", "version", (F.col("broken") | (F.col("version") != F.col("other"))).alias("faulty")))
     new = absent_from(per_run, target, key, null_safe)
-    if spec.name not in FACTS:      # an id that stands for another member already is a fault as well
-        taken = target.select(F.col(spec.key[0]).alias("taken")).distinct()
-        new = (new.join(taken, surrogate_key(*key) == F.col("taken"), "left")
-               .withColumn("faulty", F.col("faulty") | F.col("taken").isNotNull()).drop("taken"))
     new = wh.persist(new, f"{spec.name}-candidates")
     patterns = (new.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("run", "faulty"))).alias("runs"))
                 .where(F.exists("runs", lambda r: r["faulty"])).select("runs").distinct())
@@ -88,8 +83,9 @@ def settle_range(wh: Warehouse, staging: DataFrame, rates: DataFrame, first, las
 
     def finish(spec, batch: RangeBatch, id_col: str, id_parts: tuple[str, ...]) -> None:
         rows = with_audit(batch.rows.withColumn(id_col, surrogate_key(*id_parts)), audit.load_ts, audit.load_src)
-        done[spec.name] = RangeBatch(wh.persist(rows.select(*spec.names, "run"), f"{spec.name}-range"),
-                                     batch.failed, batch.skipped)
+        rows = separate_ids(wh.persist(rows.select(*spec.names, "run"), f"{spec.name}-range"), given[spec.name], spec,
+                            lambda df: wh.persist(df, f"{spec.name}-range"))
+        done[spec.name] = RangeBatch(rows, batch.failed, batch.skipped)
 
     def known(name: str, *cols: str) -> DataFrame:
         """Given and new members, with the first run that can look them up."""

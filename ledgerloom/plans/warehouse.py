@@ -22,6 +22,7 @@ from ledgerloom import schemas
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.windows import RunWindow, as_timestamp
 from ledgerloom.operators.checks import enforce
+from ledgerloom.operators.identity import separate_ids
 from ledgerloom.operators.relational import absent_from, with_audit
 from ledgerloom.sources.tables import Tables
 
@@ -29,8 +30,9 @@ DEFAULT_DAY = dt.date(2025, 3, 5)
 DEFAULT_LOAD_TS = dt.datetime(2025, 6, 1)
 DEFAULT_LOAD_SRC = "pg-extract"
 
-FACT_KEY = ("transaction_id", "account_from", "account_to", "currency_id", "transaction_status")
-RATE_KEY = ("currency_id", "currency_id_with", "update_dt")
+FACT_KEY = schemas.NATURAL_KEYS["wh_amount_status"]
+RATE_KEY = schemas.NATURAL_KEYS["wh_rate_facts"]
+LOAD_SRC_WIDTH = 20
 
 
 @dataclass(frozen=True)
@@ -40,17 +42,22 @@ class Audit:
     load_ts: dt.datetime = DEFAULT_LOAD_TS
     load_src: str = DEFAULT_LOAD_SRC
 
+    def __post_init__(self):
+        if len(self.load_src.encode()) > LOAD_SRC_WIDTH:
+            raise ValueError(f"load source {self.load_src!r} is over {LOAD_SRC_WIDTH} bytes wide")
+
 
 @dataclass
 class Batch:
-    """New rows of one table and the rules they must pass before appending."""
+    """Rows that ``target`` lacks, and the rules they must pass before appending."""
 
-    table: str
+    spec: schemas.TableSpec
     rows: DataFrame
+    target: DataFrame
     rules: dict = field(default_factory=dict)
 
     def checked(self) -> DataFrame:
-        return enforce(self.table, self.rows, **self.rules)
+        return enforce(self.spec.name, separate_ids(self.rows, self.target, self.spec), **self.rules)
 
 
 def positive(col: str):
@@ -78,7 +85,7 @@ def dim_accounts(staging: DataFrame, accounts: DataFrame, window: RunWindow,
     new = absent_from(numbers, accounts, ["account_number"])
     rows = with_audit(new.select(surrogate_key("account_number").alias("account_id"),
                                  "account_number"), audit.load_ts, audit.load_src)
-    return Batch(schemas.ACCOUNTS.name, rows, {"key": ("account_id",), "target": accounts})
+    return Batch(schemas.ACCOUNTS, rows, accounts, {"key": ("account_id",)})
 
 
 def _named_dimension(staging: DataFrame, target: DataFrame, window: RunWindow, audit: Audit,
@@ -87,8 +94,8 @@ def _named_dimension(staging: DataFrame, target: DataFrame, window: RunWindow, a
     new = absent_from(names, target, [name_col])
     rows = with_audit(new.select(surrogate_key(name_col).alias(id_col), name_col),
                       audit.load_ts, audit.load_src)
-    return Batch(spec.name, rows, {"key": (id_col,), "not_null": (name_col,),
-                                   "widths": {name_col: spec.widths[name_col]}, "target": target})
+    return Batch(spec, rows, target, {"key": (id_col,), "not_null": (name_col,),
+                                      "widths": {name_col: spec.widths[name_col]}})
 
 
 def dim_countries(staging: DataFrame, countries: DataFrame, window: RunWindow,
@@ -120,8 +127,7 @@ def dim_currencies(staging: DataFrame, rates: DataFrame, currencies: DataFrame,
     new = absent_from(codes, currencies, ["currency_code"])
     rows = with_audit(new.select(surrogate_key("currency_code").alias("currency_id"),
                                  "currency_code"), audit.load_ts, audit.load_src)
-    return Batch(schemas.CURRENCIES.name, rows, {"key": ("currency_id",),
-                                                 "not_null": ("currency_code",), "target": currencies})
+    return Batch(schemas.CURRENCIES, rows, currencies, {"key": ("currency_id",), "not_null": ("currency_code",)})
 
 
 def dim_operations(staging: DataFrame, types: DataFrame, operations: DataFrame,
@@ -143,9 +149,9 @@ def dim_operations(staging: DataFrame, types: DataFrame, operations: DataFrame,
                                  "operation_id", "trans_type_id",
                                  F.col("transaction_dt").alias("trans_start_ts")),
                       audit.load_ts, audit.load_src)
-    return Batch(schemas.OPERATIONS.name, rows,
+    return Batch(schemas.OPERATIONS, rows, operations,
                  {"key": ("transaction_id",), "conflict_key": ("operation_id",),
-                  "widths": {"operation_id": 60}, "target": operations})
+                  "widths": {"operation_id": 60}})
 
 
 # -- facts ------------------------------------------------------------------------------------
@@ -173,7 +179,7 @@ def fact_rates(rates: DataFrame, currencies: DataFrame, rate_facts: DataFrame,
     new = absent_from(resolved, rate_facts, list(RATE_KEY))
     rows = with_audit(new.select(surrogate_key(*RATE_KEY).alias("id"), *RATE_KEY,
                                  "currency_with_div"), audit.load_ts, audit.load_src)
-    return Batch(schemas.RATE_FACTS.name, rows,
+    return Batch(schemas.RATE_FACTS, rows, rate_facts,
                  {"key": ("id",), "conflict_key": RATE_KEY, "not_null": ("currency_with_div",)})
 
 
@@ -230,7 +236,7 @@ def fact_status(staging: DataFrame, operations: DataFrame, accounts: DataFrame,
                                  "account_from", "account_to", "currency_id", "country_id",
                                  "transaction_dt", "amount", "transaction_status"),
                       audit.load_ts, audit.load_src)
-    return Batch(schemas.AMOUNT_STATUS.name, rows,
+    return Batch(schemas.AMOUNT_STATUS, rows, amount_status,
                  {"key": ("id",), "conflict_key": FACT_KEY, "not_null": ("amount",),
                   "widths": {"transaction_status": 30}})
 

@@ -146,10 +146,20 @@ PUBLICATIONS = TableSpec(
     (("publication_id", BIGINT), ("date_update", DATE), ("folder", TEXT), ("published_at", TS)),
     key=("publication_id",), sort_by=("publication_id",))
 
-# Natural key of each dimension, used by the append-only-new loads.
+# The rows of every published version of a mart day; a version is named by its folder.
+MART_VERSIONS = TableSpec(
+    "mart_version_rows", (("folder", TEXT),) + METRICS.columns[1:], key=("folder", "currency_from"), sort_by=("folder",))
+
 WAREHOUSE_TABLES = (ACCOUNTS, COUNTRIES, CURRENCIES, TRANS_TYPES, OPERATIONS, RATE_FACTS,
                     AMOUNT_STATUS)
 
+# What tells one member or fact from another; a load appends only those that are not there yet.
+NATURAL_KEYS = {
+    "wh_accounts": ("account_number",), "wh_countries": ("country_name",), "wh_currencies": ("currency_code",),
+    "wh_trans_types": ("trans_type",), "wh_operations": ("operation_id",),
+    "wh_rate_facts": ("currency_id", "currency_id_with", "update_dt"),
+    "wh_amount_status": ("transaction_id", "account_from", "account_to", "currency_id", "transaction_status")}
+
 STATUS_LINE_TABLE = TableSpec(
     "staged_status_lines", (("source_file", TEXT), ("line_no", BIGINT)) + STATUS_COLUMNS,
     key=("source_file", "line_no"), partition_by=("day",), sort_by=("source_file", "line_no"),

@@ -1,106 +1,55 @@
 """Warehouse loads and mart publishing driven by the status stream.
 
-Each micro-batch is staged first: rows with missing fields are left out.  Days that
-break a rule of the warehouse (text over its width, two versions of one fact, start or
-rate) are held back.  The other days are loaded as one run, which appends
-only new keys, so a replayed batch adds nothing.  Only if all loads succeed are these
-days of the mart recomputed and swapped in.
+The days of a micro-batch are loaded in one pass, with the result of loading them one by
+one.  A day whose loads do not all succeed is not published, and its rows are held in a
+table: every later batch tries them again, for example once a missing rate has arrived.
+Loads append only new keys, so a replayed batch adds nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.functions.windows import RunWindow
-from ledgerloom.plans.jobs import SPECS, fully_loaded, load_warehouse_day, seed_warehouse
-from ledgerloom.plans.publish import refresh_mart
+from ledgerloom.plans.jobs import SPECS, seed_warehouse
+from ledgerloom.plans.mart import global_metrics
 from ledgerloom.plans.quality import any_null
+from ledgerloom.plans.range_load import load_warehouse_range
 from ledgerloom.session import join_path
 from ledgerloom.sinks.catalog import Warehouse
+from ledgerloom.sinks.publish import publish_days
 from ledgerloom.sources.tables import Tables
 from ledgerloom.streaming.source import status_stream
 
-
-# What tells one warehouse fact from another, in the log's own columns.
-FACT = ("operation_id", "account_number_from", "account_number_to", "currency_code", "status")
-
-
-def _differing(rows: DataFrame, keys: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
-    """Days on which rows with the same keys differ in their values."""
-    version = F.struct(*values)
-    return (rows.groupBy("day", *keys).agg(F.min(version).alias("low"), F.max(version).alias("high"))
-            .where("low != high").select("day"))
-
-
-def faulty_days(staged: DataFrame) -> DataFrame:
-    """Days whose rows the warehouse would refuse, one row per day.  ``staged`` has a column day."""
-    wide = staged.where((F.octet_length("operation_id") > 60) | (F.octet_length("country") > 30)).select("day")
-    starts = _differing(staged.where("status = 'queued'"), ("operation_id",), ("transaction_type", "transaction_dt"))
-    facts = _differing(staged.where("account_number_from > 0 AND account_number_to > 0"), FACT,
-                       ("transaction_dt", "amount", "country"))
-    return wide.union(starts).union(facts).distinct()
-
-
-def faulty_rate_days(rates: DataFrame) -> DataFrame:
-    """Days with a missing rate value, or two rates for one pair of currencies."""
-    dated = rates.withColumn("day", F.to_date("date_update"))
-    pair = ("currency_code", "currency_code_with")
-    return dated.where("currency_with_div IS NULL").select("day").union(
-        _differing(dated, pair, ("currency_with_div",))).distinct()
-
-
-def first_versions(staged: DataFrame) -> DataFrame:
-    """Rows of the first day that holds a fact, or an operation's start: what a load
-    day by day would take, as it skips what the warehouse already has."""
-    first = F.min("day").over(Window.partitionBy(*FACT))
-    started = F.min(F.when(F.col("status") == "queued", F.col("day"))).over(Window.partitionBy("operation_id"))
-    return (staged.withColumn("first_day", first).withColumn("start_day", started)
-            .where("day = first_day AND (status != 'queued' OR day = start_day)").drop("first_day", "start_day"))
+HELD_ROWS = schemas.TableSpec("held_status_rows", schemas.STAGED_STATUS.columns, partition_by=("day",), sort_by=("operation_id",))
 
 
 def process_batch(wh: Warehouse, rates: DataFrame, batch: DataFrame) -> dict[str, str]:
-    """Load and publish one micro-batch; returns the outcome of every day it touches."""
-    with wh.temporary():
-        return _process(wh, rates, batch)
-
+    """Load and publish a micro-batch with the rows held so far; returns each day's outcome.
 
-def _process(wh: Warehouse, rates: DataFrame, batch: DataFrame) -> dict[str, str]:
-    staged = wh.persist(batch.where(~any_null(schemas.STATUS_FIELDS))
-                        .withColumn("day", F.to_date("transaction_dt")), "stream_batch")
-    # days only, never rows; a day also takes the rates of the midnight that ends it
-    no_rates = {r.day for r in faulty_rate_days(rates).collect()}
-    held = {r.day for r in faulty_days(staged).collect()} | no_rates | {d - dt.timedelta(1) for d in no_rates}
-    days = sorted(r.day for r in staged.select("day").distinct().collect())
-    good = [d for d in days if d not in held]
-    outcome = {d.isoformat(): "held back" for d in days if d in held}
-    if good:
-        rows = first_versions(staged.where(F.col("day").isin(good))).drop("day")
-        usable = rates.where(~F.to_date("date_update").isin(list(no_rates))) if no_rates else rates
-        loads = load_warehouse_day(wh, rows, usable, RunWindow.of(good[0], good[-1]), on_error="report")
-        done = fully_loaded(loads)
-        failed = ", ".join(name for name, (state, _) in loads.items() if state == "failed")
-        outcome |= {d.isoformat(): "published" if done else f"failed: {failed}" for d in good}
-        if done:
-            refresh_days(wh, good)
-    return outcome
-
-
-def refresh_days(wh: Warehouse, days: list) -> None:
-    """Recompute and swap in the given days of the mart, gap by gap."""
-    runs: list[list] = []
-    for day in days:
-        if runs and (day - runs[-1][-1]).days == 1:
-            runs[-1].append(day)
-        else:
-            runs.append([day])
-    for run in runs:
-        refresh_mart(wh, wh.table(SPECS["wh_amount_status"]), wh.table(SPECS["wh_currencies"]),
-                     wh.table(SPECS["wh_rate_facts"]), run[0], run[-1])
+    Rows with missing fields are left out.  An empty batch only tries the held rows again.
+    """
+    with wh.temporary():
+        wh.ensure(HELD_ROWS)
+        complete = batch.where(~any_null(schemas.STATUS_FIELDS)).withColumn("day", F.to_date("transaction_dt"))
+        staged = wh.persist(complete.unionByName(wh.table(HELD_ROWS)).distinct(), "stream_batch")
+        days = sorted(r.day for r in staged.select("day").distinct().collect())     # days, never rows
+        if not days:
+            return {}
+        loads = load_warehouse_range(wh, staged.drop("day"), rates, days[0], days[-1]).where("outcome != 'loaded'")
+        failed = {r.run_date: r.tables for r in loads.groupBy("run_date").agg(
+            F.array_join(F.sort_array(F.collect_list(F.when(F.col("outcome") == "failed", F.col("table_name")))), ", ")
+            .alias("tables")).collect()}
+        good = [d for d in days if d not in failed]
+        facts, currencies, rate_facts = (wh.table(SPECS[n]) for n in ("wh_amount_status", "wh_currencies", "wh_rate_facts"))
+        if good:
+            publish_days(wh, schemas.METRICS, global_metrics(facts, currencies, rate_facts, good[0], good[-1]), good)
+        # days that were held and have now been loaded end with no rows here
+        publish_days(wh, HELD_ROWS, staged.where(F.col("day").isin([d for d in days if d in failed])), days)
+        return {d.isoformat(): f"held back: {failed[d]}" if d in failed else "published" for d in days}
 
 
 def run_warehouse_stream(spark: SparkSession, source_folder: str, wh: Warehouse,

@@ -47,7 +47,7 @@ def test_range_load_leaves_no_temporary_files(spark, tmp_path):
     assert not list((tmp_path / "warehouse" / "_persist").iterdir())
 
 
-def test_an_id_held_by_another_account_fails_both_loads(spark):
+def test_an_id_held_by_another_account_does_not_stop_either_load(spark):
     t = Tables(spark, str(data_root() / "sf0.001"))
     new = dim_accounts(t.payment_status_log, t.wh_accounts, RunWindow.of("2025-03-05")).rows
     # made up for this test: the id of an account to come already stands for number 7
@@ -61,4 +61,6 @@ def test_an_id_held_by_another_account_fails_both_loads(spark):
             outcomes.append({r.table_name: (r.outcome, r.rows_added) for r in report.collect()})
         else:
             outcomes.append(load_warehouse_day(wh, t.payment_status_log, t.exchange_rates, "2025-03-05", on_error="report"))
-    assert outcomes[0] == outcomes[1] and outcomes[0]["wh_accounts"] == ("failed", 0)
+        ids = [r.account_id for r in wh.table(SPECS["wh_accounts"]).collect()]
+        assert len(set(ids)) == len(ids)
+    assert outcomes[0] == outcomes[1] and outcomes[0]["wh_accounts"] == ("loaded", new.count())
