@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
-from ledgerloom.llm.repeats import find_maybe_repeated
+from ledgerloom.llm.repeats import find_maybe_repeated, sketch_bits
 from ledgerloom.llm.scratch import Scratch
 
-SKETCH_BITS = 27
 PAIRS_AT_ONCE = 500
 LEAD_GROWTH = 64            # so many times more members of a bucket lead in each further round
 MARKS = [f"mark_{i}" for i in range(4)]     # 64 bits each
@@ -87,7 +86,8 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
     def keys_of(batch):
         yield batch["keys"].flatten().to_numpy().view(np.uint64)
 
-    maybe = find_maybe_repeated(signed.select("keys"), keys_of, SKETCH_BITS)
+    keys = signed.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
+    maybe = find_maybe_repeated(signed.select("keys"), keys_of, sketch_bits(keys))
 
     def shared_keys(batches):
         for batch in batches:
@@ -107,6 +107,7 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
 
     likely = scratch.write(signed.select("node", "keys", "text").mapInArrow(
         shared_keys, "node long, keys array<long>, text string, size long, " + ", ".join(f"{m} long" for m in MARKS)))
+    maybe.release()
 
     def verified(batches):
         for batch in (b.slice(lo, PAIRS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, PAIRS_AT_ONCE)):
@@ -123,22 +124,16 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
             members.where("leads").alias("a").join(members.alias("b"), met & may_be_similar(min_jaccard))
             .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).distinct())
 
-        def twice(batch):       # every node counts as repeated, so the sketch knows them all
-            nodes = np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()]).view(np.uint64)
-            yield np.concatenate([nodes, nodes])
-
-        paired = find_maybe_repeated(pairs, twice, SKETCH_BITS)
-
-        def in_pairs(batches):
-            for batch in batches:
-                yield batch.filter(pa.array(paired(batch["node"].to_numpy().view(np.uint64))))
-
         # few texts are in a pair, and the others need not be shuffled
-        texts = likely.select("node", "text").mapInArrow(in_pairs, "node long, text string")
-        return scratch.write(
+        paired = scratch.write(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        texts = likely.select("node", "text").join(paired, "node", "left_semi")
+        found = scratch.write(
             pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(verified, "a long, b long"))
+        scratch.drop(pairs)
+        scratch.drop(paired)
+        return found
 
     bands = likely.select(F.explode("keys").alias("key"), "node", "size", *MARKS)
     buckets = scratch.write(bands.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
@@ -146,10 +141,11 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
     members = scratch.write(bands.join(buckets, "key").withColumn("part", F.col("node"))
                             .withColumn("leads", F.col("node") == F.col("low")).drop("low"))
     links, one_in = links_of_leaders(members), 1 << 60
+    scratch.drop(buckets)
     while True:
         parts = connected_components(scratch, links)
         if one_in == 1:
-            return parts
+            break
         # who has led is done; a bucket is too once the others are in one component
         others = scratch.write(members.where("NOT leads").drop("part", "leads").join(parts, "node", "left")
                                .withColumn("part", F.coalesce("component", "node")).drop("component"))
@@ -158,11 +154,18 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
                                                           F.count("*").alias("members")).where("low < high"))
         largest = buckets.agg(F.max("members")).first()[0]
         if largest is None:
-            return parts
+            scratch.drop(buckets)
+            members = others
+            break
         one_in //= LEAD_GROWTH
         while one_in > largest:
             one_in //= LEAD_GROWTH
         members = scratch.write(others.join(buckets.select("key"), "key").withColumn(
             "leads", F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0))
         scratch.drop(others)
+        scratch.drop(buckets)
+        scratch.drop(parts)
         links = links.union(links_of_leaders(members))
+    for table in (likely, links, members):
+        scratch.drop(table)
+    return parts

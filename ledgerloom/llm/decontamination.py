@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import rolling
 from ledgerloom.llm.banding import PAIRS_AT_ONCE, count_shared, unique_in_rows
 from ledgerloom.llm.near_dedup import SHINGLE_WORDS, word_shingles
-from ledgerloom.llm.repeats import find_maybe_repeated
+from ledgerloom.llm.repeats import find_maybe_repeated, sketch_bits
 from ledgerloom.llm.scratch import Scratch
 from ledgerloom.sources.tables import read_table
 
 MIN_CONTAINMENT = 0.8
 HASHES = 48
-SKETCH_BITS = 27
 FACTORS = rolling.mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
@@ -105,7 +104,7 @@ def find_benchmark_items(scratch: Scratch, docs: DataFrame, items: DataFrame,
         probe = batch["probe"].to_numpy().view(np.uint64)
         yield np.concatenate([probe, probe])
 
-    maybe = find_maybe_repeated(probes.select("probe"), twice, SKETCH_BITS)
+    maybe = find_maybe_repeated(probes.select("probe"), twice, sketch_bits(2 * probes.count()))
 
     def searched(batches):
         for batch in batches:
@@ -122,6 +121,7 @@ def find_benchmark_items(scratch: Scratch, docs: DataFrame, items: DataFrame,
 
     keyed = docs.select(document_key().alias("key"), "doc_id", "text")
     found = scratch.write(keyed.select("key", "text").mapInArrow(searched, "key long, probe long"))
+    maybe.release()
     pairs = scratch.write(found.join(probes, "probe").select("key", "item_id").distinct())
 
     def contained(batches):

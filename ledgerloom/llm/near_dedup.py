@@ -100,6 +100,7 @@ def near_duplicate_groups(scratch: Scratch, docs: DataFrame, min_jaccard: float
     distinct = scratch.write(texts.where("text IS NOT NULL").groupBy("node").agg(F.first("text").alias("text"))
                              .select("node", "text").mapInArrow(_signed, "node long, keys array<long>, text string"))
     parts = group_similar(scratch, distinct, word_shingles, min_jaccard)
+    scratch.drop(distinct)
     firsts = scratch.write(texts.groupBy("node").agg(F.min("place").alias("place"))
                            .join(parts, "node", "left")
                            .select("node", "place", F.coalesce("component", "node").alias("part")))

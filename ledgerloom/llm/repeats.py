@@ -5,9 +5,9 @@ of cells.  The merged sketch keeps one bit per cell: counted twice or more.  Its
 counts are never too low, so a hash that repeats is always reported; some others
 are too, and the caller must check what is reported exactly.
 
-The size of the merged sketch is fixed (``DEPTH`` x 2**``bits`` bits), so it may
-be broadcast whatever the size of the corpus.  On larger corpora more bits keep
-the share of needless reports low; the results do not depend on it.
+The merged sketch has ``DEPTH`` x 2**``bits`` bits and is broadcast; ``sketch_bits`` suits
+it to its input, up to 256 MB.  More bits keep the share of needless reports low; the
+results do not depend on them.
 """
 
 from __future__ import annotations
@@ -24,6 +24,12 @@ from ledgerloom.llm.rolling import pack_numbers, unpack_numbers
 DEPTH = 2
 SLICES = 64
 FLUSH = 1_000_000
+MIN_BITS, MAX_BITS = 16, 30
+
+
+def sketch_bits(hashes: int) -> int:
+    """Bits that give a sketch four to eight cells for each hash."""
+    return min(MAX_BITS, max(MIN_BITS, (4 * hashes).bit_length()))
 
 
 def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
@@ -72,6 +78,10 @@ class MaybeRepeated:
     def __init__(self, broadcast, bits: int):
         self._broadcast, self._bits = broadcast, bits
 
+    def release(self) -> None:
+        """Remove the sketch from all executors; what reads it must have run."""
+        self._broadcast.destroy()
+
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
         table = self._broadcast.value
         out = np.ones(len(hashes), bool)
