@@ -124,15 +124,24 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
             members.where("leads").alias("a").join(members.alias("b"), met & may_be_similar(min_jaccard))
             .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).distinct())
 
+        def twice(batch):       # every node counts as repeated, so the sketch knows them all
+            nodes = np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()]).view(np.uint64)
+            yield np.concatenate([nodes, nodes])
+
+        paired = find_maybe_repeated(pairs, twice, sketch_bits(4 * pairs.count()))
+
+        def in_pairs(batches):
+            for batch in batches:
+                yield batch.filter(pa.array(paired(batch["node"].to_numpy().view(np.uint64))))
+
         # few texts are in a pair, and the others need not be shuffled
-        paired = scratch.write(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-        texts = likely.select("node", "text").join(paired, "node", "left_semi")
+        texts = likely.select("node", "text").mapInArrow(in_pairs, "node long, text string")
         found = scratch.write(
             pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(verified, "a long, b long"))
+        paired.release()
         scratch.drop(pairs)
-        scratch.drop(paired)
         return found
 
     bands = likely.select(F.explode("keys").alias("key"), "node", "size", *MARKS)
