@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.session import join_path, work_root
 
 
+# Spark then deletes a query's shuffle files as soon as it ends, not when the driver collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """A private folder of Parquet tables, removed when the process ends."""
 
@@ -26,7 +30,12 @@ class Scratch:
         """Write ``df`` once and return the written table."""
         self._count += 1
         path = join_path(self.root, f"table-{self._count:04d}")
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")        # later steps read the written table only
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, table: DataFrame) -> None:
