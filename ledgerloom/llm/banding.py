@@ -8,24 +8,29 @@ component or have been compared.
 Most candidates are far from similar.  Their marks show it without a look at the texts:
 a mark has a bit for each class of shingles, set if the text holds an odd number of
 them, so two texts differ in at least as many shingles as their marks do in bits.
+Members of buckets carry short marks.  Long texts fill those, so the pairs that are left
+meet their full marks next, and only then their texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.repeats import find_maybe_repeated, sketch_bits
 from ledgerloom.llm.scratch import Scratch
 
-PAIRS_AT_ONCE = 500
+PAIRS_AT_ONCE, BYTES_AT_ONCE = 500, 16 << 20
 LEAD_GROWTH = 64            # so many times more members of a bucket lead in each further round
-MARKS = [f"mark_{i}" for i in range(4)]     # 64 bits each
+MARKS = [f"mark_{i}" for i in range(16)]    # 64 bits each
+SHORT_MARKS = MARKS[:4]
 ROW_SHIFT = 54              # a row's number takes the top ten bits, the shingle hash all others
 
 
@@ -67,9 +72,24 @@ def mark_texts(shingles: Callable, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     return _per_row(values, len(texts)), np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, len(MARKS))
 
 
-def may_be_similar(min_jaccard: float):
+def short_marks() -> list:
+    """The marks folded to a quarter: each bit tells whether the bits it stands for are odd in number."""
+    return [reduce(Column.bitwiseXOR, map(F.col, MARKS[i::len(SHORT_MARKS)])).alias(m) for i, m in enumerate(SHORT_MARKS)]
+
+
+def runs_of_rows(*texts: pa.Array):
+    """Cut rows of texts into runs (first, count) of bounded number and bytes; a longer row is a run of its own."""
+    ends = np.cumsum(sum(pc.fill_null(pc.binary_length(t), 0).to_numpy(zero_copy_only=False).astype(np.int64) for t in texts))
+    lo, done = 0, 0
+    while lo < len(ends):
+        hi = min(lo + PAIRS_AT_ONCE, max(lo + 1, int(np.searchsorted(ends, done + BYTES_AT_ONCE, "right"))))
+        yield lo, hi - lo
+        lo, done = hi, ends[hi - 1]
+
+
+def may_be_similar(min_jaccard: float, marks: list[str]):
     """Condition on two marked rows a and b; true for all texts with ``min_jaccard`` or more."""
-    apart = sum(F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in MARKS)
+    apart = sum(F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in marks)
     apart = F.greatest(apart, F.abs(F.col("a.size") - F.col("b.size")))
     return apart * (1 + min_jaccard) <= (F.col("a.size") + F.col("b.size")) * (1 - min_jaccard) + 1e-6
 
@@ -98,19 +118,18 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
             left = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), keys.flatten().filter(pa.array(hit)))
             some = pa.array(np.diff(bounds) > 0)
             node, left, text = (c.filter(some) for c in (batch["node"], left, batch["text"]))
-            for lo in range(0, len(node), PAIRS_AT_ONCE):
-                part = text.slice(lo, PAIRS_AT_ONCE)
-                size, marks = mark_texts(shingles, part)
+            for lo, count in runs_of_rows(text):
+                size, marks = mark_texts(shingles, text.slice(lo, count))
                 yield pa.RecordBatch.from_arrays(
-                    [node.slice(lo, PAIRS_AT_ONCE), left.slice(lo, PAIRS_AT_ONCE), part, pa.array(size),
-                     *(pa.array(np.ascontiguousarray(m)) for m in marks.T)], ["node", "keys", "text", "size", *MARKS])
+                    [node.slice(lo, count), left.slice(lo, count), pa.array(size),
+                     *(pa.array(np.ascontiguousarray(m)) for m in marks.T)], ["node", "keys", "size", *MARKS])
 
     likely = scratch.write(signed.select("node", "keys", "text").mapInArrow(
-        shared_keys, "node long, keys array<long>, text string, size long, " + ", ".join(f"{m} long" for m in MARKS)))
+        shared_keys, "node long, keys array<long>, size long, " + ", ".join(f"{m} long" for m in MARKS)))
     maybe.release()
 
     def verified(batches):
-        for batch in (b.slice(lo, PAIRS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, PAIRS_AT_ONCE)):
+        for batch in (b.slice(*run) for b in batches for run in runs_of_rows(b["text_a"], b["text_b"])):
             shared, of_a, of_b = count_shared(shingles, batch["text_a"], batch["text_b"])
             total = of_a + of_b - shared
             similar = pa.array((total > 0) & (shared >= min_jaccard * total - 1e-9))
@@ -120,9 +139,15 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
         """Compare the leaders of each bucket with its members outside their components."""
         met = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & (
             ~F.col("b.leads") | (F.col("a.node") < F.col("b.node")))
+        met = scratch.write(
+            members.where("leads").alias("a").join(members.alias("b"), met & may_be_similar(min_jaccard, SHORT_MARKS))
+            .select(F.greatest("a.node", "b.node").alias("a_node"), F.least("a.node", "b.node").alias("b_node")).distinct())
+        marked = likely.select("node", "size", *MARKS)
         pairs = scratch.write(
-            members.where("leads").alias("a").join(members.alias("b"), met & may_be_similar(min_jaccard))
-            .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).distinct())
+            met.join(marked.alias("a"), F.col("a_node") == F.col("a.node"))
+            .join(marked.alias("b"), (F.col("b_node") == F.col("b.node")) & may_be_similar(min_jaccard, MARKS))
+            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
+        scratch.drop(met)
 
         def twice(batch):       # every node counts as repeated, so the sketch knows them all
             nodes = np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()]).view(np.uint64)
@@ -135,7 +160,7 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
                 yield batch.filter(pa.array(paired(batch["node"].to_numpy().view(np.uint64))))
 
         # few texts are in a pair, and the others need not be shuffled
-        texts = likely.select("node", "text").mapInArrow(in_pairs, "node long, text string")
+        texts = signed.select("node", "text").mapInArrow(in_pairs, "node long, text string")
         found = scratch.write(
             pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
@@ -144,7 +169,7 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
         scratch.drop(pairs)
         return found
 
-    bands = likely.select(F.explode("keys").alias("key"), "node", "size", *MARKS)
+    bands = likely.select(F.explode("keys").alias("key"), "node", "size", *short_marks())
     buckets = scratch.write(bands.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                             .where("low < high").select("key", "low"))
     members = scratch.write(bands.join(buckets, "key").withColumn("part", F.col("node"))
