@@ -156,8 +156,11 @@ def _plain_mail(match):
     begin = match.end() - len(domain[0]) if domain else match.end()
     if "@" not in match[0]:
         begin = match.start() + re.match(r"\s*[\[({<]?\s*at\s*[\])}>]?\s*", match[0], re.I).end()
+    dots = list(DOT.finditer(match.string, begin, match.end()))
+    if not any(c in "@[({<" for c in match.string[match.start():begin]) and all(dot[0] == "." for dot in dots):
+        return      # "look at example.com" is plain speech: a bare "at" needs a disguised dot
     yield match.start(), begin, "@"
-    for dot in DOT.finditer(match.string, begin, match.end()):
+    for dot in dots:
         yield *dot.span(), "."
 
 

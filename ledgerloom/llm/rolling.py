@@ -81,6 +81,10 @@ def smallest_in_windows(hashes: np.ndarray, span: int) -> np.ndarray:
     """
     if len(hashes) < span:
         return np.zeros(0, np.int64)
+    if len(hashes) > 1 << PLACE_BITS:       # more places than fit beside a hash: go piece by piece
+        step = (1 << PLACE_BITS) - span + 1
+        return np.concatenate([lo + smallest_in_windows(hashes[lo:lo + step + span - 1], span)
+                               for lo in range(0, len(hashes) - span + 1, step)])
     mask = np.uint64((1 << PLACE_BITS) - 1)
     least = hashes & ~mask | np.arange(len(hashes), dtype=np.uint64)
     width = 1

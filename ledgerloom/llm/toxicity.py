@@ -2,8 +2,8 @@
 
 A word enters the network as the sum of trained vectors for the word itself and for
 the characters it starts and ends with, so that unseen forms of a known word are
-recognised.  The network reads windows of 32 words that overlap by half; a document
-scores as high as its worst window.
+recognised.  The network reads windows of 32 words, each sharing 8 with the next; a
+document scores as high as its worst window.
 
 The network is trained with numpy on a bounded sample of labelled documents.  Labels
 hold for documents, not windows: after a first stretch on all windows, only those

@@ -8,9 +8,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerloom.llm import banding, decontamination, line_dedup, near_dedup, packing, sharding, suffix_dedup, window_dedup
+from ledgerloom.llm import banding, decontamination, line_dedup, near_dedup, packing, rolling, sharding, suffix_dedup, window_dedup
 from ledgerloom.llm.personal_data import find_personal_data
 from ledgerloom.llm.scratch import Scratch
 
@@ -119,6 +122,41 @@ def test_every_pair_in_a_crowded_bucket_is_compared(spark, scratch):
     assert {n: found.get(n, n) for n in nodes} == {n: min(pair) for pair in zip(nodes[::2], nodes[1::2]) for n in pair}
 
 
+def test_marks_never_refuse_similar_texts(spark):
+    # texts of 300 words share most shingles or about half; short and full marks must pass all similar pairs
+    base = [words(300) for _ in range(20)]
+    pairs = [(b, " ".join(b.split()[cut:] + words(cut + 1).split())) for b in base for cut in (1, 20, 30, 120)]
+    left, right = (pa.array(side) for side in zip(*pairs))
+    shared, of_a, of_b = banding.count_shared(near_dedup.word_shingles, left, right)
+    sides = [spark.createDataFrame([(i, int(size), *map(int, mark)) for i, (size, mark) in enumerate(zip(*banding.mark_texts(
+        near_dedup.word_shingles, texts)))], ["i", "size", *banding.MARKS]) for texts in (left, right)]
+    similar = set(np.flatnonzero(shared >= 0.8 * (of_a + of_b - shared)).tolist())
+    passed = []
+    for marks, folded in ((banding.MARKS, banding.MARKS), (banding.SHORT_MARKS, banding.short_marks())):
+        a, b = (side.select("i", "size", *folded).alias(name) for side, name in zip(sides, "ab"))
+        both = a.join(b, F.col("a.i") == F.col("b.i")).where(banding.may_be_similar(0.8, marks))
+        passed.append({r.i for r in both.select("a.i").collect()})
+    assert similar and similar <= passed[0] <= passed[1] and len(passed[0]) < len(pairs)
+
+
+def test_runs_of_rows_are_bounded_in_bytes_and_rows(monkeypatch):
+    monkeypatch.setattr(banding, "BYTES_AT_ONCE", 10)
+    monkeypatch.setattr(banding, "PAIRS_AT_ONCE", 3)
+    texts = pa.array(["x" * n for n in (4, 4, 50, 1, 0, 0, 0, 9)] + [None])
+    assert list(banding.runs_of_rows(texts)) == [(0, 2), (2, 1), (3, 3), (6, 3)]
+    assert list(banding.runs_of_rows(texts.slice(0, 0))) == []
+
+
+def test_smallest_hash_is_found_in_texts_of_any_length(monkeypatch):
+    hashes = rolling.mix(np.arange(1, 1000, dtype=np.uint64))
+    whole = rolling.smallest_in_windows(hashes, 7)
+    monkeypatch.setattr(rolling, "PLACE_BITS", 5)
+    masked = hashes & ~np.uint64(31)
+    assert rolling.smallest_in_windows(masked, 7).tolist() == [
+        i + int(np.argmin(masked[i:i + 7])) for i in range(len(masked) - 6)]
+    assert len(whole) == len(hashes) - 6
+
+
 def test_one_line_stays_of_similar_lines(docs, scratch):
     rows = {r.doc.doc_id: r for r in line_dedup.dedup_lines(scratch, docs).collect()}
     assert rows.keys() == text_of(docs).keys()
@@ -182,6 +220,8 @@ def test_the_tightest_compatible_bin_is_taken():
     ("dial plus one five 5 five 5 five 5 oh one 0 oh", "phone:5:46"),
     ("host 10.0.0.1 one of 2", "ip:5:13"),
     ("ann@mail [dot] example [dot] com", "email:0:32"),
+    ("one two. Look at example.com, met at noon.Then", ""),
+    ("one two. Write ann at example dot com", "email:15:37"),
     ("999.1.1.1 and a@b and 12", ""), ("", ""), (None, "")])
 def test_personal_data_spans(spark, text, spans):
     rows = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
