@@ -176,10 +176,9 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
                             .withColumn("leads", F.col("node") == F.col("low")).drop("low"))
     links, one_in = links_of_leaders(members), 1 << 60
     scratch.drop(buckets)
-    while True:
-        parts = connected_components(scratch, links)
-        if one_in == 1:
-            break
+    parts = connected_components(scratch, links)
+    scratch.drop(links)
+    while one_in > 1:
         # who has led is done; a bucket is too once the others are in one component
         others = scratch.write(members.where("NOT leads").drop("part", "leads").join(parts, "node", "left")
                                .withColumn("part", F.coalesce("component", "node")).drop("component"))
@@ -198,8 +197,13 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
             "leads", F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0))
         scratch.drop(others)
         scratch.drop(buckets)
-        scratch.drop(parts)
-        links = links.union(links_of_leaders(members))
-    for table in (likely, links, members):
+        links = links_of_leaders(members)
+        if not links.isEmpty():
+            # the components so far stand for all links found before
+            before = parts
+            parts = connected_components(scratch, links.union(before.select("node", "component")))
+            scratch.drop(before)
+        scratch.drop(links)
+    for table in (likely, members):
         scratch.drop(table)
     return parts

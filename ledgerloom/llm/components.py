@@ -1,6 +1,7 @@
 """Connected components by distributed union-find.
 
-Every partition first reduces its links to a spanning forest.  Then each round
+Every partition first reduces its links to a spanning forest.  If few links are left,
+they take no rounds: one more forest joins them.  Otherwise each round
 points every node to its smallest known parent, moves it on to that parent's
 parent, and keeps the links between competing parents, until all trees are
 stars.  A node with very many links is pre-aggregated before the shuffle, and
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.scratch import Scratch
 
+FEW_LINKS = 50_000          # a fixed bound, so no task's share grows with the corpus
 
-def _forest(batches):
+
+def _forest(batches, names=("child", "parent")):
     """Union-find over one partition's links; yields (child, root) per linked node."""
     parent: dict[int, int] = {}
 
@@ -35,7 +38,7 @@ def _forest(batches):
     roots = np.fromiter(map(find, parent), np.int64, len(parent))
     for lo in range(0, len(nodes), 100_000):
         yield pa.RecordBatch.from_arrays([pa.array(nodes[lo:lo + 100_000]),
-                                          pa.array(roots[lo:lo + 100_000])], ["child", "parent"])
+                                          pa.array(roots[lo:lo + 100_000])], names)
 
 
 def connected_components(scratch: Scratch, links: DataFrame) -> DataFrame:
@@ -49,6 +52,11 @@ def connected_components(scratch: Scratch, links: DataFrame) -> DataFrame:
                                      F.least("a", "b").alias("parent"))
         .mapInArrow(_forest, "child long, parent long")
         .withColumn("moved", F.lit(True)))
+    if edges.count() <= FEW_LINKS:
+        joined = scratch.write(edges.select("child", "parent").coalesce(1)
+                               .mapInArrow(lambda links: _forest(links, ("node", "component")), "node long, component long"))
+        scratch.drop(edges)
+        return joined
     while True:
         first = scratch.write(edges.groupBy("child").agg(F.min("parent").alias("parent")))
         up = first.select(F.col("child").alias("parent"), F.col("parent").alias("grand"))

@@ -1,8 +1,10 @@
 """Fuzzy line deduplication: one line stays of each group of similar lines.
 
 Distinct lines get MinHash signatures over their five-character shingles.  Bands of
-four values find candidates with high recall, exact Jaccard similarity confirms them,
-and union-find joins the links to components.  Of each component the line that comes
+six values find candidates: 99.8% of the pairs at the smallest similarity that counts, but
+few of the unlike lines that meet by chance, whose number grows with the square of the
+corpus.  Exact Jaccard similarity confirms the candidates, and union-find joins the links
+to components.  Of each component the line that comes
 first (by doc_id, then line number) stays.
 """
 
@@ -22,7 +24,7 @@ from ledgerloom.sources.tables import read_table
 
 SHINGLE_CHARS = 5
 MIN_JACCARD = 0.8
-BANDS, BAND_ROWS = 11, 4
+BANDS, BAND_ROWS = 20, 6
 
 
 def char_shingles(lines: pa.Array, chars: int = SHINGLE_CHARS):
@@ -44,7 +46,7 @@ def char_shingles(lines: pa.Array, chars: int = SHINGLE_CHARS):
 
 
 def _signed(batches):
-    """MinHash: the smallest value of each of 44 hash functions over a line's shingles."""
+    """MinHash: the smallest value of each of 120 hash functions over a line's shingles."""
     factors = rolling.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     for batch in batches:
         keys = []

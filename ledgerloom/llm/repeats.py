@@ -119,8 +119,10 @@ def find_maybe_repeated(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], I
     size = (1 << bits) // 8
     table = [np.zeros(size, np.uint8) for _ in range(DEPTH)]
     part = size // SLICES
-    for s, bitmap in merged.toLocalIterator():      # DEPTH * SLICES rows, of fixed total size
-        row, at = divmod(s, SLICES)
-        table[row][at * part:(at + 1) * part] = np.frombuffer(
-            pa.decompress(bytes(bitmap), part, "zstd", asbytes=True), np.uint8)
+    # DEPTH * SLICES rows, of fixed total size; one job merges all slices at once
+    for batch in merged.toArrow().to_batches():
+        for s, bitmap in zip(batch["slice"].to_pylist(), batch["cells"], strict=True):
+            row, at = divmod(s, SLICES)
+            table[row][at * part:(at + 1) * part] = np.frombuffer(
+                pa.decompress(bitmap.as_buffer(), part, "zstd"), np.uint8)
     return MaybeRepeated(rows.sparkSession.sparkContext.broadcast(table), bits)

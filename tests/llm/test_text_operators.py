@@ -174,6 +174,18 @@ def test_short_lines_with_one_changed_word_are_joined(spark, scratch):
     assert {r.doc.doc_id: r.n_removed for r in found} == {i: i % 2 for i in range(10)}
 
 
+def test_unlike_lines_from_one_vocabulary_seldom_meet():
+    rng = random.Random(1)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(120)]
+    lines = [" ".join(rng.choices(vocabulary, k=40)) for _ in range(400)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array(lines), pa.nulls(400)], ["node", "text", "place"])
+    (signed,) = line_dedup._signed([batch])
+    met = sum(n * (n - 1) // 2 for n in Counter(signed["keys"].flatten().to_pylist()).values())
+    assert met < 10         # of 79,800 pairs
+    missed = (1 - line_dedup.MIN_JACCARD ** line_dedup.BAND_ROWS) ** line_dedup.BANDS
+    assert missed < 0.003
+
+
 def test_items_are_found_inside_long_documents(spark, docs, scratch):
     inside = " ".join(LONG.split()[4000:4030])
     items = spark.createDataFrame([(1, PASSAGE), (2, inside), (3, words(30)), (4, "too short"), (5, None)],
