@@ -53,3 +53,16 @@ def test_a_row_waits_over_restarts_and_is_released_once(spark):
     second = arrive(("late", "queued"), ("late", "done"))
     assert second == [("known", "done"), ("late", "done"), ("late", "queued")]
     assert arrive(("late", "queued"), ("late", "blocked")) == sorted([*second, ("late", "blocked")])
+
+
+def test_the_state_holds_each_row_of_a_loaded_operation_once(spark):
+    root = work_root(spark)
+    rows = [(f"op{i}", 1, 2, 430, "north", "queued", "transfer", 5, NOON) for i in range(20)]
+    log = spark.createDataFrame(rows, schemas.STATUS_LOG.schema)
+    log.write.parquet(join_path(root, "source", "payment_status_log"))
+    stream = waiting.status_stream(spark, join_path(root, "source"))
+    query = (waiting.released_rows(stream, log.select("operation_id")).writeStream.format("noop")
+             .option("checkpointLocation", join_path(root, "_checkpoints")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    held = [sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress]
+    assert max(held) == 20
