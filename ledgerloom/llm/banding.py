@@ -1,15 +1,13 @@
 """From signatures to groups of similar texts: candidate pairs by banding, then exact Jaccard.
 
 In every bucket of equal band keys some members lead: each is compared with all members
-outside its component.  One leads at first, which joins most buckets to one component.
-In the others more and more members lead, until every two members of a bucket are in one
-component or have been compared.
+outside its component.  The smallest leads at first, which joins most buckets to one
+component.  In the others more members lead, until every two members of a bucket are in
+one component or have been compared.
 
 Most candidates are far from similar.  Their marks show it without a look at the texts:
 a mark has a bit for each class of shingles, set if the text holds an odd number of
 them, so two texts differ in at least as many shingles as their marks do in bits.
-Members of buckets carry short marks.  Long texts fill those, so the pairs that are left
-meet their full marks next, and only then their texts.
 """
 
 from __future__ import annotations
@@ -23,12 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import rolling
 from ledgerloom.llm.components import connected_components
-from ledgerloom.llm.repeats import find_maybe_repeated, sketch_bits
+from ledgerloom.llm.repeats import MaybeRepeated, find_maybe_repeated, sketch_bits, sketch_turns
 from ledgerloom.llm.scratch import Scratch
 
 PAIRS_AT_ONCE, BYTES_AT_ONCE = 500, 16 << 20
-LEAD_GROWTH = 64            # so many times more members of a bucket lead in each further round
+LEADERS_MET = 500           # a member meets about so many leaders of its bucket in one round
+LEAD_GROWTH = 64            # but so many times more members lead in each further round
 MARKS = [f"mark_{i}" for i in range(16)]    # 64 bits each
 SHORT_MARKS = MARKS[:4]
 ROW_SHIFT = 54              # a row's number takes the top ten bits, the shingle hash all others
@@ -94,6 +94,50 @@ def may_be_similar(min_jaccard: float, marks: list[str]):
     return apart * (1 + min_jaccard) <= (F.col("a.size") + F.col("b.size")) * (1 - min_jaccard) + 1e-6
 
 
+def shared_keys(scratch: Scratch, signed: DataFrame) -> DataFrame:
+    """(node, key) for every key of ``signed`` (node, keys) that more than one row may have.
+
+    A sketch tells which keys repeat.  If there are more keys than it can tell apart, they
+    take turns, so the share of needless rows stays the same for any corpus.
+    """
+    count = signed.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
+    turns = sketch_turns(count)
+
+    def rows_in_turn(turn: int) -> DataFrame:
+        def in_turn(keys):
+            return rolling.mix(keys.copy()) % np.uint64(turns) == turn if turns > 1 else slice(None)
+
+        def keys_of(batch):
+            keys = batch["keys"].flatten().to_numpy().view(np.uint64)
+            yield keys[in_turn(keys)]
+
+        def repeated(batches):
+            for batch in batches:
+                keys = batch["keys"].flatten().to_numpy().view(np.uint64)
+                nodes = np.repeat(batch["node"].to_numpy(), np.diff(batch["keys"].offsets.to_numpy()))
+                mine = in_turn(keys)
+                keys, nodes = keys[mine], nodes[mine]
+                hit = maybe(keys)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[hit]), pa.array(keys[hit].view(np.int64))], ["node", "key"])
+
+        maybe = find_maybe_repeated(signed.select("keys"), keys_of, sketch_bits(count // turns))
+        rows = scratch.write(signed.select("node", "keys").mapInArrow(repeated, "node long, key long"))
+        maybe.release()
+        return rows
+
+    return reduce(DataFrame.union, map(rows_in_turn, range(turns)))
+
+
+def _lookup_of(nodes: DataFrame) -> MaybeRepeated:
+    """Lookup that knows every node in the columns of a written table, and few others."""
+
+    def twice(batch):       # every node counts as repeated, so the sketch knows them all
+        for column in batch.columns:
+            yield np.tile(column.to_numpy().view(np.uint64), 2)
+
+    return find_maybe_repeated(nodes, twice, sketch_bits(2 * len(nodes.columns) * nodes.count()))
+
+
 def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_jaccard: float) -> DataFrame:
     """Group rows of ``signed`` (node: long, keys: array<long>, text) that share a band key and are similar.
 
@@ -103,107 +147,94 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
     component) per linked node, as ``connected_components`` does.
     """
 
-    def keys_of(batch):
-        yield batch["keys"].flatten().to_numpy().view(np.uint64)
-
-    keys = signed.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
-    maybe = find_maybe_repeated(signed.select("keys"), keys_of, sketch_bits(keys))
-
-    def shared_keys(batches):
-        for batch in batches:
-            keys = batch["keys"]
-            hit = maybe(keys.flatten().to_numpy().view(np.uint64))
-            before = np.concatenate([[0], np.cumsum(hit)])
-            bounds = before[keys.offsets.to_numpy() - keys.offsets[0].as_py()]
-            left = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), keys.flatten().filter(pa.array(hit)))
-            some = pa.array(np.diff(bounds) > 0)
-            node, left, text = (c.filter(some) for c in (batch["node"], left, batch["text"]))
-            for lo, count in runs_of_rows(text):
-                size, marks = mark_texts(shingles, text.slice(lo, count))
-                yield pa.RecordBatch.from_arrays(
-                    [node.slice(lo, count), left.slice(lo, count), pa.array(size),
-                     *(pa.array(np.ascontiguousarray(m)) for m in marks.T)], ["node", "keys", "size", *MARKS])
-
-    likely = scratch.write(signed.select("node", "keys", "text").mapInArrow(
-        shared_keys, "node long, keys array<long>, size long, " + ", ".join(f"{m} long" for m in MARKS)))
-    maybe.release()
+    def texts_of(nodes: DataFrame, then: Callable, schema: str) -> DataFrame:
+        """Apply ``then`` to the (node, text) batches of these nodes; no other text leaves its task."""
+        wanted = _lookup_of(nodes)
+
+        def some(batches):
+            for batch in batches:
+                yield batch.filter(pa.array(wanted(batch["node"].to_numpy().view(np.uint64))))
+
+        found = scratch.write(signed.select("node", "text").mapInArrow(lambda batches: then(some(batches)), schema))
+        wanted.release()
+        return found
+
+    def marks_of(batches):
+        for batch in (b.slice(*run) for b in batches for run in runs_of_rows(b["text"])):
+            size, marks = mark_texts(shingles, batch["text"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"], pa.array(size), *(pa.array(np.ascontiguousarray(m)) for m in marks.T)], ["node", "size", *MARKS])
 
     def verified(batches):
         for batch in (b.slice(*run) for b in batches for run in runs_of_rows(b["text_a"], b["text_b"])):
             shared, of_a, of_b = count_shared(shingles, batch["text_a"], batch["text_b"])
             total = of_a + of_b - shared
             similar = pa.array((total > 0) & (shared >= min_jaccard * total - 1e-9))
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(similar), batch["b"].filter(similar)], ["a", "b"])
-
-    def links_of_leaders(members: DataFrame) -> DataFrame:
-        """Compare the leaders of each bucket with its members outside their components."""
-        met = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & (
-            ~F.col("b.leads") | (F.col("a.node") < F.col("b.node")))
-        met = scratch.write(
-            members.where("leads").alias("a").join(members.alias("b"), met & may_be_similar(min_jaccard, SHORT_MARKS))
-            .select(F.greatest("a.node", "b.node").alias("a_node"), F.least("a.node", "b.node").alias("b_node")).distinct())
-        marked = likely.select("node", "size", *MARKS)
-        pairs = scratch.write(
-            met.join(marked.alias("a"), F.col("a_node") == F.col("a.node"))
-            .join(marked.alias("b"), (F.col("b_node") == F.col("b.node")) & may_be_similar(min_jaccard, MARKS))
-            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
-        scratch.drop(met)
-
-        def twice(batch):       # every node counts as repeated, so the sketch knows them all
-            nodes = np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()]).view(np.uint64)
-            yield np.concatenate([nodes, nodes])
+            yield pa.RecordBatch.from_arrays([batch["part_a"].filter(similar), batch["part_b"].filter(similar)], ["a", "b"])
 
-        paired = find_maybe_repeated(pairs, twice, sketch_bits(4 * pairs.count()))
-
-        def in_pairs(batches):
-            for batch in batches:
-                yield batch.filter(pa.array(paired(batch["node"].to_numpy().view(np.uint64))))
-
-        # few texts are in a pair, and the others need not be shuffled
-        texts = signed.select("node", "text").mapInArrow(in_pairs, "node long, text string")
-        found = scratch.write(
+    def components_of(pairs: DataFrame) -> DataFrame:
+        """Components of the parts that are linked by similar pairs (a, b, part_a, part_b)."""
+        texts = texts_of(pairs.select("a", "b"), lambda batches: batches, "node long, text string")
+        links = scratch.write(
             pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(verified, "a long, b long"))
-        paired.release()
-        scratch.drop(pairs)
-        return found
-
-    bands = likely.select(F.explode("keys").alias("key"), "node", "size", *short_marks())
-    buckets = scratch.write(bands.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+            .select("part_a", "part_b", "text_a", "text_b").mapInArrow(verified, "a long, b long"))
+        parts = connected_components(scratch, links)
+        for table in (pairs, texts, links):
+            scratch.drop(table)
+        return parts
+
+    shared = shared_keys(scratch, signed)
+    buckets = scratch.write(shared.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                             .where("low < high").select("key", "low"))
-    members = scratch.write(bands.join(buckets, "key").withColumn("part", F.col("node"))
-                            .withColumn("leads", F.col("node") == F.col("low")).drop("low"))
-    links, one_in = links_of_leaders(members), 1 << 60
-    scratch.drop(buckets)
-    parts = connected_components(scratch, links)
-    scratch.drop(links)
+    # the smallest member leads, and the others are left
+    others = scratch.write(shared.join(buckets, "key").where("node != low"))
+    met = scratch.write(others.select(F.col("node").alias("a_node"), F.col("low").alias("b_node")).distinct())
+    for table in (shared, buckets):
+        scratch.drop(table)
+    marked = texts_of(met, marks_of, "node long, size long, " + ", ".join(f"{m} long" for m in MARKS))
+    pairs = scratch.write(
+        met.join(marked.alias("a"), F.col("a_node") == F.col("a.node"))
+        .join(marked.alias("b"), (F.col("b_node") == F.col("b.node")) & may_be_similar(min_jaccard, MARKS))
+        .select(F.col("a_node").alias("a"), F.col("b_node").alias("b"),
+                F.col("a_node").alias("part_a"), F.col("b_node").alias("part_b")))
+    scratch.drop(met)
+    parts, one_in = components_of(pairs), 1 << 60
     while one_in > 1:
         # who has led is done; a bucket is too once the others are in one component
-        others = scratch.write(members.where("NOT leads").drop("part", "leads").join(parts, "node", "left")
-                               .withColumn("part", F.coalesce("component", "node")).drop("component"))
-        scratch.drop(members)
-        buckets = scratch.write(others.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                                                          F.count("*").alias("members")).where("low < high"))
-        largest = buckets.agg(F.max("members")).first()[0]
-        if largest is None:
+        placed = scratch.write(others.select("key", "node").join(parts, "node", "left")
+                               .select("key", "node", F.coalesce("component", "node").alias("part")))
+        scratch.drop(others)
+        buckets = scratch.write(placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                                          F.count("*").cast("double").alias("members")).where("low < high"))
+        rows, meetings = buckets.agg(F.sum("members"), F.sum(F.col("members") * F.col("members"))).first()
+        if not rows:
+            others = placed
             scratch.drop(buckets)
-            members = others
             break
-        one_in //= LEAD_GROWTH
-        while one_in > largest:
-            one_in //= LEAD_GROWTH
-        members = scratch.write(others.join(buckets.select("key"), "key").withColumn(
-            "leads", F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0))
-        scratch.drop(others)
-        scratch.drop(buckets)
-        links = links_of_leaders(members)
-        if not links.isEmpty():
-            # the components so far stand for all links found before
-            before = parts
-            parts = connected_components(scratch, links.union(before.select("node", "component")))
-            scratch.drop(before)
-        scratch.drop(links)
-    for table in (likely, members):
+        one_in = max(1, min(one_in // LEAD_GROWTH, int(meetings / rows / LEADERS_MET)))
+        members = scratch.write(placed.join(buckets.select("key"), "key").join(marked, "node").withColumns({
+            "leads": F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0, "short": F.struct(*short_marks())}))
+        for table in (placed, buckets):
+            scratch.drop(table)
+        meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & (
+            ~F.col("b.leads") | (F.col("a.node") < F.col("b.node")))
+        # short marks are quickly compared and settle most pairs
+        alike = may_be_similar(min_jaccard, [f"short.{m}" for m in SHORT_MARKS]) & may_be_similar(min_jaccard, MARKS)
+        pairs = scratch.write(
+            members.where("leads").alias("a").join(members.alias("b"), meet & alike)
+            .select(*(pick(f"a.{c}", f"b.{c}").alias(name) for c, pick, name in (
+                ("node", F.greatest, "a"), ("node", F.least, "b"), ("part", F.greatest, "part_a"), ("part", F.least, "part_b"))))
+            .distinct())
+        others = scratch.write(members.where("NOT leads").select("key", "node"))
+        scratch.drop(members)
+        # only components are joined here, so the links found before need not be followed again
+        joined, before = components_of(pairs), parts
+        parts = scratch.write(
+            before.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+            .select("node", F.coalesce("whole", "component").alias("component")).union(joined))
+        for table in (before, joined):
+            scratch.drop(table)
+    for table in (marked, others):
         scratch.drop(table)
     return parts

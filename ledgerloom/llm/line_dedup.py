@@ -25,6 +25,7 @@ from ledgerloom.sources.tables import read_table
 SHINGLE_CHARS = 5
 MIN_JACCARD = 0.8
 BANDS, BAND_ROWS = 20, 6
+VALUES_AT_ONCE = 1 << 15
 
 
 def char_shingles(lines: pa.Array, chars: int = SHINGLE_CHARS):
@@ -45,6 +46,19 @@ def char_shingles(lines: pa.Array, chars: int = SHINGLE_CHARS):
         yield first + rows[order], hashes[order]
 
 
+def smallest_products(values: np.ndarray, starts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """(runs x factors): the smallest product of each factor and the 32-bit values of each run."""
+    table = np.empty((len(factors), len(starts)), np.uint32)
+    ends, lo = np.append(starts, len(values)), 0
+    while lo < len(starts):     # so many runs at once that their values stay in the processor's cache
+        hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + VALUES_AT_ONCE, "right")) - 1)
+        some = values[ends[lo]:ends[hi]]
+        for row, factor in zip(table, factors, strict=True):
+            np.minimum.reduceat(some * factor, starts[lo:hi] - ends[lo], out=row[lo:hi])
+        lo = hi
+    return table.T
+
+
 def _signed(batches):
     """MinHash: the smallest value of each of 120 hash functions over a line's shingles."""
     factors = rolling.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -53,8 +67,7 @@ def _signed(batches):
         for rows, hashes in char_shingles(batch["text"]):
             starts = np.flatnonzero(np.diff(rows, prepend=-1))
             values = (hashes >> np.uint64(32)).astype(np.uint32)
-            with np.errstate(over="ignore"):
-                table = np.stack([np.minimum.reduceat(values * f, starts) for f in factors], axis=1)
+            table = smallest_products(values, starts, factors)
             keys.append(band_keys(table.astype(np.uint64), BANDS).ravel())
         if keys:
             offsets = pa.array(np.arange(batch.num_rows + 1) * BANDS, pa.int32())

@@ -32,6 +32,11 @@ def sketch_bits(hashes: int) -> int:
     return min(MAX_BITS, max(MIN_BITS, (4 * hashes).bit_length()))
 
 
+def sketch_turns(hashes: int) -> int:
+    """How many sketches it takes until each has four cells or more for each of its hashes."""
+    return max(1, -(-4 * hashes // (1 << MAX_BITS)))
+
+
 def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
     """The cell of each hash in one row of the sketch; rows use separate bits of it."""
     return (hashes >> np.uint64(64 - bits) if row == 0 else hashes & np.uint64((1 << bits) - 1)).astype(np.uint32)

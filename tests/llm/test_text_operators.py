@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import banding, decontamination, line_dedup, near_dedup, packing, rolling, sharding, suffix_dedup, window_dedup
+from ledgerloom.llm import banding, decontamination, line_dedup, near_dedup, packing, repeats, rolling, sharding, suffix_dedup, window_dedup
 from ledgerloom.llm.personal_data import find_personal_data
 from ledgerloom.llm.scratch import Scratch
 
@@ -122,6 +122,25 @@ def test_every_pair_in_a_crowded_bucket_is_compared(spark, scratch):
     assert {n: found.get(n, n) for n in nodes} == {n: min(pair) for pair in zip(nodes[::2], nodes[1::2]) for n in pair}
 
 
+def test_few_needless_keys_are_kept_however_many_there_are(spark, scratch, monkeypatch):
+    # 40,000 keys of which two repeat are far more than one sketch of 2^16 cells can tell apart
+    monkeypatch.setattr(repeats, "MAX_BITS", 16)
+    keys = [RNG.getrandbits(63) for _ in range(40_000)]
+    lists = [keys[i:i + 20] for i in range(0, len(keys), 20)] + [[keys[0], keys[-1]], []]
+    signed = scratch.write(spark.createDataFrame(list(enumerate(lists)), "node long, keys array<long>"))
+    found = [(r.node, r.key) for r in banding.shared_keys(scratch, signed).collect()]
+    assert {(0, keys[0]), (2000, keys[0]), (1999, keys[-1]), (2000, keys[-1])} <= set(found)
+    assert len(found) == len(set(found)) < 4_000
+
+
+def test_smallest_products_match_a_plain_search(monkeypatch):
+    monkeypatch.setattr(line_dedup, "VALUES_AT_ONCE", 7)
+    values = np.array([RNG.getrandbits(32) for _ in range(60)], np.uint32)
+    starts, factors = np.array([0, 1, 4, 20, 23, 59]), np.array([3, 2654435761], np.uint32)
+    expected = [[min(int(v) * int(f) % 2**32 for v in run) for f in factors] for run in np.split(values, starts[1:])]
+    assert line_dedup.smallest_products(values, starts, factors).tolist() == expected
+
+
 def test_marks_never_refuse_similar_texts(spark):
     # texts of 300 words share most shingles or about half; short and full marks must pass all similar pairs
     base = [words(300) for _ in range(20)]
