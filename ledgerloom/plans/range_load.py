@@ -20,7 +20,7 @@ from ledgerloom import schemas
 from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.functions.windows import date_lit, days_between, is_midnight, range_closed, run_dates
 from ledgerloom.operators.identity import separate_ids
-from ledgerloom.operators.relational import absent_from, union_all, with_audit
+from ledgerloom.operators.relational import absent_from, null_safe_on, union_all, with_audit
 from ledgerloom.plans import warehouse as W
 from ledgerloom.plans.backfill import tag_runs
 from ledgerloom.sinks.catalog import Warehouse
@@ -63,8 +63,11 @@ def settle(wh: Warehouse, spec: schemas.TableSpec, candidates: DataFrame, target
                .select(*key, "run", "version", (F.col("broken") | (F.col("version") != F.col("other"))).alias("faulty")))
     new = absent_from(per_run, target, key, null_safe)
     new = wh.persist(new, f"{spec.name}-candidates")
-    patterns = (new.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("run", "faulty"))).alias("runs"))
-                .where(F.exists("runs", lambda r: r["faulty"])).select("runs").distinct())
+    # few keys are faulty, and the others need not be shuffled to find their runs
+    doubtful = wh.persist(new.where("faulty").select(*key).distinct(), f"{spec.name}-faulty")
+    patterns = (new.join(doubtful, null_safe_on(new, doubtful, key), "left_semi")
+                .groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("run", "faulty"))).alias("runs"))
+                .select("runs").distinct())
     failed = failing_runs([[(r.run, r.faulty) for r in p.runs] for p in patterns.collect()], set(skipped))
     unsound = [date_lit(d) for d in sorted(failed | set(skipped))]
     sound = new.where(~F.col("run").isin(unsound)) if unsound else new
@@ -135,7 +138,8 @@ def settle_range(wh: Warehouse, staging: DataFrame, rates: DataFrame, first, las
 
     # the other lookups of a run that is not skipped are complete, as its dimension loads succeeded
     started = done["wh_operations"].rows.select("operation_id", F.col("run").alias("since"))
-    candidates = (valid.select("run", *W.FACT_SOURCE_COLUMNS).distinct()
+    # repeated rows are versions of one key that do not differ, so they need no pass of their own
+    candidates = (valid.select("run", *W.FACT_SOURCE_COLUMNS)
                   .join(started, "operation_id", "left").where("since IS NULL OR since <= run"))
     resolved = W.resolve_fact_rows(candidates, known("wh_operations", "operation_id", "transaction_id"),
                                    known("wh_accounts", "account_number", "account_id"), currencies,

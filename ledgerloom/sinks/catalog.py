@@ -56,7 +56,7 @@ class Warehouse:
         parts = (f" PARTITIONED BY ({', '.join(spec.partition_by)})"
                  if spec.partition_by else "")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) "
-                       f"USING parquet{parts} LOCATION '{self.location(name)}'")
+                       f"USING parquet OPTIONS (compression 'zstd'){parts} LOCATION '{self.location(name)}'")
         return self.qualified(name)
 
     def append(self, spec: TableSpec, df: DataFrame, name: str | None = None) -> None:
@@ -100,7 +100,7 @@ class Warehouse:
         re-reading them.  Inside :meth:`temporary` the files go when the block ends.
         """
         path = join_path(self.root, "_persist", f"{label}-{uuid.uuid4().hex[:8]}")
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         self._persisted.append(path)
         return self.spark.read.parquet(path)
 

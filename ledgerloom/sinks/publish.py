@@ -57,7 +57,7 @@ def publish_days(warehouse, spec: TableSpec, rows: DataFrame, days, name: str |
                           if wanted else F.lit(False))
     stored = [n for n, _ in warehouse.stored_columns(spec)]
     (in_days.select(*stored).repartition(part).sortWithinPartitions(*spec.sort_by)
-     .write.partitionBy(part).parquet(version))
+     .write.partitionBy(part).option("compression", "zstd").parquet(version))
     schema = ", ".join(f"`{n}` {t.simpleString()}" for n, t in warehouse.stored_columns(spec))
     shadow = warehouse.spark.read.schema(schema).parquet(version)
     enforce(spec.name, shadow, key=spec.key, not_null=spec.not_null)

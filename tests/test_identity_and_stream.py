@@ -109,3 +109,10 @@ def test_stream_holds_only_what_must_wait_and_loads_it_later(spark):
     assert {r.date_update.day: r.amount_total for r in wh.table(schemas.METRICS).collect()} == {1: 300, 4: 150}
     assert {r.operation_id for r in wh.table(HELD_ROWS).collect()} == {"b"}
     assert process_batch(wh, good, log.limit(0)) == {"2025-03-02": "held back: wh_trans_types"}
+
+
+def test_working_tables_are_stored_compactly(spark):
+    wh = Warehouse(spark)
+    with wh.temporary():
+        files = wh.persist(spark.range(3), "rows").inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
