@@ -1,9 +1,9 @@
 """From signatures to groups of similar texts: candidate pairs by banding, then exact Jaccard.
 
-In every bucket of equal band keys some members lead: each is compared with all members
-outside its component.  The smallest leads at first, which joins most buckets to one
-component.  In the others more members lead, until every two members of a bucket are in
-one component or have been compared.
+In every bucket of equal band keys the smallest member leads: all others are compared
+with it, which joins most buckets to one component.  The members of the other buckets meet
+in blocks, where every two are compared that are not in one component yet.  A block gives
+only the links that join components, so their number grows with the members, not the pairs.
 
 Most candidates are far from similar.  Their marks show it without a look at the texts:
 a mark has a bit for each class of shingles, set if the text holds an odd number of
@@ -27,8 +27,7 @@ from ledgerloom.llm.repeats import MaybeRepeated, find_maybe_repeated, sketch_bi
 from ledgerloom.llm.scratch import Scratch
 
 PAIRS_AT_ONCE, BYTES_AT_ONCE = 500, 16 << 20
-LEADERS_MET = 500           # a member meets about so many leaders of its bucket in one round
-LEAD_GROWTH = 64            # but so many times more members lead in each further round
+BLOCK_MEMBERS = 500         # two blocks of about so many members, or BYTES_AT_ONCE, meet in one task
 MARKS = [f"mark_{i}" for i in range(16)]    # 64 bits each
 SHORT_MARKS = MARKS[:4]
 ROW_SHIFT = 54              # a row's number takes the top ten bits, the shingle hash all others
@@ -128,6 +127,48 @@ def shared_keys(scratch: Scratch, signed: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, map(rows_in_turn, range(turns)))
 
 
+def _sets_of(shingles: Callable, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text, numbered from 0, one text after the other; and the texts' bounds among them."""
+    parts = [(distinct_shingles(shingles, texts.slice(*run)), run[1]) for run in runs_of_rows(texts)]
+    hashes = np.concatenate([values << np.uint64(64 - ROW_SHIFT) for values, _ in parts])
+    return np.unique(hashes, return_inverse=True)[1], np.cumsum([0, *np.concatenate([_per_row(*part) for part in parts])])
+
+
+def joining_links(shingles: Callable, min_jaccard: float, rows: pa.Table) -> pa.Table:
+    """Links (a, b) that join the parts of marked rows wherever two texts of equal key are similar.
+
+    Rows of one block are compared with those of the other; if there is only one, all are.
+    """
+    key, part, block, size = (rows[name].to_numpy() for name in ("key", "part", "block", "size"))
+    wanted = (key[:, None] == key) & (part[:, None] != part)
+    i, j = np.nonzero(wanted & (block[:, None] < block) if block.min() < block.max() else np.triu(wanted))
+    rows = rows.flatten()
+    for names in ([f"short.{m}" for m in SHORT_MARKS], MARKS):      # short marks are quickly compared and settle most pairs
+        apart = np.abs(size[i] - size[j])
+        marks = [rows[name].to_numpy().view(np.uint64) for name in names]
+        apart = np.maximum(apart, sum(np.bitwise_count(m[i] ^ m[j]).astype(np.int64) for m in marks))
+        near = apart * (1 + min_jaccard) <= (size[i] + size[j]) * (1 - min_jaccard) + 1e-6
+        i, j = i[near], j[near]
+    links = []
+    if len(i):
+        used, places = np.unique(np.concatenate([i, j]), return_inverse=True)
+        part, (i, j) = part[used], places.reshape(2, -1)
+        values, bounds = _sets_of(shingles, rows["text"].take(pa.array(used)).combine_chunks())
+        size, home = np.diff(bounds), part.copy()
+        mine = np.zeros(values.max(initial=0) + 1, bool)
+        for row, others in zip(i[(at := np.flatnonzero(np.diff(i, prepend=-1)))], np.split(j, at[1:]), strict=True):
+            own = values[bounds[row]:bounds[row + 1]]
+            mine[own] = True
+            for other in others:
+                if home[other] != home[row]:
+                    shared = np.count_nonzero(mine[values[bounds[other]:bounds[other + 1]]])
+                    if shared and shared >= min_jaccard * (size[row] + size[other] - shared) - 1e-9:
+                        links.append((part[row], part[other]))
+                        home[home == home[other]] = home[row]
+            mine[own] = False
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def _lookup_of(nodes: DataFrame) -> MaybeRepeated:
     """Lookup that knows every node in the columns of a written table, and few others."""
 
@@ -147,15 +188,16 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
     component) per linked node, as ``connected_components`` does.
     """
 
-    def texts_of(nodes: DataFrame, then: Callable, schema: str) -> DataFrame:
-        """Apply ``then`` to the (node, text) batches of these nodes; no other text leaves its task."""
+    def marked_texts(nodes: DataFrame) -> DataFrame:
+        """Text and marks of the nodes in the columns of a written table; few other texts are looked at."""
         wanted = _lookup_of(nodes)
 
         def some(batches):
             for batch in batches:
                 yield batch.filter(pa.array(wanted(batch["node"].to_numpy().view(np.uint64))))
 
-        found = scratch.write(signed.select("node", "text").mapInArrow(lambda batches: then(some(batches)), schema))
+        found = scratch.write(signed.select("node", "text").mapInArrow(
+            lambda batches: marks_of(some(batches)), "node long, text string, size long, " + ", ".join(f"{m} long" for m in MARKS)))
         wanted.release()
         return found
 
@@ -163,26 +205,15 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
         for batch in (b.slice(*run) for b in batches for run in runs_of_rows(b["text"])):
             size, marks = mark_texts(shingles, batch["text"])
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array(size), *(pa.array(np.ascontiguousarray(m)) for m in marks.T)], ["node", "size", *MARKS])
+                [batch["node"], batch["text"], pa.array(size), *(pa.array(np.ascontiguousarray(m)) for m in marks.T)],
+                ["node", "text", "size", *MARKS])
 
     def verified(batches):
         for batch in (b.slice(*run) for b in batches for run in runs_of_rows(b["text_a"], b["text_b"])):
             shared, of_a, of_b = count_shared(shingles, batch["text_a"], batch["text_b"])
             total = of_a + of_b - shared
             similar = pa.array((total > 0) & (shared >= min_jaccard * total - 1e-9))
-            yield pa.RecordBatch.from_arrays([batch["part_a"].filter(similar), batch["part_b"].filter(similar)], ["a", "b"])
-
-    def components_of(pairs: DataFrame) -> DataFrame:
-        """Components of the parts that are linked by similar pairs (a, b, part_a, part_b)."""
-        texts = texts_of(pairs.select("a", "b"), lambda batches: batches, "node long, text string")
-        links = scratch.write(
-            pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("part_a", "part_b", "text_a", "text_b").mapInArrow(verified, "a long, b long"))
-        parts = connected_components(scratch, links)
-        for table in (pairs, texts, links):
-            scratch.drop(table)
-        return parts
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(similar), batch["b"].filter(similar)], ["a", "b"])
 
     shared = shared_keys(scratch, signed)
     buckets = scratch.write(shared.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
@@ -192,49 +223,47 @@ def group_similar(scratch: Scratch, signed: DataFrame, shingles: Callable, min_j
     met = scratch.write(others.select(F.col("node").alias("a_node"), F.col("low").alias("b_node")).distinct())
     for table in (shared, buckets):
         scratch.drop(table)
-    marked = texts_of(met, marks_of, "node long, size long, " + ", ".join(f"{m} long" for m in MARKS))
+    marked = marked_texts(met)
+    marks, texts = marked.drop("text"), marked.select("node", "text")
     pairs = scratch.write(
-        met.join(marked.alias("a"), F.col("a_node") == F.col("a.node"))
-        .join(marked.alias("b"), (F.col("b_node") == F.col("b.node")) & may_be_similar(min_jaccard, MARKS))
-        .select(F.col("a_node").alias("a"), F.col("b_node").alias("b"),
-                F.col("a_node").alias("part_a"), F.col("b_node").alias("part_b")))
-    scratch.drop(met)
-    parts, one_in = components_of(pairs), 1 << 60
-    while one_in > 1:
-        # who has led is done; a bucket is too once the others are in one component
-        placed = scratch.write(others.select("key", "node").join(parts, "node", "left")
-                               .select("key", "node", F.coalesce("component", "node").alias("part")))
-        scratch.drop(others)
-        buckets = scratch.write(placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                                                          F.count("*").cast("double").alias("members")).where("low < high"))
-        rows, meetings = buckets.agg(F.sum("members"), F.sum(F.col("members") * F.col("members"))).first()
-        if not rows:
-            others = placed
-            scratch.drop(buckets)
-            break
-        one_in = max(1, min(one_in // LEAD_GROWTH, int(meetings / rows / LEADERS_MET)))
-        members = scratch.write(placed.join(buckets.select("key"), "key").join(marked, "node").withColumns({
-            "leads": F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0, "short": F.struct(*short_marks())}))
-        for table in (placed, buckets):
-            scratch.drop(table)
-        meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & (
-            ~F.col("b.leads") | (F.col("a.node") < F.col("b.node")))
-        # short marks are quickly compared and settle most pairs
-        alike = may_be_similar(min_jaccard, [f"short.{m}" for m in SHORT_MARKS]) & may_be_similar(min_jaccard, MARKS)
-        pairs = scratch.write(
-            members.where("leads").alias("a").join(members.alias("b"), meet & alike)
-            .select(*(pick(f"a.{c}", f"b.{c}").alias(name) for c, pick, name in (
-                ("node", F.greatest, "a"), ("node", F.least, "b"), ("part", F.greatest, "part_a"), ("part", F.least, "part_b"))))
-            .distinct())
-        others = scratch.write(members.where("NOT leads").select("key", "node"))
-        scratch.drop(members)
-        # only components are joined here, so the links found before need not be followed again
-        joined, before = components_of(pairs), parts
-        parts = scratch.write(
-            before.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
-            .select("node", F.coalesce("whole", "component").alias("component")).union(joined))
-        for table in (before, joined):
-            scratch.drop(table)
-    for table in (marked, others):
+        met.join(marks.alias("a"), F.col("a_node") == F.col("a.node"))
+        .join(marks.alias("b"), (F.col("b_node") == F.col("b.node")) & may_be_similar(min_jaccard, MARKS))
+        .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
+    links = scratch.write(
+        pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        .select("a", "b", "text_a", "text_b").mapInArrow(verified, "a long, b long"))
+    parts = connected_components(scratch, links)
+    for table in (met, pairs, links):
+        scratch.drop(table)
+
+    # a bucket is done once the others are in one component; of buckets with the same members one is enough
+    placed = scratch.write(others.join(parts, "node", "left").join(texts.select("node", F.octet_length("text").alias("bytes")), "node")
+                           .select("key", "node", F.coalesce("component", "node").alias("part"), "bytes"))
+    scratch.drop(others)
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("bytes") / BYTES_AT_ONCE)).cast("int")
+    buckets = scratch.write(
+        placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("members"),
+                                  F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("node")).alias("who"))
+        .where("low < high").groupBy("who", "members", "bytes").agg(F.min("key").alias("key")))
+    # buckets of one block share groups, for each group has a cost of its own
+    groups = buckets.agg(F.sum("members").alias("members"), F.sum("bytes").alias("bytes")).select(blocks).first()[0] or 1
+    buckets = buckets.select("key", blocks.alias("blocks")).withColumn(
+        "dealt", F.when(F.col("blocks") > 1, F.col("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(groups))))
+    members = (placed.select("key", "node", "part").join(buckets, "key")
+               .join(marked.withColumn("short", F.struct(*short_marks())), "node")
+               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+               .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .select("key", "dealt", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"),
+                       "part", "block", "size", "short", *MARKS, "text"))
+    links = scratch.write(
+        members.groupBy("dealt", "low", "high").applyInArrow(
+            lambda rows: joining_links(shingles, min_jaccard, rows), "a long, b long"))
+    # only components are joined here, so the links found before need not be followed again
+    joined = connected_components(scratch, links)
+    whole = scratch.write(
+        parts.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+        .select("node", F.coalesce("whole", "component").alias("component")).union(joined))
+    for table in (placed, buckets, marked, links, parts, joined):
         scratch.drop(table)
-    return parts
+    return whole

@@ -122,6 +122,27 @@ def test_every_pair_in_a_crowded_bucket_is_compared(spark, scratch):
     assert {n: found.get(n, n) for n in nodes} == {n: min(pair) for pair in zip(nodes[::2], nodes[1::2]) for n in pair}
 
 
+@pytest.mark.parametrize("block", [500, 30])
+def test_a_crowd_of_similar_texts_takes_few_rows(spark, scratch, monkeypatch, block):
+    # the smallest node is like no other, and the others are all alike; two more are like each other only
+    monkeypatch.setattr(banding, "BLOCK_MEMBERS", block)
+    shared, own = words(100), words(60)
+    texts = [words(50), own, f"{own} more", *(f"{shared} {words(2)}" for _ in range(120))]
+    signed = scratch.write(spark.createDataFrame([(n, [7], t) for n, t in enumerate(texts)],
+                                                 "node long, keys array<long>, text string"))
+    written, write = [], scratch.write
+
+    def counted(df):
+        table = write(df)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(scratch, "write", counted)
+    found = {r.node: r.component for r in banding.group_similar(scratch, signed, near_dedup.word_shingles, 0.8).collect()}
+    assert [found.get(n, n) for n in range(len(texts))] == [0, 1, 1, *[3] * 120]
+    assert max(written) < 12 * len(texts)       # there are 7,140 pairs
+
+
 def test_few_needless_keys_are_kept_however_many_there_are(spark, scratch, monkeypatch):
     # 40,000 keys of which two repeat are far more than one sketch of 2^16 cells can tell apart
     monkeypatch.setattr(repeats, "MAX_BITS", 16)
