@@ -25,36 +25,40 @@ from ledgerloom.sources.tables import read_table
 SHINGLE_CHARS = 5
 MIN_JACCARD = 0.8
 BANDS, BAND_ROWS = 20, 6
-VALUES_AT_ONCE = 1 << 15
+BYTES_AT_ONCE = 1 << 16      # arrays of so few values stay in the processor's cache
+VALUES_AT_ONCE, PRODUCTS_AT_ONCE = 1 << 14, 1 << 17
 
 
 def char_shingles(lines: pa.Array, chars: int = SHINGLE_CHARS):
-    """(line row, shingle hash) arrays, run by run.  A shorter line is one shingle."""
-    for first, data, bounds in rolling.text_blocks(lines):
-        count = len(bounds) - 1
-        lengths = pc.utf8_length(pc.fill_null(lines.slice(first, count), "")).to_numpy(zero_copy_only=False)
-        codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
+    """(line row, shingle hash) arrays, run by run and in order.  A shorter line is one shingle."""
+    for first, data, bounds in rolling.text_blocks(lines, BYTES_AT_ONCE):
+        codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        # a character starts at each byte that continues none
+        cuts = bounds if len(codes) == len(data) else np.append(0, np.cumsum(data & 0xC0 != 0x80))[bounds]
+        lengths, ends = np.diff(cuts), cuts[1:]
         values = rolling.mix(codes + np.uint64(1))
-        ends = np.cumsum(lengths).astype(np.int64)
-        row = np.repeat(np.arange(count), lengths)
-        hashes = rolling.window_hashes(values, chars, 30)
-        inside = row[:len(hashes)] == row[len(row) - len(hashes):]
+        windows = rolling.window_hashes(values, chars, 30)
+        hashes = np.append(windows, np.zeros(len(values) - len(windows), np.uint64))
+        inside = np.ones(len(hashes), bool)
+        for left in range(1, chars):        # a window does not run on into the next line
+            inside[ends[lengths >= left] - left] = False
         short = np.flatnonzero((lengths > 0) & (lengths < chars))
-        rows = np.concatenate([row[:len(hashes)][inside], short])
-        hashes = np.concatenate([hashes[inside], rolling.span_hashes(values, ends[short] - lengths[short], ends[short], 30)])
-        order = np.argsort(rows, kind="stable") if len(short) else slice(None)
-        yield first + rows[order], hashes[order]
+        inside[cuts[short]] = True
+        hashes[cuts[short]] = rolling.span_hashes(values, cuts[short], ends[short], 30)
+        counts = np.where(lengths > 0, np.maximum(lengths - chars + 1, 1), 0)
+        yield np.repeat(np.arange(first, first + len(counts)), counts), hashes[inside]
 
 
 def smallest_products(values: np.ndarray, starts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """(runs x factors): the smallest product of each factor and the 32-bit values of each run."""
     table = np.empty((len(factors), len(starts)), np.uint32)
     ends, lo = np.append(starts, len(values)), 0
-    while lo < len(starts):     # so many runs at once that their values stay in the processor's cache
+    while lo < len(starts):     # so many runs and factors at once that their products stay in the processor's cache
         hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + VALUES_AT_ONCE, "right")) - 1)
         some = values[ends[lo]:ends[hi]]
-        for row, factor in zip(table, factors, strict=True):
-            np.minimum.reduceat(some * factor, starts[lo:hi] - ends[lo], out=row[lo:hi])
+        step = max(1, PRODUCTS_AT_ONCE // len(some))
+        for k in range(0, len(factors), step):
+            np.minimum.reduceat(some * factors[k:k + step, None], starts[lo:hi] - ends[lo], axis=1, out=table[k:k + step, lo:hi])
         lo = hi
     return table.T
 
@@ -65,7 +69,7 @@ def _signed(batches):
     for batch in batches:
         keys = []
         for rows, hashes in char_shingles(batch["text"]):
-            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            starts = np.flatnonzero(rows != np.append(-1, rows[:-1]))
             values = (hashes >> np.uint64(32)).astype(np.uint32)
             table = smallest_products(values, starts, factors)
             keys.append(band_keys(table.astype(np.uint64), BANDS).ravel())
@@ -77,7 +81,8 @@ def _signed(batches):
 
 
 def _is_blank(line):
-    return F.trim(line, F.lit(" \t\n\v\f\r")) == ""
+    # trimmed on the left only, which stops at the first letter
+    return F.ltrim(line, F.lit(" \t\n\v\f\r")) == ""
 
 
 def dedup_lines(scratch: Scratch, docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
@@ -102,10 +107,9 @@ def dedup_lines(scratch: Scratch, docs: DataFrame, min_jaccard: float = MIN_JACC
         .agg(F.min("place").alias("place"))
         .groupBy("place.key").agg(F.collect_list("place.line_no").alias("first_lines")))
     scratch.drop(signed)
-    split = F.split("doc.text", "\n")
-    stays = F.transform(split, lambda line, i: _is_blank(line) | F.coalesce(F.array_contains("first_lines", i), F.lit(False)))
+    stays = F.transform("lines", lambda line, i: _is_blank(line) | F.coalesce(F.array_contains("first_lines", i), F.lit(False)))
     return (docs.select(F.struct("*").alias("doc"), key).join(kept, "key", "left")
-            .withColumn("lines", split).withColumn("stays", stays)
+            .withColumn("lines", F.split("doc.text", "\n")).withColumn("stays", stays)
             .select("doc", F.array_join(F.filter("lines", lambda _, i: F.get("stays", i)), "\n").alias("kept_text"),
                     F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
                     F.coalesce(F.size(F.filter("stays", lambda s: ~s)), F.lit(0)).alias("n_removed"))

@@ -162,6 +162,16 @@ def test_smallest_products_match_a_plain_search(monkeypatch):
     assert line_dedup.smallest_products(values, starts, factors).tolist() == expected
 
 
+def test_shingles_of_lines_match_a_plain_search(monkeypatch):
+    monkeypatch.setattr(line_dedup, "BYTES_AT_ONCE", 20)
+    lines = ["abcdefg", "", "cd", None, "äbcde日本語", "xabcde", "cd", "x\U0001F600"]
+    expected = [(i, line[k:k + 5]) for i, line in enumerate(lines) if line for k in range(max(1, len(line) - 4))]
+    rows, hashes = map(np.concatenate, zip(*line_dedup.char_shingles(pa.array(lines)), strict=True))
+    assert rows.tolist() == [i for i, _ in expected]
+    pairs = set(zip(hashes.tolist(), (shingle for _, shingle in expected), strict=True))
+    assert len(pairs) == len(set(hashes.tolist())) == len({shingle for _, shingle in expected})
+
+
 def test_marks_never_refuse_similar_texts(spark):
     # texts of 300 words share most shingles or about half; short and full marks must pass all similar pairs
     base = [words(300) for _ in range(20)]
